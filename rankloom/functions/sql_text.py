@@ -1,5 +1,7 @@
 """Pieces of SQL text. Projections over dozens of columns are much quicker to build as text."""
 
+from collections.abc import Iterable
+
 
 def quoted(name: str) -> str:
     """A column name, safe to use in an SQL expression."""
@@ -9,3 +11,9 @@ def quoted(name: str) -> str:
 def double(value: float) -> str:
     """A finite double as a literal that parses back to the very same value."""
     return f"({float(value)!r}D)"
+
+
+def strings(values: Iterable[str]) -> str:
+    """An array of string literals."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    return "array(" + ", ".join(f"'{value}'" for value in escaped) + ")"

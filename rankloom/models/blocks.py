@@ -22,15 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rankloom.models.ranking_set import RankingSet
 from rankloom.models.records import FAN_IN, Sums, as_matrix, grand_total, map_records, partition_sums, to_batch
 from rankloom.operators.joins import Lookup, attach
 from rankloom.operators.ndcg import ideal_dcg
 from rankloom.operators.ordering import number_rows
-from rankloom.schema import SUBSET, VALIDATION, ListColumns
+from rankloom.schema import SUBSET, TRAIN, ListColumns
 from rankloom.sources.scratch import cut_lineage
 
+# A list is cut into segments if it would fill more than this share of a block; the setting can lower that.
+_SEGMENT_SHARE = 1 / 8
 SEGMENT_ROWS_SETTING = "spark.rankloom.segmentRows"
-DEFAULT_SEGMENT_ROWS = 1_024
 
 # A task is worth starting for this many rows, and holds no more than about this many feature values.
 _MIN_TASK_ROWS = 1_000
@@ -81,7 +83,8 @@ class Block:
 
     def best_first(self, scores: np.ndarray) -> np.ndarray:
         """The row numbers with each list sorted by descending score, ties in input order."""
-        return np.lexsort((-scores, self.list_numbers()))
+        # Complex keys sort by list and then by score, and a merge sort profits from the lists being in order.
+        return np.argsort(self.list_numbers() - 1j * scores, kind="stable")
 
     def ranks(self, scores: np.ndarray) -> np.ndarray:
         """Each row's place from 0 under ``best_first``."""
@@ -134,7 +137,7 @@ class Summary:
         return self.merge(earlier, later)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Blocks:
     """A packed ranking set, in ``tasks`` partitions of whole lists and as many of segments, if there are any.
 
@@ -157,13 +160,10 @@ class Blocks:
         parts = [partition_sums(frame.drop("sums"), lambda rows: work(map(_unpack, rows))) for frame in frames]
         return grand_total(reduce(DataFrame.union, parts), self.tasks * len(parts))
 
-    def advance(
-        self, step: Callable[[Block], tuple[dict, Sums]], summary: Summary, checkpoint: bool
-    ) -> tuple["Blocks", Sums]:
-        """One pass in which ``step`` gives each block a new ``state``, and sums to add up.
+    def advance(self, step: Callable[[Block], tuple[dict, Sums]], summary: Summary, checkpoint: bool) -> Sums | None:
+        """One pass over ``cached`` blocks in which ``step`` gives each a new ``state``, and sums to add up.
 
-        The new blocks are cached until ``release``. If an executor is lost, its blocks are recomputed from
-        the last checkpoint.
+        If an executor is lost, its blocks are recomputed from the last pass that asked for a ``checkpoint``.
         """
 
         def work(records: Iterator[dict]) -> Iterator[dict]:
@@ -171,18 +171,19 @@ class Blocks:
                 state, sums = step(_unpack(record))
                 yield {**record, "block": {**record["block"], "state": state}, "sums": sums}
 
+        earlier = self.whole
         whole, *segments = [map_records(frame.drop("sums"), work, _PACKED) for frame in self._frames(summary)]
-        # Segments have been through a shuffle, which is not worth repeating after a loss.
-        frames = [(cut_lineage(whole) if checkpoint else whole).persist(), *map(cut_lineage, segments)]
-        sums = reduce(DataFrame.union, (frame.select("sums") for frame in frames))
-        if self.tasks * self.turns > FAN_IN or segments:
-            sums = partition_sums(sums, lambda records: (record["sums"] for record in records))
-        advanced = replace(self, whole=frames[0], segments=frames[1] if segments else None)
-        return advanced, grand_total(sums, self.tasks * len(frames))
-
-    def release(self) -> None:
-        """Drop the cached copy."""
-        self.whole.unpersist()
+        self.whole = (cut_lineage(whole) if checkpoint else whole).persist()
+        try:
+            # Segments have been through a shuffle, which is not worth repeating after a loss.
+            self.segments = cut_lineage(segments[0]) if segments else None
+            frames = self._frames(summary=None)
+            sums = reduce(DataFrame.union, (frame.select("sums") for frame in frames))
+            if self.turns > 1 or segments:
+                sums = partition_sums(sums, lambda records: (record["sums"] for record in records))
+            return grand_total(sums, self.tasks * len(frames))
+        finally:
+            earlier.unpersist()
 
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
@@ -191,7 +192,7 @@ class Blocks:
         try:
             yield blocks
         finally:
-            blocks.release()
+            blocks.whole.unpersist()
 
     def _frames(self, summary: Summary | None) -> list[DataFrame]:
         if self.segments is None or summary is None:
@@ -214,6 +215,10 @@ def _surroundings(summaries: DataFrame, most_segments: int, summary: Summary, ta
     Runs of FAN_IN consecutive segments meet in one task. If a list has several runs, each is merged into a
     single summary first, and the same procedure finds what surrounds the runs.
     """
+    key = ["list_id", "run"]
+
+    def by_run(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, *key).sortWithinPartitions(*key, "segment")
 
     def in_runs(records: Iterator[dict]) -> Iterator[list[dict]]:
         return (list(run) for _, run in groupby(records, lambda record: (record["list_id"], record["run"])))
@@ -231,34 +236,27 @@ def _surroundings(summaries: DataFrame, most_segments: int, summary: Summary, ta
             for record, before, after in zip(run, befores, reversed(list(afters))):
                 yield {**record, "before": before, "after": after}
 
-    key = ["list_id", "run"]
-    runs = summaries.withColumn("run", F.expr(f"segment div {FAN_IN}")).repartition(tasks, *key)
+    runs = summaries.withColumn("run", F.expr(f"segment div {FAN_IN}"))
     if most_segments > FAN_IN:
-        merged = map_records(runs.sortWithinPartitions(*key, "segment"), merge_runs, _SUMMARY)
+        runs = cut_lineage(runs)
+        merged = map_records(by_run(runs), merge_runs, _SUMMARY)
         outer = _surroundings(merged, ceil(most_segments / FAN_IN), summary, tasks)
-        runs = runs.join(outer.withColumnRenamed("segment", "run").hint("merge"), key).repartition(tasks, *key)
-    return map_records(runs.sortWithinPartitions(*key, "segment"), hand_down, _AROUND)
+        runs = runs.join(outer.withColumnRenamed("segment", "run").hint("merge"), key)
+    return map_records(by_run(runs), hand_down, _AROUND)
 
 
 def pack_lists(
-    examples: DataFrame,
-    columns: ListColumns,
-    width: int,
-    cutoff: int,
-    block_rows: int,
-    prepare: Callable[[Block], Block] = lambda block: block,
+    data: RankingSet, cutoff: int, block_rows: int, prepare: Callable[[Block], Block] = lambda block: block
 ) -> Blocks:
-    """Pack a ranking set with ``width`` features into blocks of about ``block_rows`` rows.
+    """Pack the labelled lists into blocks of about ``block_rows`` rows, with ideal DCGs taken at ``cutoff``.
 
-    Ideal DCGs are taken at ``cutoff``. Lists whose ``subset`` is 'validation', if there is such a column, are
-    marked as held out. ``prepare`` may turn each block into a trainer's own form before it is stored.
+    ``prepare`` may turn each block into a trainer's own form before it is stored.
     """
-    spark = examples.sparkSession
-    segment_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-    held_out = F.col(SUBSET).eqNullSafe(VALIDATION) if SUBSET in examples.columns else F.lit(False)
-    rows = examples.select(columns.query, columns.order, columns.label, columns.features, held_out).toDF(
-        "query", "order", "label", "features", "held_out"
-    )
+    spark, columns, width = data.rows.sparkSession, data.columns, len(data.feature_names)
+    segment_rows = min(int(block_rows * _SEGMENT_SHARE), int(spark.conf.get(SEGMENT_ROWS_SETTING, str(block_rows))))
+    held_out = F.col(SUBSET) != TRAIN if data.is_split() else F.lit(False)
+    rows = data.labelled().select(columns.query, columns.order, columns.label, columns.features, held_out)
+    rows = rows.toDF("query", "order", "label", "features", "held_out")
     sizes = rows.groupBy("query").count()
     row_count, longest = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
     worthwhile = min(ceil(row_count / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
@@ -283,7 +281,7 @@ def pack_lists(
         segments = cut_lineage(pack(cut, home + F.col("segment")))
         rows = long_lists.join(rows, "left_anti", salt_by="order")
     whole = pack(rows.selectExpr("*", "'' AS list_id", "0L AS segment"), home)
-    return Blocks(whole, segments, tasks, turns, ceil(longest / segment_rows), SUBSET in examples.columns)
+    return Blocks(whole, segments, tasks, turns, ceil(longest / segment_rows), data.is_split())
 
 
 def _cut_into_segments(rows: DataFrame, segment_rows: int, cutoff: int) -> DataFrame:

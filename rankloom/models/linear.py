@@ -8,33 +8,28 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
 
 from rankloom.models.blocks import Block, Blocks, pack_lists, sigmoid
 from rankloom.models.pairwise import PAIR_BLOCK_ROWS, Pairs, block_pairs, stand_ins
+from rankloom.models.ranking_set import RankingSet
 from rankloom.models.records import Sums
 from rankloom.operators.ndcg import WHOLE_LIST
 from rankloom.operators.pairs import RANKNET
-from rankloom.schema import ListColumns
 
 # A rise in the loss below this is rounding noise, and no reason to shorten a step.
 _LOSS_NOISE = 1e-12
 
 
 def fit_linear_ranknet(
-    examples: DataFrame,
-    columns: ListColumns,
-    width: int,
-    penalty: float = 1e-4,
-    tolerance: float = 1e-9,
-    max_passes: int = 100,
+    data: RankingSet, penalty: float = 1e-4, tolerance: float = 1e-9, max_passes: int = 100
 ) -> np.ndarray:
     """The weights that minimize the mean pair loss plus ``penalty`` times their sum of squares.
 
     Iterates until every partial derivative is below ``tolerance``. Held-out lists are left out.
     """
-    with pack_lists(examples, columns, width, WHOLE_LIST, PAIR_BLOCK_ROWS).cached() as blocks:
-        weights, step, lowest = np.zeros(width), np.zeros(width), np.inf
+    with pack_lists(data, WHOLE_LIST, PAIR_BLOCK_ROWS).cached() as blocks:
+        weights = step = np.zeros(len(data.feature_names))
+        lowest = np.inf
         for _ in range(max_passes):
             loss, gradient, hessian = _objective(blocks, weights + step, penalty)
             if loss > lowest + _LOSS_NOISE:

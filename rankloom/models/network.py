@@ -128,8 +128,8 @@ class Network:
         preparation = Inputs(*(np.array([feature[name] for feature in features]) for name in Inputs._fields))
         return cls([feature["feature"] for feature in features], preparation, layers)
 
-    def to_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """The tables ``net_inputs`` and ``net_units``, as ``from_tables`` takes them."""
+    def to_tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """The tables of inputs and of units, as ``from_tables`` takes them."""
         inputs = list(zip(self.feature_names, range(len(self.feature_names)), *self.inputs))
         units = []
         for layer_no, layer in enumerate(self.layers, start=1):
@@ -137,10 +137,7 @@ class Network:
                 for unit_no in range(len(layer.bias))[members]:
                     weights = layer.weights[:, unit_no].tolist()
                     units.append((len(units) + 1, layer_no, unit_no, activation, layer.bias[unit_no], weights))
-        return {
-            "net_inputs": small_table(spark, inputs, INPUTS_SCHEMA),
-            "net_units": small_table(spark, units, UNITS_SCHEMA),
-        }
+        return small_table(spark, inputs, INPUTS_SCHEMA), small_table(spark, units, UNITS_SCHEMA)
 
 
 def _layer_of(units: list[dict]) -> Layer:

@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# Numbers or arrays that add up element by element.
+# Numbers, arrays or further such tuples, which add up element by element.
 Sums = tuple
 
 # The most partial results that any one process has to take in.
@@ -49,12 +50,14 @@ def map_records(frame: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict
     )
 
 
+def _plus(left, right):
+    if left is None or right is None:
+        return right if left is None else left
+    return tuple(map(_plus, left, right)) if isinstance(left, tuple) else left + right
+
+
 def _add(parts: Iterable[Sums | None]) -> Sums | None:
-    total = None
-    for part in parts:
-        if part is not None:
-            total = part if total is None else tuple(left + right for left, right in zip(total, part))
-    return total
+    return reduce(_plus, parts, None)
 
 
 def partition_sums(frame: DataFrame, work: Callable[[Iterator[dict]], Iterable[Sums | None]]) -> DataFrame:

@@ -33,7 +33,7 @@ def _rmsprop(gradient: np.ndarray, memory: np.ndarray, step: float) -> np.ndarra
 
 
 def _adadelta(gradient: np.ndarray, memory: np.ndarray, step: float) -> np.ndarray:
-    direction = gradient * np.sqrt((memory[1] + 1e-6) / (_blend(memory[0], gradient**2, 0.95) + 1e-6))
+    direction = gradient * np.sqrt((memory[1] + _EPSILON) / (_blend(memory[0], gradient**2, 0.95) + _EPSILON))
     _blend(memory[1], direction**2, 0.95)
     return direction
 

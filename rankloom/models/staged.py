@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from rankloom.models.blocks import Block, Summary, pack_lists
+from rankloom.models.ranking_set import RankingSet
 from rankloom.models.records import Sums
 from rankloom.models.trees import TreeEnsemble, value_router
 from rankloom.operators.ndcg import DEFAULT_CUTOFF
@@ -19,12 +20,10 @@ _BLOCK_ROWS = 32_768
 _TIE = 1e-12
 
 
-def staged_ndcg(
-    examples: DataFrame, columns: ListColumns, ensemble: TreeEnsemble, k: int = DEFAULT_CUTOFF
-) -> DataFrame:
+def staged_ndcg(rows: DataFrame, columns: ListColumns, ensemble: TreeEnsemble, k: int = DEFAULT_CUTOFF) -> DataFrame:
     """Per ``tree_no``, the ``mean_ndcg`` at k of the trees up to it; ``is_best`` marks the earliest peak.
 
-    The features are laid out as the ensemble's. A list without a relevant row scores 0.
+    The rows have a column for each of the ensemble's features. A list without a relevant row scores 0.
     """
     names, trees = ensemble.feature_names, ensemble.trees
 
@@ -49,11 +48,11 @@ def staged_ndcg(
             yield sums, block.openings().sum()
 
     top_scores = Summary(lambda block: highest(np.array(list(stages(block)))), lambda *two: highest(np.hstack(two)))
-    totals = pack_lists(examples, columns, len(names), k, _BLOCK_ROWS).total(measure, top_scores)
+    totals = pack_lists(RankingSet.from_columns(rows, columns, names), k, _BLOCK_ROWS).total(measure, top_scores)
     if totals is None or not trees:
         curve = [(tree.number, None, False) for tree in trees]
     else:
         means = totals[0] / totals[1]
         best = int(np.argmax(means >= means.max() - _TIE))
         curve = [(tree.number, means[stage], stage == best) for stage, tree in enumerate(trees)]
-    return small_table(examples.sparkSession, curve, "tree_no int, mean_ndcg double, is_best boolean")
+    return small_table(rows.sparkSession, curve, "tree_no int, mean_ndcg double, is_best boolean")

@@ -39,7 +39,8 @@ class Node(NamedTuple):
         """Which of the feature's values go left; NaN stands for null."""
         if self.kind == NUMBER:
             return ~(values > self.threshold) if self.missing_left else values <= self.threshold
-        return np.where(np.isnan(values), self.missing_left, np.isin(values, self.categories))
+        listed = np.sort([*self.categories, np.nan])
+        return np.where(np.isnan(values), self.missing_left, listed[np.searchsorted(listed, values)] == values)
 
 
 # Tells for each of a set of rows whether a split sends it left.
@@ -130,11 +131,11 @@ class TreeEnsemble:
             raise ValueError(f"the trees split on unknown features: {sorted(used - set(feature_names))}")
         return cls(sorted(used) if feature_names is None else feature_names, [trees[no] for no in sorted(trees)])
 
-    def to_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """The table ``tree_nodes``, as ``from_table`` takes it."""
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The table of nodes, as ``from_table`` takes it."""
         nodes = [(tree.number, tree.weight, no, *tree.nodes[no]) for tree in self.trees for no in sorted(tree.nodes)]
         numbered = [(node_id, *node) for node_id, node in enumerate(nodes, start=1)]
-        return {"tree_nodes": small_table(spark, numbered, NODES_SCHEMA)}
+        return small_table(spark, numbered, NODES_SCHEMA)
 
 
 def _check_links(tree: Tree) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.operators.distributions import cumulative, quantile, value_counts
+from rankloom.operators.distributions import column_value_counts, cumulative, quantile, value_counts
 from rankloom.operators.joins import attach
 from rankloom.operators.shaping import for_every_column, melt
 from rankloom.schema import ROW_ID
@@ -53,7 +53,10 @@ def _quartiles(counts: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def group_boxes(values: DataFrame, group: Sequence[str]) -> DataFrame:
     """The exact box plot of ``value`` for each non-null group that has values."""
-    counts = value_counts(values.dropna(subset=list(group)), group)
+    return _boxes(value_counts(values.dropna(subset=list(group)), group), group)
+
+
+def _boxes(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     sided = attach(counts, _quartiles(counts, group), group, salt_by="value").selectExpr("*", _SIDE)
     aggregates = [
         "sum(weight) AS value_count",
@@ -68,14 +71,15 @@ def group_boxes(values: DataFrame, group: Sequence[str]) -> DataFrame:
 def column_boxes(rows: DataFrame, columns: str | Sequence[str] = "all") -> DataFrame:
     """The exact box plot of each column, from one scan."""
     columns = box_columns(columns)
-    boxes = group_boxes(melt(rows, [], columns, "double"), ["column_name"])
+    boxes = _boxes(column_value_counts(rows, [], columns), ["column_name"])
     return for_every_column(boxes, columns).fillna(0, ["value_count", "outlier_count"])
 
 
 def column_outliers(rows: DataFrame, columns: str | Sequence[str] = "all", row_id: str = ROW_ID) -> DataFrame:
     """Every cell beyond the whiskers of its column, with the ``side`` it lies on."""
-    cells = melt(rows, [row_id], box_columns(columns), "double")
-    quartiles = _quartiles(value_counts(cells, ["column_name"]), ["column_name"])
+    columns = box_columns(columns)
+    quartiles = _quartiles(column_value_counts(rows, [], columns), ["column_name"])
+    cells = melt(rows, [row_id], columns, "double")
     sided = attach(cells, quartiles, ["column_name"], salt_by=row_id).selectExpr("*", _SIDE)
     return sided.where("side IS NOT NULL").select("column_name", row_id, "value", "side")
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.calendar import calendar_parts
-from rankloom.operators.distributions import cumulative, mean, value_at, value_counts
-from rankloom.operators.shaping import melt, present, stack
+from rankloom.operators.distributions import column_value_counts, cumulative, mean, value_at
+from rankloom.operators.shaping import present, stack
 from rankloom.schema import COMPETITOR_COLUMNS, LOG_NAME, PRICE, TIME
 
 # The share of the highest prices that is capped; a few are wrong by a factor of thousands.
@@ -84,7 +84,7 @@ def fit_cleaning(
     if not 0 <= capped_share < 1:
         raise ValueError(f"capped_share must be at least 0 and below 1, not {capped_share}")
     stacked, group = stack(logs, LOG_NAME), [LOG_NAME, "column_name"]
-    counts = value_counts(melt(stacked, [LOG_NAME], present(stacked, [PRICE, *MEAN_FILLED]), "double"), group)
+    counts = column_value_counts(stacked, [LOG_NAME], present(stacked, [PRICE, *MEAN_FILLED]))
     # Decimal arithmetic keeps a product that should be whole from falling just short of it.
     cap = value_at(f"weight_total - floor({capped_share:.12f}BD * weight_total) - 1")
     found = cumulative(counts, group).groupBy(*group).agg(cap.alias("cap"), mean().alias("mean")).collect()

@@ -10,19 +10,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.functions.sql_text import double, quoted
+from rankloom.functions.sql_text import double, quoted, strings
 from rankloom.operators.joins import attach
 from rankloom.operators.ordering import running_totals
+from rankloom.operators.shaping import feature_vector
 from rankloom.schema import ROW_ID
 from rankloom.sources.scratch import cut_lineage
 
 _STATISTICS = ("count", "sum", "mean", "median", "std")
 
 
+def _count_values(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    return values.where("value IS NOT NULL").groupBy(*group, "value").agg(F.expr("count(*) AS weight"))
+
+
 def value_counts(values: DataFrame, group: Sequence[str]) -> DataFrame:
     """The distribution of the non-null ``value`` column in each group, computed once."""
-    counts = values.where("value IS NOT NULL").groupBy(*group, "value").agg(F.expr("count(*) AS weight"))
-    return cut_lineage(counts)
+    return cut_lineage(_count_values(values, group))
+
+
+def column_value_counts(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``value_counts`` of several columns from one scan, told apart by ``column_name``."""
+    cells = rows.select(*group, F.posexplode(feature_vector(columns)).alias("column_no", "value"))
+    name = f"{strings(columns)}[column_no] AS column_name"
+    return cut_lineage(_count_values(cells, [*group, "column_no"]).selectExpr("* EXCEPT (column_no)", name))
 
 
 def cumulative(counts: DataFrame, group: Sequence[str]) -> DataFrame:

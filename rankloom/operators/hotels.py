@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.relevance import is_ordered_traffic, is_set
 from rankloom.operators.cleaning import CONSTANT_FILLS, fill_missing
-from rankloom.operators.distributions import describe, value_counts
+from rankloom.operators.distributions import column_value_counts, describe, value_counts
 from rankloom.operators.joins import Lookup
-from rankloom.operators.shaping import melt
 from rankloom.schema import HOTEL, ROW_ID
 from rankloom.sources.scratch import cut_lineage
 
@@ -105,13 +104,13 @@ def _filled_attributes(logs: DataFrame) -> DataFrame:
 def attribute_statistics(logs: DataFrame) -> DataFrame:
     """Per hotel, the mean, exact median and sample deviation of each attribute; stand-ins count as values."""
     group = [HOTEL, "column_name"]
-    cells = melt(_filled_attributes(logs), [HOTEL], HOTEL_ATTRIBUTES, "double")
+    counts = column_value_counts(_filled_attributes(logs), [HOTEL], HOTEL_ATTRIBUTES)
     side_by_side = [
         F.expr(f"max(IF(column_name = '{name}', {statistic}, NULL)) AS {name}_{statistic}")
         for name in HOTEL_ATTRIBUTES
         for statistic in _STATISTICS
     ]
-    table = describe(value_counts(cells, group), group).groupBy(HOTEL).agg(*side_by_side)
+    table = describe(counts, group).groupBy(HOTEL).agg(*side_by_side)
     return table.fillna(UNDEFINED, ATTRIBUTE_FEATURES)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankloom.operators.joins import attach
-from rankloom.operators.skew import hot_group_test
+from rankloom.operators.skew import by_heat
 from rankloom.schema import ROW_ID
 from rankloom.sources.scratch import cut_lineage
 
@@ -27,13 +27,12 @@ def running_totals(
 
     Amounts are never null, and ``order`` has no ties within a group.
     """
-    if not group:
-        return _totals_by_slice(rows, group, order, amounts)
-    is_hot = hot_group_test(rows, group)
-    if is_hot is None:
-        return _totals_by_window(rows, group, order, amounts)
-    ordinary = _totals_by_window(rows.where(~is_hot), group, order, amounts)
-    return ordinary.unionByName(_totals_by_slice(rows.where(is_hot), group, order, amounts))
+    return by_heat(
+        rows,
+        group,
+        ordinary=lambda part: _totals_by_window(part, group, order, amounts),
+        hot=lambda part: _totals_by_slice(part, group, order, amounts),
+    )
 
 
 def _totals_by_window(
@@ -100,16 +99,15 @@ def dense_rank_of(
     """Add the rank of ``value`` among the distinct values of its group, lowest first; null stays null."""
     window = Window.partitionBy(*group).orderBy(F.asc_nulls_last(value))
     rank = F.when(F.col(value).isNotNull(), F.dense_rank().over(window).cast("bigint"))
-    is_hot = hot_group_test(rows, group)
-    if is_hot is None:
-        return rows.withColumn(name, rank)
-    # One value may fill a hot group, so the distinct values are ranked and joined back.
-    key = F.struct(*group, value).alias("_key")
-    hot = rows.where(is_hot)
-    values = hot.select(*group, value).dropna(subset=[value]).distinct()
-    ranks = number_rows(values, group, [value], name).select(key, name)
-    ranked = attach(hot.select("*", key), ranks, ["_key"], salt_by).drop("_key")
-    return rows.where(~is_hot).withColumn(name, rank).unionByName(ranked)
+
+    def through_distinct_values(hot: DataFrame) -> DataFrame:
+        """One value may fill a hot group, so the distinct values are ranked and joined back."""
+        key = F.struct(*group, value).alias("_key")
+        values = hot.select(*group, value).dropna(subset=[value]).distinct()
+        ranks = number_rows(values, group, [value], name).select(key, name)
+        return attach(hot.select("*", key), ranks, ["_key"], salt_by).drop("_key")
+
+    return by_heat(rows, group, ordinary=lambda part: part.withColumn(name, rank), hot=through_distinct_values)
 
 
 def best_first(score: str = "score", order: str = ROW_ID) -> Order:

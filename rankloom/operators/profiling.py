@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.calendar import calendar_parts, month_label
 from rankloom.functions.relevance import is_clear, is_set
-from rankloom.functions.sql_text import quoted
+from rankloom.functions.sql_text import quoted, strings
 from rankloom.operators.joins import attach
 from rankloom.operators.shaping import melt, present, sum_by
 from rankloom.schema import (
@@ -34,9 +34,9 @@ def missing_counts(rows: DataFrame) -> DataFrame:
     counts = ", ".join(f"count({quoted(name)})" for name in rows.columns)
     return (
         rows.selectExpr("count(*) AS row_count", f"array({counts}) AS filled")
-        .select("row_count", F.lit(rows.columns).alias("names"), F.posexplode("filled"))
+        .select("row_count", F.posexplode("filled"))
         .selectExpr(
-            "names[pos] AS column_name",
+            f"{strings(rows.columns)}[pos] AS column_name",
             "pos + 1 AS column_no",
             "row_count",
             "row_count - col AS missing_count",

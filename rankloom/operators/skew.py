@@ -1,6 +1,6 @@
 """Finding the groups that are too large to leave to a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ DEFAULT_HOT_ROWS = 100_000
 # Only the largest groups need splitting: any other holds less than 1 / MAX_HOT_GROUPS of the rows.
 MAX_HOT_GROUPS = 10_000
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def hot_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate on ``keys`` that holds for the hot groups of ``rows``, or None if there are none.
@@ -23,3 +25,11 @@ def hot_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
     hot = sizes.where(f"count > {limit}").orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).collect()
     return fingerprint.isin([group.fingerprint for group in hot]) if hot else None
+
+
+def by_heat(rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:
+    """Apply one transformation to the ordinary groups and another to the hot ones. No keys make one hot group."""
+    if not keys:
+        return hot(rows)
+    is_hot = hot_group_test(rows, keys)
+    return ordinary(rows) if is_hot is None else ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))

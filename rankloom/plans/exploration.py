@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rankloom.operators.boxes import column_boxes
 from rankloom.operators.profiling import (
@@ -47,15 +46,14 @@ def monthly_search_report(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def store_profile(train: DataFrame, test: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
     """Write every report on the raw logs to the workspace, and return them by name."""
-    reports = {
-        "profile": profile_logs(train, test),
-        "missing_values": missing_value_report(train, test),
-        "box_stats": column_boxes(train),
-        "position_bias": position_bias(train),
-        "monthly_searches": monthly_search_report(train, test),
-        "flag_shares": flag_shares(train),
-    }
-    return {name: workspace.table(name).write(report) for name, report in reports.items()}
+    return workspace.store(
+        profile=profile_logs(train, test),
+        missing_values=missing_value_report(train, test),
+        box_stats=column_boxes(train),
+        position_bias=position_bias(train),
+        monthly_searches=monthly_search_report(train, test),
+        flag_shares=flag_shares(train),
+    )
 
 
 @dataclass(frozen=True)
@@ -74,7 +72,8 @@ class Exploration:
 def explore_log(log: DataFrame, workspace: Workspace) -> Exploration:
     """Summarize a labelled log, and store the summary and the funnel."""
     boxes = column_boxes(log).drop("value_count", "outlier_count")
-    summary = workspace.table("column_summary").write(missing_counts(log.drop(ROW_ID)).join(boxes, "column_name", "left"))
+    gaps = missing_counts(log.drop(ROW_ID))
+    summary = workspace.table("column_summary").write(gaps.join(boxes, "column_name", "left"))
     described = ["column_name", "column_no", "row_count", "missing_fraction", "missing_count = 0 AS is_complete"]
     return Exploration(
         summary.selectExpr(*described, *boxes.columns[1:]),

@@ -3,12 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.operators.shaping import with_label
 from rankloom.schema import LOG_COLUMNS
-from rankloom.sources.csv_lines import accepted_rows, check_lines, rejected_lines
+from rankloom.sources.csv_lines import accepted_rows, check_lines, read_lines, rejected_lines
 from rankloom.sources.store import Workspace
 
 # Checked lines are stored in two partitions of this column: the typed log and its quarantine.
@@ -24,6 +24,13 @@ class Source:
     read: Callable[[], DataFrame]
 
 
+def csv_source(spark: SparkSession, path: str) -> Source:
+    """The lines of CSV files, under a name that changes when a file is added, removed or modified."""
+    files = spark.read.format("binaryFile").load(path)
+    listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return Source(f"{path}@{listing}", lambda: read_lines(spark, path))
+
+
 @dataclass(frozen=True)
 class IngestedLog:
     """The stored outcome of ``with_verdict``."""

@@ -1,94 +1,54 @@
 """Training a ranker on any ranking set, and keeping the model, its scores and its reports."""
 
 import logging
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rankloom.models.boosting import BoostingFit, BoostingSettings, fit_boosted_ranker
 from rankloom.models.network import Network
 from rankloom.models.neural import NetworkFit, NetworkSettings, fit_network
+from rankloom.models.ranking_set import RankingSet
 from rankloom.models.trees import Tree, TreeEnsemble, split_counts
 from rankloom.operators.ndcg import DEFAULT_CUTOFF, mean_ndcg
-from rankloom.operators.scaling import Scaling, fit_scaling
 from rankloom.operators.shaping import present
-from rankloom.operators.splitting import DEFAULT_SEED, TRAIN_SHARE, with_subset
-from rankloom.schema import SUBSET, TEST, ListColumns
+from rankloom.schema import SUBSET
 from rankloom.sources.store import Workspace
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class RankingSet:
-    """Rows to rank, with what a trainer has to know about them.
-
-    An optional ``subset`` column says what a row is for: 'train' rows are learned from, 'validation' rows are
-    measured, and 'test' rows, which need no label, are only scored.
-    """
-
-    rows: DataFrame
-    columns: ListColumns
-    feature_names: Sequence[str]
-    categorical: Collection[str] = ()
-
-    @classmethod
-    def of(cls, rows: DataFrame, columns: ListColumns = ListColumns()) -> "RankingSet":
-        """A set whose features have no names of their own; they are called f0, f1 and so on."""
-        first = rows.select(F.size(columns.features)).first()
-        if first is None:
-            raise ValueError("the ranking set has no rows")
-        return cls(rows, columns, [f"f{index}" for index in range(first[0])])
-
-    def hold_out(self, share: float = 1 - TRAIN_SHARE, seed: int = DEFAULT_SEED) -> "RankingSet":
-        """The same set with a random ``share`` of its queries marked for validation."""
-        rows = with_subset(self.rows, self.columns.query, 1 - share, seed)
-        return RankingSet(rows, self.columns, self.feature_names, self.categorical)
-
-    def labelled(self) -> DataFrame:
-        """The rows that have labels."""
-        return _labelled(self.rows)
-
-    def standardization(self) -> Scaling:
-        """The scaling that standardizes the features over all rows together, whatever their subset."""
-        return fit_scaling(self.rows, self.columns.features, self.feature_names)
-
-
-def _labelled(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(SUBSET) != TEST) if SUBSET in rows.columns else rows
-
-
 def train_trees(
     data: RankingSet, settings: BoostingSettings, workspace: Workspace, start: Sequence[Tree] = ()
 ) -> BoostingFit:
     """Boost, or carry on from the workspace's stored progress; store the trees, curve and feature importance."""
-    progress = workspace.table("progress")
-    fit = fit_boosted_ranker(data.labelled(), data.columns, data.feature_names, settings, data.categorical, start, progress)
-    stored = _store_fit(fit, workspace)
-    workspace.table("feature_importance").write(split_counts(stored["tree_nodes"]))
+    fit = fit_boosted_ranker(data, settings, start, workspace.table("progress"))
+    nodes, curve = fit.model.to_table(workspace.spark), fit.curve_table(workspace.spark)
+    workspace.store(tree_nodes=nodes, training_curve=curve, feature_importance=split_counts(nodes))
     return fit
 
 
-def train_network(data: RankingSet, settings: NetworkSettings, workspace: Workspace, standardize: bool = True) -> NetworkFit:
+def train_network(
+    data: RankingSet, settings: NetworkSettings, workspace: Workspace, standardize: bool = True
+) -> NetworkFit:
     """Train a network; store it and its loss per epoch."""
-    scaling = data.standardization() if standardize else Scaling.identity(data.feature_names)
-    fit = fit_network(data.labelled(), data.columns, scaling, settings)
-    _store_fit(fit, workspace)
+    fit = fit_network(data, settings, standardize)
+    inputs, units = fit.model.to_tables(workspace.spark)
+    workspace.store(net_inputs=inputs, net_units=units, training_curve=fit.curve_table(workspace.spark))
     return fit
 
 
-def _store_fit(fit: BoostingFit | NetworkFit, workspace: Workspace) -> dict[str, DataFrame]:
-    tables = {**fit.model.to_tables(workspace.spark), "training_curve": fit.curve_table(workspace.spark)}
-    return {name: workspace.table(name).write(table) for name, table in tables.items()}
-
-
 def score_and_report(data: RankingSet, model: TreeEnsemble | Network, workspace: Workspace) -> DataFrame:
     """Store and return every row's ``score`` in place of its features; store and log NDCG@5 per labelled subset."""
     features = data.columns.features
-    scores = workspace.table("scores").write(data.rows.withColumn("score", model.score(features)).drop(features))
-    report = mean_ndcg(_labelled(scores), data.columns, by=present(scores, [SUBSET]))
+    return store_scores(data, data.rows.withColumn("score", model.score(features)).drop(features), workspace)
+
+
+def store_scores(data: RankingSet, scored: DataFrame, workspace: Workspace, by: Sequence[str] = ()) -> DataFrame:
+    """Store the ``scores`` of a ranking set, and their ``ndcg`` for each labelled subset and value of ``by``."""
+    scores = workspace.table("scores").write(scored)
+    report = mean_ndcg(replace(data, rows=scores).labelled(), data.columns, present(scores, [*by, SUBSET]))
     for row in workspace.table("ndcg").write(report).collect():
         logger.info("NDCG@%d: %s", DEFAULT_CUTOFF, row.asDict())
     return scores

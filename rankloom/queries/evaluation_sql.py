@@ -63,11 +63,9 @@ STAGED_NDCG_CURVE = f"""
     SELECT tree_no, mean_ndcg, tree_no = min(tree_no) FILTER (at_peak) OVER () AS is_best FROM curve
 """
 
+_MARGIN_AND_SWAP = f"sign(l.label - r.label) * (l.score - r.score) AS m, {SWAP_WEIGHT} AS swap"
 PAIRWISE_LOSS = f"""
-    WITH {_BY_NETWORK},
-    pair AS (
-        {oriented_pairs("by_network", "srch_id", f"sign(l.label - r.label) * (l.score - r.score) AS m, {SWAP_WEIGHT} AS swap")}
-    )
+    WITH {_BY_NETWORK}, pair AS ({oriented_pairs("by_network", "srch_id", _MARGIN_AND_SWAP)})
     SELECT weighting, count(m) AS pair_count,
            coalesce(sum(IF(weighting = 'ranknet', 1, swap)) FILTER (m IS NOT NULL), 0) AS weight_sum,
            avg(IF(weighting = 'ranknet', 1, swap) * (greatest(-m, 0) + ln(1 + exp(-abs(m))))) AS mean_loss,

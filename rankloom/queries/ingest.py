@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rankloom.operators.shaping import distinct_rows, first_rows, stack, stack_logs
 from rankloom.plans.ingest import IngestedLog, Source, ingest_log, labelled_log
 from rankloom.schema import LOG_NAME, SEARCH, SEARCH_COLUMNS, TEST, TRAIN
+from rankloom.session import concurrently
 from rankloom.sources.store import Workspace
 from rankloom.sources.tables import read_logs, read_table
 
@@ -17,8 +18,9 @@ def table_source(spark: SparkSession, data_dir: str, name: str) -> Source:
 
 
 def _ingest_both(spark: SparkSession, data_dir: str) -> dict[str, IngestedLog]:
-    workspace = Workspace.fresh(spark, "ingest")
-    return {log: ingest_log(table_source(spark, data_dir, f"{log}_lines"), log, workspace) for log in (TRAIN, TEST)}
+    workspace, logs = Workspace.fresh(spark, "ingest"), (TRAIN, TEST)
+    steps = (partial(ingest_log, table_source(spark, data_dir, f"{log}_lines"), log, workspace) for log in logs)
+    return dict(zip(logs, concurrently(spark, *steps)))
 
 
 def ingest_search_logs(spark: SparkSession, data_dir: str) -> DataFrame:

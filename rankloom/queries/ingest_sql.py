@@ -18,7 +18,8 @@ def _checked(lines: str, columns: Mapping[str, str]) -> str:
     for place, (name, spark_type) in enumerate(columns.items(), start=1):
         sql_type, shape = _TYPES[spark_type]
         value = f"try_cast(fields[{place}] AS {sql_type})"
-        values.append(f"IF(regexp_full_match(fields[{place}], '{shape}') AND isfinite({value}), {value}, NULL) AS {name}")
+        fits = f"regexp_full_match(fields[{place}], '{shape}') AND isfinite({value})"
+        values.append(f"IF({fits}, {value}, NULL) AS {name}")
         faults.append(f"WHEN {name} IS NULL AND fields[{place}] NOT IN ('', 'NULL', 'NaN') THEN '{name}'")
     return f"""(
         WITH line AS (SELECT DISTINCT *, regexp_replace(raw_line, '\\r$', '') AS text FROM {lines}),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rankloom.models.boosting import BoostingSettings
 from rankloom.models.linear import fit_linear_ranknet
 from rankloom.models.neural import NetworkSettings
+from rankloom.models.ranking_set import RankingSet
 from rankloom.models.trees import TreeEnsemble
 from rankloom.operators.pairs import LAMBDARANK
 from rankloom.operators.shaping import feature_vector, present, with_label
@@ -19,7 +20,7 @@ from rankloom.plans.comparisons import compare_feature_sets, compare_solvers
 from rankloom.plans.features import BASELINE_FEATURES, STANDARD_BLOCKS, FeatureBlocks, baseline_matrix
 from rankloom.plans.ranking import HOTEL_NETWORK, hotel_ranking_set
 from rankloom.plans.subsets import save_subsets
-from rankloom.plans.training import RankingSet, score_and_report, train_network, train_trees
+from rankloom.plans.training import score_and_report, train_network, train_trees
 from rankloom.schema import CATEGORICAL_FEATURES, RAW_FEATURES, ROW_ID, SEARCH, SEARCH_LISTS
 from rankloom.sources.store import Workspace
 from rankloom.sources.tables import read_logs, read_table, small_table, spread
@@ -39,7 +40,7 @@ COMPARED_BLOCKS = {
 
 
 def _examples(spark: SparkSession, data_dir: str) -> RankingSet:
-    return RankingSet.of(read_table(spark, data_dir, "rank_examples"))
+    return RankingSet.from_vectors(read_table(spark, data_dir, "rank_examples"))
 
 
 def _standard_hotel_set(spark: SparkSession, data_dir: str, workspace: Workspace) -> RankingSet:
@@ -77,8 +78,7 @@ def solver_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_ranknet_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each feature in a RankNet without hidden layers, fitted to convergence."""
-    data = _examples(spark, data_dir)
-    weights = fit_linear_ranknet(data.rows, data.columns, len(data.feature_names))
+    weights = fit_linear_ranknet(_examples(spark, data_dir))
     return small_table(spark, list(enumerate(weights)), "feature_index int, weight double")
 
 
@@ -126,6 +126,7 @@ def resume_boosting(spark: SparkSession, data_dir: str, *, trees: int | None = N
     names = present(log, RAW_FEATURES)
     stopped = TreeEnsemble.from_table(read_table(spark, data_dir, "tree_nodes"), names)
     rows = log.select(ROW_ID, SEARCH, "label", feature_vector(names).alias("features"))
-    data = RankingSet(rows.withColumn("start_score", stopped.score("features")), SEARCH_LISTS, names, CATEGORICAL_FEATURES)
+    rows = rows.withColumn("start_score", stopped.score("features"))
+    data = RankingSet(rows, SEARCH_LISTS, names, CATEGORICAL_FEATURES)
     settings = BoostingSettings(trees or len(stopped.trees) + QUICK_TREES, drop_rate=0.0)
     return score_and_report(data, train_trees(data, settings, workspace, stopped.trees).model, workspace)

@@ -15,15 +15,24 @@ from rankloom.operators.ordering import running_totals
 from rankloom.schema import HOTEL, ROW_ID, SEARCH
 
 # The spellings of a missing value.
-_MISSING = "('', 'NULL', 'NaN')"
+_MISSING = ("", "NULL", "NaN")
 
 # What a field of each type must look like; a cast then checks the range or the calendar.
 _INTEGER = r"-?[0-9]++"
+_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _SHAPES = {
     "int": _INTEGER,
     "bigint": _INTEGER,
     "double": r"[-+]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?",
-    "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
+    "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} " + _CLOCK,
+}
+
+# Narrower shapes that are sure to fit. A line made only of these, as most are, needs no closer look.
+_PLAIN_SHAPES = {
+    "int": r"-?[0-9]{1,9}+",
+    "bigint": r"-?[0-9]{1,18}+",
+    "double": r"-?[0-9]{1,18}+\.?+[0-9]*+",
+    "timestamp_ntz": r"2[0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8]) " + _CLOCK,
 }
 
 # A field and the comma after it. Quotes count only if they wrap the whole field.
@@ -57,12 +66,18 @@ def _fields(text: Column) -> Column:
     return F.when(text.contains('"'), F.split(one_per_line, "\n")).otherwise(F.split(closed, ","))
 
 
-def _typed(field: str, sql_type: str) -> str:
-    """SQL for the value of a field, which is null if it is missing or does not fit the type."""
-    value = f"try_cast({field} AS {sql_type})"
-    if sql_type == "double":
-        value = f"IF(abs({value}) < double('Infinity'), {value}, NULL)"
-    return rf"IF({field} NOT IN {_MISSING} AND {field} RLIKE r'\A{_SHAPES[sql_type]}\z', {value}, NULL)"
+def _first_misfit(columns: Mapping[str, str]) -> str:
+    """SQL over ``text`` and ``fields`` for the leftmost column whose field is neither missing nor of its type."""
+    checks = []
+    for sql_type, shape in _SHAPES.items():
+        value = f"try_cast(field AS {sql_type})"
+        in_range = f"abs({value}) < double('Infinity')" if sql_type == "double" else f"{value} IS NOT NULL"
+        checks.append(rf"WHEN '{sql_type}' THEN field RLIKE r'\A{shape}\z' AND {in_range}")
+    expected = ", ".join(f"('{name}' AS name, '{sql_type}' AS type)" for name, sql_type in columns.items())
+    fits = f"field IN {_MISSING} OR CASE wanted.type {' '.join(checks)} END"
+    misfits = f"array_compact(zip_with(fields, array({expected}), (field, wanted) -> IF({fits}, NULL, wanted.name)))"
+    plain = ",".join(f"(?:{'|'.join([_PLAIN_SHAPES[sql_type], *_MISSING])})" for sql_type in columns.values())
+    return rf"IF(text RLIKE r'\A{plain}\z', NULL, get({misfits}, 0))"
 
 
 def check_lines(lines: DataFrame, columns: Mapping[str, str], keys: Sequence[str] = (SEARCH, HOTEL)) -> DataFrame:
@@ -75,20 +90,22 @@ def check_lines(lines: DataFrame, columns: Mapping[str, str], keys: Sequence[str
     text = F.expr(r"IF(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)")
     data = lines.select("line_id", "file_name", "raw_line").where(~text.isin("", ",".join(columns))).distinct()
 
-    fields = {name: f"get(fields, {index})" for index, name in enumerate(columns)}
-    values = [f"{_typed(fields[name], sql_type)} AS {quoted(name)}" for name, sql_type in columns.items()]
-    faults = [f"WHEN size(fields) != {len(columns) + 1} THEN array('field_count', NULL)"]
-    faults += [
-        f"WHEN {quoted(name)} IS NULL AND {field} NOT IN {_MISSING} THEN array('bad_value', '{name}')"
-        for name, field in fields.items()
+    values = [
+        f"try_cast(IF(get(fields, {index}) IN {_MISSING}, NULL, get(fields, {index})) AS {sql_type}) AS {quoted(name)}"
+        for index, (name, sql_type) in enumerate(columns.items())
     ]
-    faults += [f"WHEN {quoted(name)} IS NULL THEN array('missing_key', '{name}')" for name in columns if name in keys]
-    return (
-        data.withColumn("fields", _fields(text))
-        .selectExpr("*", *values)
-        .selectExpr("*", f"CASE {' '.join(faults)} END AS fault")
-        .selectExpr("* EXCEPT (fields, fault)", "fault[0] AS reason", "fault[1] AS column_name")
+    checks = [f"{_first_misfit(columns)} AS misfit", f"size(fields) = {len(columns) + 1} AS complete"]
+    split = data.withColumn("text", text).withColumn("fields", _fields(F.col("text")))
+    typed = split.selectExpr(*data.columns, *values, *checks)
+
+    null_key = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in columns if name in keys))
+    reason = (
+        F.when(~F.col("complete"), "field_count")
+        .when(F.col("misfit").isNotNull(), "bad_value")
+        .when(null_key.isNotNull(), "missing_key")
     )
+    at_fault = F.when(F.col("complete"), F.coalesce("misfit", null_key))
+    return typed.withColumns({"reason": reason, "column_name": at_fault}).drop("misfit", "complete")
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:

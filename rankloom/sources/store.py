@@ -10,10 +10,12 @@ import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rankloom.session import concurrently
 from rankloom.sources.files import matching, read_text, write_text
 from rankloom.sources.scratch import scratch_folder
 
@@ -129,3 +131,8 @@ class Workspace:
     def table(self, name: str) -> StoredTable:
         """The table of that name, whether or not it has been written yet."""
         return StoredTable(self.spark, self.folder(name))
+
+    def store(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write several named tables at once, and return them as stored."""
+        writes = (partial(self.table(name).write, rows) for name, rows in tables.items())
+        return dict(zip(tables, concurrently(self.spark, *writes)))

@@ -9,13 +9,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rankloom.schema import ROW_ID
+from rankloom.session import tune_for_wide_rows
 
 # Rows that stay together when a small input is spread; they mostly belong to the same few searches.
 _NEIGHBOURS = 512
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data folder."""
+    """One table of the data folder. The session is tuned for such wide tables, unless it already is."""
+    tune_for_wide_rows(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -27,8 +27,8 @@ class ScoringFeatures(StreamJob):
         statistics = workspace.table("cleaning_statistics").read_or_build(
             lambda: fit_cleaning({TRAIN: train})[TRAIN].to_table(workspace.spark)
         )
-        self.cleaning = CleaningStatistics.from_table(statistics)
-        self.rates = HotelRates.from_counts(workspace.table("hotel_counts").read_or_build(lambda: outcome_counts(train)))
+        counts = workspace.table("hotel_counts").read_or_build(lambda: outcome_counts(train))
+        self.cleaning, self.rates = CleaningStatistics.from_table(statistics), HotelRates.from_counts(counts)
         self.features = AppendTable(workspace.table("scoring_features"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
