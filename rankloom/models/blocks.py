@@ -8,7 +8,7 @@ needs to know about the rest of its list reaches it as two small summaries, of t
 rows after it. So no list is ever shortened, and none has to fit in one task.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -141,7 +141,7 @@ class Summary:
 class Blocks:
     """A packed ranking set, in ``tasks`` partitions of whole lists and as many of segments, if there are any.
 
-    The blocks of a partition are numbered by ``turn``, up to about ``turns``. No list has more segments than
+    The blocks of a partition are dealt to a number of ``turns``. No list has more segments than
     ``most_segments``, and none is held out unless ``holds_out``.
     """
 
@@ -153,10 +153,18 @@ class Blocks:
     holds_out: bool
 
     def total(
-        self, work: Callable[[Iterator[Block]], Iterable[Sums]], summary: Summary | None = None, where: str = ""
+        self,
+        work: Callable[[Iterator[Block]], Iterable[Sums]],
+        summary: Summary | None = None,
+        turns: Sequence[int] = (),
     ) -> Sums | None:
-        """One pass: add up all that ``work`` yields for each partition's blocks; None if it yields nothing."""
-        frames = [frame.where(where) if where else frame for frame in self._frames(summary)]
+        """One pass: add up all that ``work`` yields for each partition's blocks; None if it yields nothing.
+
+        A trainer that takes the blocks a few turns at a time names the consecutive ``turns`` of this pass.
+        """
+        frames = self._frames(summary)
+        if len(turns):
+            frames = [frame.where(f"turn BETWEEN {turns[0]} AND {turns[-1]}") for frame in frames]
         parts = [partition_sums(frame.drop("sums"), lambda rows: work(map(_unpack, rows))) for frame in frames]
         return grand_total(reduce(DataFrame.union, parts), self.tasks * len(parts))
 
@@ -269,13 +277,15 @@ def pack_lists(
         return pa.Table.from_batches([to_batch(record, _PACKED)])
 
     def pack(part: DataFrame, slot: Column) -> DataFrame:
-        placed = part.withColumns({"task": (slot % tasks).cast("int"), "turn": F.floor(slot / tasks)})
+        placed = part.withColumns({"task": (slot % tasks).cast("int"), "turn": F.floor(slot / tasks) % turns})
         groups = placed.repartitionById(tasks, "task").groupBy("task", *_PLACE)
         return groups.applyInArrow(to_record, from_arrow_schema(_PACKED))
 
     home = F.pmod(F.xxhash64("query"), F.lit(tasks * turns))
     segments = None
     if longest > segment_rows:
+        # The rows are read several times below, and may be costly to compute.
+        rows = cut_lineage(rows)
         long_lists = Lookup.of(sizes.where(F.col("count") > segment_rows).select("query"), ["query"])
         cut = _cut_into_segments(long_lists.join(rows, "left_semi", salt_by="order"), segment_rows, cutoff)
         segments = cut_lineage(pack(cut, home + F.col("segment")))

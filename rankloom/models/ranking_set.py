@@ -11,6 +11,8 @@ from rankloom.operators.shaping import feature_vector
 from rankloom.operators.splitting import DEFAULT_SEED, TRAIN_SHARE, with_subset
 from rankloom.schema import SUBSET, TEST, TRAIN, ListColumns
 
+HOLDOUT_SHARE = 1 - TRAIN_SHARE
+
 
 @dataclass(frozen=True)
 class RankingSet:
@@ -44,7 +46,7 @@ class RankingSet:
         """Whether the rows have a ``subset``."""
         return SUBSET in self.rows.columns
 
-    def hold_out(self, share: float = 1 - TRAIN_SHARE, seed: int = DEFAULT_SEED) -> "RankingSet":
+    def hold_out(self, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> "RankingSet":
         """The same set with a random ``share`` of its queries marked for validation."""
         return replace(self, rows=with_subset(self.rows, self.columns.query, 1 - share, seed))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rankloom.operators.distributions import column_value_counts, cumulative, quantile, value_counts
 from rankloom.operators.joins import attach
 from rankloom.operators.shaping import for_every_column, melt
+from rankloom.operators.sketches import aggregate_in_two_steps, estimated_quantile, quantile_sketch
 from rankloom.schema import ROW_ID
 
 # The columns that are plotted together.
@@ -84,21 +85,16 @@ def column_outliers(rows: DataFrame, columns: str | Sequence[str] = "all", row_i
     return sided.where("side IS NOT NULL").select("column_name", row_id, "value", "side")
 
 
-def approximate_quartiles(
-    rows: DataFrame, columns: str | Sequence[str] = "all", accuracy: int = 5_000
-) -> DataFrame:
-    """Exact count and range of each column, and its quartiles within ``1 / accuracy`` of their ranks."""
+def approximate_quartiles(rows: DataFrame, columns: str | Sequence[str] = "all") -> DataFrame:
+    """Exact count and range of each column, and its quartiles from a sketch, well within 0.1% of their ranks."""
     columns = box_columns(columns)
-    summary = (
-        melt(rows, [], columns, "double")
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("value").alias("min_value"),
-            F.percentile_approx("value", list(QUARTILES.values()), accuracy).alias("estimates"),
-            F.max("value").alias("max_value"),
-        )
-    )
-    quartiles = [f"estimates[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
+    aggregates = {
+        "value_count": ("count(*)", "sum({})"),
+        "min_value": ("min(value)", "min({})"),
+        "max_value": ("max(value)", "max({})"),
+        "sketch": quantile_sketch("value"),
+    }
+    summary = aggregate_in_two_steps(melt(rows, [], columns, "double"), ["column_name"], aggregates)
+    quartiles = [f"{estimated_quantile('sketch', share)} AS {name}" for name, share in QUARTILES.items()]
     report = summary.selectExpr("column_name", "value_count", "min_value", *quartiles, "max_value")
     return for_every_column(report, columns).fillna(0, "value_count")

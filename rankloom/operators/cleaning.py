@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rankloom.functions.calendar import calendar_parts
 from rankloom.operators.distributions import column_value_counts, cumulative, mean, value_at
 from rankloom.operators.shaping import present, stack
+from rankloom.operators.sketches import aggregate_in_two_steps, estimated_quantile, quantile_sketch
 from rankloom.schema import COMPETITOR_COLUMNS, LOG_NAME, PRICE, TIME
 
 # The share of the highest prices that is capped; a few are wrong by a factor of thousands.
@@ -104,8 +105,10 @@ def clean_each(logs: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def approximate_price_caps(
-    logs: Mapping[str, DataFrame], capped_share: float = CAPPED_SHARE, accuracy: int = 10_000
+    logs: Mapping[str, DataFrame], capped_share: float = CAPPED_SHARE
 ) -> dict[str, float | None]:
-    """Each log's price cap within ``1 / accuracy`` of its rank, from a sketch that shuffles no prices."""
-    estimate = F.percentile_approx(PRICE, 1 - capped_share, accuracy)
-    return dict.fromkeys(logs) | dict(stack(logs, LOG_NAME).groupBy(LOG_NAME).agg(estimate).collect())
+    """Each log's price cap, well within 0.1% of its rank, from a sketch that shuffles no prices."""
+    prices = stack({name: log.select(PRICE) for name, log in logs.items()}, LOG_NAME)
+    sketches = aggregate_in_two_steps(prices, [LOG_NAME], {"sketch": quantile_sketch(PRICE)})
+    caps = sketches.selectExpr(LOG_NAME, estimated_quantile("sketch", 1 - capped_share))
+    return dict.fromkeys(logs) | dict(caps.collect())

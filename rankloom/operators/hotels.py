@@ -10,6 +10,8 @@ from rankloom.functions.relevance import is_ordered_traffic, is_set
 from rankloom.operators.cleaning import CONSTANT_FILLS, fill_missing
 from rankloom.operators.distributions import column_value_counts, describe, value_counts
 from rankloom.operators.joins import Lookup
+from rankloom.operators.sketches import aggregate, aggregate_in_two_steps, estimated_quantile, quantile_sketch
+from rankloom.operators.skew import by_heat
 from rankloom.schema import HOTEL, ROW_ID
 from rankloom.sources.scratch import cut_lineage
 
@@ -114,12 +116,15 @@ def attribute_statistics(logs: DataFrame) -> DataFrame:
     return table.fillna(UNDEFINED, ATTRIBUTE_FEATURES)
 
 
-def approximate_attribute_medians(logs: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Per hotel, its impressions and each attribute's median within ``1 / accuracy`` of its rank."""
-    medians = {
-        f"{name}_median": F.percentile_approx(F.col(name).cast("double"), 0.5, accuracy)
-        for name in HOTEL_ATTRIBUTES
-    }
-    aggregates = [median.alias(name) for name, median in medians.items()]
-    table = _filled_attributes(logs).groupBy(HOTEL).agg(F.count("*").alias("impressions"), *aggregates)
-    return table.fillna(UNDEFINED, list(medians))
+def approximate_attribute_medians(logs: DataFrame, sketch_size: int = 2_048) -> DataFrame:
+    """Per hotel, its impressions and each attribute's median from a sketch, well within 1% of its rank."""
+    aggregates = {"impressions": ("count(*)", "sum({})")}
+    aggregates |= {name: quantile_sketch(name, sketch_size) for name in HOTEL_ATTRIBUTES}
+    sketches = by_heat(
+        _filled_attributes(logs),
+        [HOTEL],
+        ordinary=lambda part: aggregate(part, [HOTEL], aggregates),
+        hot=lambda part: aggregate_in_two_steps(part, [HOTEL], aggregates),
+    )
+    medians = [f"coalesce({estimated_quantile(name, 0.5)}, {UNDEFINED}) AS {name}_median" for name in HOTEL_ATTRIBUTES]
+    return sketches.selectExpr(HOTEL, "impressions", *medians)

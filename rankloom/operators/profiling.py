@@ -10,6 +10,7 @@ from rankloom.functions.relevance import is_clear, is_set
 from rankloom.functions.sql_text import quoted, strings
 from rankloom.operators.joins import attach
 from rankloom.operators.shaping import melt, present, sum_by
+from rankloom.operators.sketches import aggregate_in_two_steps
 from rankloom.schema import (
     CATEGORICAL_FEATURES,
     DESTINATION,
@@ -102,22 +103,20 @@ def approximate_key_overlap(
     The relative standard error is ``2^(-log2_entries / 2)``. Every estimate is read from a union, which
     keeps exactly the smallest hashes and so depends on nothing but the set of ids.
     """
-    sketches = [
-        F.expr(f"theta_sketch_agg(IF({LOG_NAME} = '{log}', value, NULL), {log2_entries}) AS {log}")
+    union = f"theta_union_agg({{}}, {log2_entries})"
+    aggregates = {
+        log: (f"theta_sketch_agg(IF({LOG_NAME} = '{log}', value, NULL), {log2_entries})", union)
         for log in (TRAIN, TEST)
-    ]
-    unions = {"train_distinct": "train, train", "test_distinct": "test, test", "combined_distinct": "train, test"}
-    estimates = [
-        f"theta_sketch_estimate(theta_union({pair}, {log2_entries})) AS {name}" for name, pair in unions.items()
-    ]
-    shared = "least(train_distinct + test_distinct - combined_distinct, train_distinct, test_distinct)"
-    return (
-        melt(logs, [LOG_NAME], columns, "bigint")
-        .groupBy("column_name")
-        .agg(*sketches)
-        .selectExpr("column_name", *estimates)
-        .selectExpr("*", f"greatest({shared}, 0) AS shared_distinct")
+    }
+    sketches = aggregate_in_two_steps(melt(logs, [LOG_NAME], columns, "bigint"), ["column_name"], aggregates)
+    estimates = sketches.selectExpr(
+        "column_name",
+        "theta_sketch_estimate(train) AS train_distinct",
+        "theta_sketch_estimate(test) AS test_distinct",
+        f"theta_sketch_estimate(theta_union(train, test, {log2_entries})) AS combined_distinct",
     )
+    shared = "least(train_distinct + test_distinct - combined_distinct, train_distinct, test_distinct)"
+    return estimates.selectExpr("*", f"greatest({shared}, 0) AS shared_distinct")
 
 
 def flag_shares(rows: DataFrame, flags: Sequence[str] = FLAG_COLUMNS) -> DataFrame:

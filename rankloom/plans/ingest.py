@@ -22,13 +22,14 @@ class Source:
 
     name: str
     read: Callable[[], DataFrame]
+    may_repeat: bool = True
 
 
 def csv_source(spark: SparkSession, path: str) -> Source:
     """The lines of CSV files, under a name that changes when a file is added, removed or modified."""
     files = spark.read.format("binaryFile").load(path)
     listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return Source(f"{path}@{listing}", lambda: read_lines(spark, path))
+    return Source(f"{path}@{listing}", lambda: read_lines(spark, path), may_repeat=False)
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def ingest_log(lines: Source, log_name: str, workspace: Workspace, rebuild: bool
     """Parse, validate and store the 'train' or 'test' log, unless the workspace already holds it."""
 
     def parse() -> DataFrame:
-        return with_verdict(check_lines(lines.read(), LOG_COLUMNS[log_name]))
+        return with_verdict(check_lines(lines.read(), LOG_COLUMNS[log_name], may_repeat=lines.may_repeat))
 
     return IngestedLog(workspace.table(f"{log_name}_log").read_or_build(parse, lines.name, rebuild, [VERDICT]))
 

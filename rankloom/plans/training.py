@@ -10,6 +10,7 @@ from rankloom.models.boosting import BoostingFit, BoostingSettings, fit_boosted_
 from rankloom.models.network import Network
 from rankloom.models.neural import NetworkFit, NetworkSettings, fit_network
 from rankloom.models.ranking_set import RankingSet
+from rankloom.models.storage import store_model
 from rankloom.models.trees import Tree, TreeEnsemble, split_counts
 from rankloom.operators.ndcg import DEFAULT_CUTOFF, mean_ndcg
 from rankloom.operators.shaping import present
@@ -24,8 +25,9 @@ def train_trees(
 ) -> BoostingFit:
     """Boost, or carry on from the workspace's stored progress; store the trees, curve and feature importance."""
     fit = fit_boosted_ranker(data, settings, start, workspace.table("progress"))
-    nodes, curve = fit.model.to_table(workspace.spark), fit.curve_table(workspace.spark)
-    workspace.store(tree_nodes=nodes, training_curve=curve, feature_importance=split_counts(nodes))
+    store_model(fit.model, workspace)
+    importance = split_counts(workspace.table("tree_nodes").read())
+    workspace.store(training_curve=fit.curve_table(workspace.spark), feature_importance=importance)
     return fit
 
 
@@ -34,8 +36,8 @@ def train_network(
 ) -> NetworkFit:
     """Train a network; store it and its loss per epoch."""
     fit = fit_network(data, settings, standardize)
-    inputs, units = fit.model.to_tables(workspace.spark)
-    workspace.store(net_inputs=inputs, net_units=units, training_curve=fit.curve_table(workspace.spark))
+    store_model(fit.model, workspace)
+    workspace.store(training_curve=fit.curve_table(workspace.spark))
     return fit
 
 

@@ -17,25 +17,37 @@ def table_source(spark: SparkSession, data_dir: str, name: str) -> Source:
     return Source(f"{data_dir}/{name}", partial(read_table, spark, data_dir, name))
 
 
-def _ingest_both(spark: SparkSession, data_dir: str) -> dict[str, IngestedLog]:
-    workspace, logs = Workspace.fresh(spark, "ingest"), (TRAIN, TEST)
-    steps = (partial(ingest_log, table_source(spark, data_dir, f"{log}_lines"), log, workspace) for log in logs)
-    return dict(zip(logs, concurrently(spark, *steps)))
-
-
-def ingest_search_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid lines of both delivered CSV logs, typed, stored and read back."""
-    return stack({name: log.rows() for name, log in _ingest_both(spark, data_dir).items()}, LOG_NAME)
-
-
-def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _ingest_both(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None, rebuild: bool
+) -> dict[str, IngestedLog]:
+    workspace = workspace or Workspace.fresh(spark, "ingest")
+    sources = {log: table_source(spark, data_dir, f"{log}_lines") for log in (TRAIN, TEST)}
+    steps = (partial(ingest_log, lines, log, workspace, rebuild) for log, lines in sources.items())
+    return dict(zip(sources, concurrently(spark, *steps)))
+
+
+def ingest_search_logs(
+    spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None, rebuild: bool = False
+) -> DataFrame:
+    """The valid lines of both delivered CSV logs, typed and stored; a workspace that has them is not refilled."""
+    logs = _ingest_both(spark, data_dir, workspace, rebuild)
+    return stack({name: log.rows() for name, log in logs.items()}, LOG_NAME)
+
+
+def quarantine_log_lines(
+    spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None, rebuild: bool = False
+) -> DataFrame:
     """The lines that ingestion set aside, each with its reason and the column at fault."""
-    return stack({name: log.quarantine() for name, log in _ingest_both(spark, data_dir).items()}, LOG_NAME)
+    logs = _ingest_both(spark, data_dir, workspace, rebuild)
+    return stack({name: log.quarantine() for name, log in logs.items()}, LOG_NAME)
 
 
-def label_and_cache_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_and_cache_log(
+    spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None, rebuild: bool = False
+) -> DataFrame:
     """The labelled log with a grade per impression, 5 if booked and 1 if clicked, as stored for later runs."""
-    return labelled_log(table_source(spark, data_dir, "train_log"), Workspace.fresh(spark, "label"))
+    workspace = workspace or Workspace.fresh(spark, "label")
+    return labelled_log(table_source(spark, data_dir, "train_log"), workspace, rebuild)
 
 
 def distinct_impressions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from rankloom.operators import lists
 from rankloom.operators.joins import keep_keys
 from rankloom.operators.pairs import LAMBDARANK, RANKNET, preference_pairs
 from rankloom.operators.shaping import with_label
-from rankloom.operators.splitting import with_subset
+from rankloom.operators.splitting import DEFAULT_SEED, TRAIN_SHARE, with_subset
 from rankloom.schema import HOTEL, ROW_ID, SEARCH, SEARCH_LISTS, SUBSET, ListColumns
 from rankloom.sources.store import Workspace
 from rankloom.sources.tables import read_table
@@ -23,9 +23,11 @@ def select_booked_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_keys(log, booked).select(ROW_ID, SEARCH, HOTEL, "position", "label")
 
 
-def split_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the labelled log as 85% training and 15% validation searches, and list where each search went."""
-    log = with_subset(read_table(spark, data_dir, "train_log"), SEARCH)
+def split_searches(
+    spark: SparkSession, data_dir: str, *, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Store the labelled log split into training and validation searches, and list where each search went."""
+    log = with_subset(read_table(spark, data_dir, "train_log"), SEARCH, train_share, seed)
     stored = Workspace.fresh(spark, "split").table("split_log").write(log, partition_by=[SUBSET])
     return stored.groupBy(SEARCH, SUBSET).agg(F.count("*").alias("row_count")).select(SEARCH, "row_count", SUBSET)
 

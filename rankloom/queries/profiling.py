@@ -1,5 +1,7 @@
 """Reports on the raw logs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,14 +37,14 @@ def filter_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks.select(ROW_ID, SEARCH, HOTEL, "position", PRICE)
 
 
-def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles, whiskers and outlier counts of the labelled log's numeric columns."""
-    return boxes.column_boxes(read_table(spark, data_dir, "train_log"), "all")
+def box_stats(spark: SparkSession, data_dir: str, *, columns: str | Sequence[str] = "all") -> DataFrame:
+    """Exact quartiles, whiskers and outlier counts of the labelled log's columns, listed or from a preset."""
+    return boxes.column_boxes(read_table(spark, data_dir, "train_log"), columns)
 
 
-def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_outliers(spark: SparkSession, data_dir: str, *, columns: str | Sequence[str] = "all") -> DataFrame:
     """Every value of the labelled log that lies beyond the whiskers of its column."""
-    return boxes.column_outliers(read_table(spark, data_dir, "train_log"), "all")
+    return boxes.column_outliers(read_table(spark, data_dir, "train_log"), columns)
 
 
 def destination_price_boxes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from rankloom.models.boosting import BoostingSettings
 from rankloom.models.linear import fit_linear_ranknet
 from rankloom.models.neural import NetworkSettings
-from rankloom.models.ranking_set import RankingSet
+from rankloom.models.ranking_set import HOLDOUT_SHARE, RankingSet
 from rankloom.models.trees import TreeEnsemble
-from rankloom.operators.pairs import LAMBDARANK
+from rankloom.operators.pairs import LAMBDARANK, RANKNET
 from rankloom.operators.shaping import feature_vector, present, with_label
 from rankloom.plans.comparisons import compare_feature_sets, compare_solvers
 from rankloom.plans.features import BASELINE_FEATURES, STANDARD_BLOCKS, FeatureBlocks, baseline_matrix
@@ -52,14 +52,18 @@ def _network_scores(data: RankingSet, settings: NetworkSettings) -> DataFrame:
     return score_and_report(data, train_network(data, settings, workspace).model, workspace)
 
 
-def ranknet_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every example's score under a RankNet of 100 units, trained for one epoch on 85% of the queries."""
-    return _network_scores(_examples(spark, data_dir).hold_out(), NetworkSettings())
+def ranknet_fit(
+    spark: SparkSession, data_dir: str, *, network: NetworkSettings = NetworkSettings(), holdout: float = HOLDOUT_SHARE
+) -> DataFrame:
+    """Every example's score under a RankNet: by default 100 units, trained for one epoch on 85% of the queries."""
+    return _network_scores(_examples(spark, data_dir).hold_out(holdout), replace(network, weighting=RANKNET))
 
 
-def lambdarank_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every example's score under a small LambdaRank network, trained for five epochs on 85% of the queries."""
-    return _network_scores(_examples(spark, data_dir).hold_out(), replace(SMALL_NETWORK, weighting=LAMBDARANK))
+def lambdarank_fit(
+    spark: SparkSession, data_dir: str, *, network: NetworkSettings = SMALL_NETWORK, holdout: float = HOLDOUT_SHARE
+) -> DataFrame:
+    """Every example's score under a LambdaRank network: by default 16 and 8 units, trained for five epochs."""
+    return _network_scores(_examples(spark, data_dir).hold_out(holdout), replace(network, weighting=LAMBDARANK))
 
 
 def baseline_neural_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ was at fault. So lines are split and checked with built-in string functions inst
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.sql_text import quoted
 from rankloom.operators.joins import attach
 from rankloom.operators.ordering import running_totals
 from rankloom.schema import HOTEL, ROW_ID, SEARCH
+from rankloom.sources.scratch import cut_lineage
 
 # The spellings of a missing value.
 _MISSING = ("", "NULL", "NaN")
@@ -42,8 +43,8 @@ _FIELD = r'(?:"((?:[^"]++|"")*+)"|([^,]*+)),'
 def read_lines(spark: SparkSession, path: str, skip: str | None = None) -> DataFrame:
     """The lines of text files, except those equal to ``skip``, as ``line_id``, ``file_name`` and ``raw_line``.
 
-    ``line_id`` counts from 1 through the files in name order, so it is the same on every read. Lines are
-    numbered within each file split, whose size Spark bounds, and shifted by the splits before it.
+    ``line_id`` counts from 1 through the files in name order, so it is the same on every read. No line is
+    shuffled: a task numbers its lines as it reads them, and each file split is then shifted into place.
     """
     split = ["file_path", "file_block_start"]
     lines = spark.read.text(path, lineSep="\n").select(
@@ -51,12 +52,12 @@ def read_lines(spark: SparkSession, path: str, skip: str | None = None) -> DataF
     )
     if skip is not None:
         lines = lines.where(F.col("raw_line") != skip)
-    offsets = running_totals(lines.groupBy(*split).count(), [], split, {"lines": F.col("count")})
-    numbered = lines.withColumn("arrival", F.monotonically_increasing_id()).withColumn(
-        "place", F.row_number().over(Window.partitionBy(*split).orderBy("arrival"))
-    )
-    shifted = attach(numbered, offsets.select(*split, "lines_before"), split, salt_by="place")
-    return shifted.selectExpr("lines_before + place AS line_id", "file_name", "raw_line")
+    # Another scan could split the files differently; the checkpoint fixes the numbers for both readers.
+    lines = cut_lineage(lines.withColumn("arrival", F.monotonically_increasing_id()))
+    splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("arrival").alias("first_arrival"))
+    shifts = running_totals(splits, [], split, {"lines": F.col("size")})
+    shifted = attach(lines, shifts.selectExpr(*split, "lines_before - first_arrival AS shift"), split, "arrival")
+    return shifted.selectExpr("arrival + shift + 1 AS line_id", "file_name", "raw_line")
 
 
 def _fields(text: Column) -> Column:
@@ -80,15 +81,19 @@ def _first_misfit(columns: Mapping[str, str]) -> str:
     return rf"IF(text RLIKE r'\A{plain}\z', NULL, get({misfits}, 0))"
 
 
-def check_lines(lines: DataFrame, columns: Mapping[str, str], keys: Sequence[str] = (SEARCH, HOTEL)) -> DataFrame:
+def check_lines(
+    lines: DataFrame, columns: Mapping[str, str], keys: Sequence[str] = (SEARCH, HOTEL), may_repeat: bool = True
+) -> DataFrame:
     """Type every data line of a CSV log under ``columns``, a mapping of names to SQL types.
 
     Repeated, empty and header lines are skipped. The others keep their three columns and gain the typed
     values, a ``reason`` and a ``column_name``. The reason is null for a good line, and otherwise the first
-    that applies of 'field_count', 'bad_value' and 'missing_key', with the leftmost column at fault.
+    that applies of 'field_count', 'bad_value' and 'missing_key', with the leftmost column at fault. Lines
+    are shuffled only if they ``may_repeat``.
     """
     text = F.expr(r"IF(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)")
-    data = lines.select("line_id", "file_name", "raw_line").where(~text.isin("", ",".join(columns))).distinct()
+    data = lines.select("line_id", "file_name", "raw_line").where(~text.isin("", ",".join(columns)))
+    data = data.distinct() if may_repeat else data
 
     values = [
         f"try_cast(IF(get(fields, {index}) IN {_MISSING}, NULL, get(fields, {index})) AS {sql_type}) AS {quoted(name)}"

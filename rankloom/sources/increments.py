@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rankloom.sources.store import StoredTable, Version
+from rankloom.sources.store import StoredTable, Version, next_number
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class UpsertTable:
         versions = self.stored.versions()
         if any(version.tag == delivery for version in versions):
             return
-        number = len(versions) + 1
+        number = next_number(versions)
         absorbed = _covering(versions, after=number & (number - 1))
         changes = build().unionByName(self.stored.read(absorbed)) if absorbed else build()
         self.stored.write(self.merge(changes), delivery)
@@ -58,8 +58,9 @@ class UpsertTable:
 
 def _covering(versions: Sequence[Version], after: int) -> list[Version]:
     """The versions that between them hold each delivery after number ``after`` exactly once."""
-    chosen, number = [], len(versions)
+    chosen, number = [], next_number(versions) - 1
+    by_number = {version.number: version for version in versions}
     while number > after:
-        chosen.append(versions[number - 1])
+        chosen.append(by_number[number])
         number &= number - 1
     return chosen

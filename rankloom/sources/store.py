@@ -36,6 +36,11 @@ class Version:
     folder: str
 
 
+def next_number(versions: Sequence[Version]) -> int:
+    """The number of the version that follows these."""
+    return max((version.number for version in versions), default=0) + 1
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table whose content is its latest complete version."""
@@ -69,7 +74,7 @@ class StoredTable:
         """Store ``rows`` and JSON-ready ``notes`` as the next version, and return the rows as stored."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", tag):
             raise ValueError(f"a tag holds only letters, digits, '_' and '-', not {tag!r}")
-        number = max((version.number for version in self.versions()), default=0) + 1
+        number = next_number(self.versions())
         folder = f"{self.path}/{number:09d}.{tag}.{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(folder)
         parts = [path.rpartition("/")[2] for path in matching(self.spark, f"{folder}/*=*")]

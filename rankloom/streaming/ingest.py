@@ -24,7 +24,10 @@ class LineIngest(StreamJob):
         return stream.select("line_id", "file_name", "raw_line")
 
     def store(self, batch: DataFrame, delivery: str) -> None:
-        self.lines.append(delivery, lambda: with_label(with_verdict(check_lines(self._unseen(batch), TRAIN_COLUMNS))))
+        def parse() -> DataFrame:
+            return with_label(with_verdict(check_lines(self._unseen(batch), TRAIN_COLUMNS, may_repeat=False)))
+
+        self.lines.append(delivery, parse)
 
     def read(self) -> DataFrame:
         return IngestedLog(self.lines.read()).rows()
@@ -34,9 +37,9 @@ class LineIngest(StreamJob):
         return IngestedLog(self.lines.read()).quarantine()
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
-        """The lines that no earlier batch had. Ids mostly ascend, so their range rules out most stored files."""
+        """Each new line once. Ids mostly ascend, so their range rules out most of the stored files."""
         if not self.lines.stored.exists():
-            return batch
+            return batch.distinct()
         lines = cut_lineage(batch.distinct())
         in_range = F.col("line_id").between(*lines.agg(F.min("line_id"), F.max("line_id")).first())
         return lines.join(self.lines.read().where(in_range), "line_id", "left_anti")

@@ -11,6 +11,7 @@ from rankloom.models.network import ACTIVATIONS, INPUTS_SCHEMA, UNITS_SCHEMA, Ne
 from rankloom.models.neural import NetworkSettings, fit_network
 from rankloom.models.ranking_set import RankingSet
 from rankloom.models.solvers import SOLVERS
+from rankloom.models.storage import load_model
 from rankloom.operators.pairs import LAMBDARANK, RANKNET
 from rankloom.plans.training import score_and_report, train_network
 from rankloom.queries.scoring import stored_network
@@ -120,7 +121,7 @@ def test_held_out_labels_do_not_reach_the_model_and_the_stored_model_scores_alik
 
     tampered = data.rows.selectExpr("* EXCEPT (label)", "IF(subset = 'train', label, 3 - label) AS label")
     assert train_network(replace(data, rows=tampered), NetworkSettings(epochs=3), workspace).losses[-1][2] > 1
-    stored = Network.from_tables(workspace.table("net_inputs").read(), workspace.table("net_units").read())
+    stored = load_model(workspace)
     assert column_of(data.rows.withColumn("score", stored.score("features")), "score") == scores
 
 
