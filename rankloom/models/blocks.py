@@ -179,30 +179,32 @@ class Blocks:
                 state, sums = step(_unpack(record))
                 yield {**record, "block": {**record["block"], "state": state}, "sums": sums}
 
-        earlier = self.whole
+        earlier = self._frames()
         whole, *segments = [map_records(frame.drop("sums"), work, _PACKED) for frame in self._frames(summary)]
-        self.whole = (cut_lineage(whole) if checkpoint else whole).persist()
         try:
+            self.whole = (cut_lineage(whole) if checkpoint else whole).persist()
             # Segments have been through a shuffle, which is not worth repeating after a loss.
-            self.segments = cut_lineage(segments[0]) if segments else None
-            frames = self._frames(summary=None)
-            sums = reduce(DataFrame.union, (frame.select("sums") for frame in frames))
+            self.segments = cut_lineage(segments[0]).persist() if segments else None
+            sums = reduce(DataFrame.union, (frame.select("sums") for frame in self._frames()))
             if self.turns > 1 or segments:
                 sums = partition_sums(sums, lambda records: (record["sums"] for record in records))
-            return grand_total(sums, self.tasks * len(frames))
+            return grand_total(sums, self.tasks * len(earlier))
         finally:
-            earlier.unpersist()
+            _release(earlier)
 
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
         """The same blocks, checkpointed, and cached for as long as the context lasts."""
-        blocks = replace(self, whole=cut_lineage(self.whole).persist())
+        blocks = replace(self, whole=cut_lineage(self.whole))
+        for frame in blocks._frames():
+            frame.persist()
         try:
             yield blocks
         finally:
-            blocks.whole.unpersist()
+            _release(blocks._frames())
 
-    def _frames(self, summary: Summary | None) -> list[DataFrame]:
+    def _frames(self, summary: Summary | None = None) -> list[DataFrame]:
+        """The whole lists and any segments; given a ``summary``, the latter with what comes before and after."""
         if self.segments is None or summary is None:
             return [frame for frame in (self.whole, self.segments) if frame is not None]
         summaries = map_records(
@@ -213,6 +215,11 @@ class Blocks:
         return [self.whole, self.segments.repartition(self.tasks, *key).join(around.hint("merge"), key)]
 
 
+def _release(frames: Iterable[DataFrame]) -> None:
+    for frame in frames:
+        frame.unpersist()
+
+
 def _unpack(record: dict) -> Block:
     return Block(**{**record["block"], "before": record.get("before"), "after": record.get("after")})
 
@@ -284,8 +291,6 @@ def pack_lists(
     home = F.pmod(F.xxhash64("query"), F.lit(tasks * turns))
     segments = None
     if longest > segment_rows:
-        # The rows are read several times below, and may be costly to compute.
-        rows = cut_lineage(rows)
         long_lists = Lookup.of(sizes.where(F.col("count") > segment_rows).select("query"), ["query"])
         cut = _cut_into_segments(long_lists.join(rows, "left_semi", salt_by="order"), segment_rows, cutoff)
         segments = cut_lineage(pack(cut, home + F.col("segment")))
@@ -296,6 +301,7 @@ def pack_lists(
 
 def _cut_into_segments(rows: DataFrame, segment_rows: int, cutoff: int) -> DataFrame:
     """Give the rows of long lists their ``index``, their ``segment`` and the list's ``idcg``."""
+    rows = cut_lineage(rows)
     indexed = number_rows(rows, ["query"], ["order"], "index", start=0)
     ideals = ideal_dcg(rows, ListColumns("query", "order"), cutoff)
     return (
@@ -306,6 +312,8 @@ def _cut_into_segments(rows: DataFrame, segment_rows: int, cutoff: int) -> DataF
 
 
 def _to_block(rows: pa.Table, width: int, cutoff: int) -> Block:
+    if any(column.null_count for column in rows.columns):
+        raise ValueError("a labelled row cannot lack its query, order, label, features or subset")
     rows = rows.sort_by([("query", "ascending"), ("order", "ascending")])
     _, firsts, sizes = np.unique(rows["query"].to_numpy(), return_index=True, return_counts=True)
     labels = rows["label"].to_numpy().astype(np.int16)

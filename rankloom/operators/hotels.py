@@ -116,7 +116,7 @@ def attribute_statistics(logs: DataFrame) -> DataFrame:
     return table.fillna(UNDEFINED, ATTRIBUTE_FEATURES)
 
 
-def approximate_attribute_medians(logs: DataFrame, sketch_size: int = 2_048) -> DataFrame:
+def approximate_attribute_medians(logs: DataFrame, sketch_size: int = 1_024) -> DataFrame:
     """Per hotel, its impressions and each attribute's median from a sketch, well within 1% of its rank."""
     aggregates = {"impressions": ("count(*)", "sum({})")}
     aggregates |= {name: quantile_sketch(name, sketch_size) for name in HOTEL_ATTRIBUTES}

@@ -52,12 +52,11 @@ def _totals_by_slice(
     rows: DataFrame, group: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
     # Range boundaries differ from one evaluation to the next; the checkpoint fixes them for both readers.
-    slice_key = F.struct(*group, F.spark_partition_id().alias(_SLICE))
+    slice_key = F.struct(F.struct(*group or [F.lit(0)]).alias("group"), F.spark_partition_id())
     sliced = cut_lineage(rows.repartitionByRange(*group, *order).withColumn(_SLICE, slice_key))
 
     sums = sliced.groupBy(_SLICE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    slice_group = [f"{_SLICE}.{key}" for key in group]
-    shifts = _totals_by_window(sums, slice_group, [_SLICE], {f"_{name}": F.col(name) for name in amounts})
+    shifts = _totals_by_window(sums, [f"{_SLICE}.group"], [_SLICE], {f"_{name}": F.col(name) for name in amounts})
 
     totals = {}
     for name in amounts:

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.sql_text import double, quoted
 
+# Adding the same fill value millions of times errs in the same direction each time. The coarse parts of the
+# values add up without error, and their remainders are too small for it to matter.
+_COARSE = "rint(value * 65536) / 65536"
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -41,7 +45,7 @@ def fit_scaling(rows: DataFrame, vector: Column | str, names: Sequence[str]) ->
         .where("value IS NOT NULL")
         .groupBy("feature")
         .agg(
-            F.expr("IF(min(value) = max(value), min(value), avg(value)) AS center"),
+            F.expr(f"IF(min(value) = max(value), min(value), avg({_COARSE}) + avg(value - {_COARSE})) AS center"),
             F.expr("IF(min(value) = max(value), 1D, stddev_pop(value)) AS spread"),
         )
     )

@@ -72,11 +72,8 @@ class Exploration:
 def explore_log(log: DataFrame, workspace: Workspace) -> Exploration:
     """Summarize a labelled log, and store the summary and the funnel."""
     boxes = column_boxes(log).drop("value_count", "outlier_count")
-    gaps = missing_counts(log.drop(ROW_ID))
-    summary = workspace.table("column_summary").write(gaps.join(boxes, "column_name", "left"))
-    described = ["column_name", "column_no", "row_count", "missing_fraction", "missing_count = 0 AS is_complete"]
-    return Exploration(
-        summary.selectExpr(*described, *boxes.columns[1:]),
-        workspace.table("click_funnel").write(click_funnel(log)),
-        log.select(ROW_ID, *complete_columns(summary)),
-    )
+    columns = missing_counts(log.drop(ROW_ID)).join(boxes, "column_name", "left")
+    summary, funnel = workspace.store(column_summary=columns, click_funnel=click_funnel(log)).values()
+    gaps = ["column_name", "column_no", "row_count", "missing_fraction", "missing_count = 0 AS is_complete"]
+    complete = log.select(ROW_ID, *complete_columns(summary))
+    return Exploration(summary.selectExpr(*gaps, *boxes.columns[1:]), funnel, complete)

@@ -73,13 +73,16 @@ EXPLORE_TRAIN_LOG = f"""
     ) AS gaps LEFT JOIN ({BOX_STATS}) USING (column_name)
 """
 
-MISSING_VALUES = " UNION ALL ".join(
-    f"""SELECT '{log}' AS log_name, column_name, count(*) - count(value) AS missing_count,
-               missing_count / count(*) AS missing_fraction,
-               row_number() OVER (ORDER BY missing_count, column_name)::INT AS sort_rank
-        FROM {cells(f"{log}_log", columns, "VARCHAR")} GROUP BY column_name"""
+_GAPS = " UNION ALL ".join(
+    f"""SELECT '{log}' AS log_name, '{name}' AS column_name, count(*) - count({name}) AS missing_count,
+               missing_count / nullif(count(*), 0) AS missing_fraction FROM {log}_log"""
     for log, columns in LOG_COLUMNS.items()
+    for name in columns
 )
+MISSING_VALUES = f"""
+    SELECT *, row_number() OVER (PARTITION BY log_name ORDER BY missing_count, column_name)::INT AS sort_rank
+    FROM ({_GAPS})
+"""
 
 FILTER_IMPRESSIONS = """
     SELECT row_id, srch_id, prop_id, position, price_usd FROM train_log

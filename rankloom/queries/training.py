@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rankloom.models.boosting import BoostingSettings
 from rankloom.models.linear import fit_linear_ranknet
-from rankloom.models.neural import NetworkSettings
+from rankloom.models.neural import NetworkSettings, fit_network
 from rankloom.models.ranking_set import HOLDOUT_SHARE, RankingSet
 from rankloom.models.trees import TreeEnsemble
 from rankloom.operators.pairs import LAMBDARANK, RANKNET
@@ -66,6 +66,13 @@ def lambdarank_fit(
     return _network_scores(_examples(spark, data_dir).hold_out(holdout), replace(network, weighting=LAMBDARANK))
 
 
+def network_training_curve(
+    spark: SparkSession, data_dir: str, *, network: NetworkSettings = SMALL_NETWORK, holdout: float = HOLDOUT_SHARE
+) -> DataFrame:
+    """A network's mean pair loss per epoch on training and held-out queries, to see when it starts to overfit."""
+    return fit_network(_examples(spark, data_dir).hold_out(holdout), network).curve_table(spark)
+
+
 def baseline_neural_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled row's score under a LambdaRank network trained for one epoch on the baseline matrix.
 

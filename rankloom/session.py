@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression costs milliseconds each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Long training runs checkpoint many times; this lets Spark drop the checkpoints no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

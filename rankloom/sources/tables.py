@@ -37,12 +37,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def spread(scan: DataFrame, order: str = ROW_ID) -> DataFrame:
-    """Deal a scan with fewer splits than cores out to all cores, ahead of costly per-row work.
+    """Deal a scan that would leave most cores idle out to all of them, ahead of costly per-row work.
 
     A large input has enough splits already, and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
+    if scan.rdd.getNumPartitions() > cores // 2:
         return scan
     return scan.repartition(cores, F.floor(F.col(order) / _NEIGHBOURS))
 

@@ -40,6 +40,10 @@ def test_profile_run_and_train_share_their_stored_work(logs, workspace, tiny_dir
     (outputs,) = Path(workspace.root).glob("models/boost_tree-*")
     assert {"tree_nodes", "training_curve", "feature_importance", "ndcg"} <= {path.name for path in outputs.iterdir()}
 
+    main(["train", *place, "--trees", "2"])
+    assert ranked_lines(capsys.readouterr().out) == boosted
+    assert len(list(Path(workspace.root).glob("models/*/progress/*"))) == 1
+
     main(["train", *place, "--model", "ranknet", "--standardize", "--epochs", "1"])
     neural = ranked_lines(capsys.readouterr().out)
     assert neural != boosted and sorted(neural) == sorted(boosted)

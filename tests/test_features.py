@@ -65,6 +65,11 @@ def test_scaling_keeps_nulls_and_zeroes_constants(spark):
     assert column_of(scaled, "prop_starrating") == [None] * 4
 
 
+def test_the_mean_of_a_mostly_filled_feature_does_not_drift(spark):
+    values = spark.range(0, 2_000_000, 1, 1).selectExpr("array(10 / 3D + IF(id < 2, 2 * id - 1, 0)) AS features")
+    assert fit_scaling(values, "features", ["x"]).centers == [pytest.approx(10 / 3, abs=1e-14)]
+
+
 def test_unseen_and_null_categories_share_the_last_code(spark):
     train, test = log_of(spark, site_id=[30, 7, 30, None]), log_of(spark, TEST_COLUMNS, site_id=[7, 2, None])
     codes = fit_category_codes(stack_logs(train, test).drop("prop_country_id"))

@@ -39,6 +39,12 @@ def test_rankers_for_any_ranking_set(spark, small_dir, query, options):
     assert gained["train"] > 0.25 and gained["validation"] > 0.25
 
 
+def test_both_losses_of_a_network_fall(spark, small_dir):
+    curve = sorted(training.network_training_curve(spark, small_dir).collect())
+    assert [row.epoch for row in curve] == [1, 2, 3, 4, 5]
+    assert curve[-1].train_loss < curve[0].train_loss and curve[-1].validation_loss < curve[0].validation_loss
+
+
 def test_every_solver_learns_in_its_own_way(spark, small_dir):
     scored = training.solver_comparison(spark, small_dir).toArrow()
     gained = lifts(scored, small_dir, by="solver")

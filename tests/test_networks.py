@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from rankloom.models import records
 from rankloom.models.linear import fit_linear_ranknet
@@ -140,6 +141,15 @@ def test_without_pairs_all_linear_weights_are_zero(spark, examples):
     assert fit_linear_ranknet(ranking_set(spark, examples, 2)).tolist() == [0, 0]
 
 
+@pytest.mark.parametrize(
+    ("odd_row", "complaint"),
+    [(Example(2, 1, None, [0.1]), "cannot lack"), (Example(2, 1, 0, [0.1, 0.2]), "vector of 1")],
+)
+def test_rows_without_a_label_or_of_another_width_are_refused(spark, odd_row, complaint):
+    with pytest.raises(PythonException, match=complaint):
+        fit_linear_ranknet(ranking_set(spark, [Example(1, 1, 1, [0.3]), odd_row], 1))
+
+
 def test_many_partial_sums_are_added_up_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(records, "FAN_IN", 3)
     sums = records.partition_sums(spark.range(0, 8, 1, 11), lambda rows: ((row["id"], np.ones(2)) for row in rows))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankloom.models import boosting
-from rankloom.models.boosting import BoostingSettings, fit_boosted_ranker
+from rankloom.models.boosting import BoostingSettings, fit_boosted_ranker, fit_feature_sets
 from rankloom.models.growing import TreeSettings
 from rankloom.models.ranking_set import RankingSet
 from rankloom.models.trees import CATEGORY, NUMBER, Node, Tree, TreeEnsemble
@@ -101,6 +101,13 @@ def test_cutting_lists_into_segments_changes_nothing(spark, as_if_large, dropout
     np.testing.assert_allclose(cut.curve, dropout_fit.curve)
 
 
+def test_runs_that_share_their_passes_do_not_affect_each_other(spark, as_if_large, dropout_fit):
+    with as_if_large(50):
+        fits = fit_feature_sets(split_examples(spark), DROPOUT, {"one": ["f1"], "all": NAMES})
+    assert scores_of(spark, fits["all"].model) == pytest.approx(scores_of(spark, dropout_fit.model))
+    assert {node.feature for tree in fits["one"].model.trees for node in tree.nodes.values()} == {"f1", ""}
+
+
 def test_losing_every_cached_block_changes_nothing(spark, dropout_fit, monkeypatch):
     grow = boosting.Sapling
 
