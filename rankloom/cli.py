@@ -43,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
     features.add_argument("--statistics", action="store_true", help="add statistics of each hotel's attributes")
     features.add_argument("--composites", action="store_true", help="add comparisons of price and stars")
     features.add_argument("--positions", action="store_true", help="add each hotel's usual display position")
-    features.add_argument("--holdout-safe", action="store_true", help="take the rates from training searches only")
+    features.add_argument("--holdout-safe", action="store_true", help="keep validation outcomes out of features")
     features.add_argument("--train-share", type=float, default=TRAIN_SHARE, help="share of the searches to train on")
 
     model = argparse.ArgumentParser(add_help=False)

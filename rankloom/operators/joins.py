@@ -19,17 +19,21 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of known size with one row of bounded width per key, ready to be joined any number of times."""
+    """A table with one row per key, ready to be joined any number of times.
+
+    ``size`` is its number of rows, and ``nested_cells`` bounds the values that a row holds in arrays or maps.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     size: int
+    nested_cells: int = 0
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+    def of(cls, table: DataFrame, keys: Sequence[str], nested_cells: int = 0) -> "Lookup":
         """Compute ``table`` once and count it."""
         table = cut_lineage(table)
-        return cls(table, keys, table.count())
+        return cls(table, keys, table.count(), nested_cells)
 
     def join(self, rows: DataFrame, how: str = "left", salt_by: str = ROW_ID) -> DataFrame:
         """Join the table onto ``rows``: a left, inner, left_semi or left_anti join.
@@ -39,7 +43,7 @@ class Lookup:
         """
         spark, keys = rows.sparkSession, list(self.keys)
         allowed_cells = int(spark.conf.get(BROADCAST_CELLS_SETTING, str(DEFAULT_BROADCAST_CELLS)))
-        if self.size * len(self.table.columns) <= allowed_cells:
+        if self.size * (len(self.table.columns) + self.nested_cells) <= allowed_cells:
             return rows.join(F.broadcast(self.table), keys, how)
 
         is_hot = hot_group_test(rows, keys)

@@ -25,14 +25,12 @@ def lambda_gradients(
     ranked = cut_lineage(number_rows(rows, [query], best_first("score", order))).withColumns(
         {"gain": gain(columns.label), "discount": F.when(F.col("rank") <= k, discount(F.col("rank"))).otherwise(0)}
     )
-    leader = F.struct(order, "rank", "score", "gain", "discount")
-    leaders = ranked.where(F.col("rank") <= k).groupBy(query).agg(F.collect_list(leader).alias("leaders"))
-    lists = cut_lineage(leaders.join(ideal_dcg(ranked, columns, k), query))
+    fields = (order, "rank", "score", "gain", "discount")
+    leaders = ranked.where(F.col("rank") <= k).groupBy(query).agg(F.collect_list(F.struct(*fields)).alias("leaders"))
+    lists = Lookup.of(leaders.join(ideal_dcg(ranked, columns, k), query), [query], nested_cells=k * len(fields))
 
     pairs = (
-        # Each row of the table holds k leaders, and is counted accordingly.
-        Lookup(lists, [query], lists.count() * 2 * k)
-        .join(ranked, "inner", salt_by=order)
+        lists.join(ranked, "inner", salt_by=order)
         .withColumn("leader", F.explode("leaders"))
         .where("leader.rank < rank AND leader.gain != gain")
         .selectExpr(

@@ -7,9 +7,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rankloom.operators.boxes import BOX_PRESETS, box_columns, column_boxes, column_outliers, group_boxes
+from rankloom.operators.boxes import (
+    BOX_PRESETS,
+    approximate_quartiles,
+    box_columns,
+    column_boxes,
+    column_outliers,
+    group_boxes,
+)
+from rankloom.operators.cleaning import approximate_price_caps
 from rankloom.operators.distributions import describe, value_counts, with_group_statistics
-from rankloom.operators.hotels import HOTEL_ATTRIBUTES
+from rankloom.operators.hotels import HOTEL_ATTRIBUTES, approximate_attribute_medians
 from rankloom.operators.profiling import approximate_key_overlap
 from rankloom.operators.shaping import stack_logs
 from rankloom.queries import cleaning, features, profiling
@@ -109,6 +117,18 @@ def test_estimated_hotel_medians_are_within_their_rank_error(spark, skewed_dir):
             assert between_ranks(values, estimate, 0.49 * len(values), 0.51 * len(values)) if values else estimate == -1
 
 
+def test_sketches_that_have_to_forget_most_values_stay_within_their_rank_error(spark):
+    size = 1_000_003
+    ranks = spark.range(size).selectExpr("id % 2 AS prop_id", f"double(id * 7919 % {size}) AS rank")
+    (row,) = approximate_quartiles(ranks, ["rank"]).collect()
+    assert (row.q1, row.median, row.q3) == pytest.approx((size / 4, size / 2, 3 * size / 4), abs=0.001 * size)
+    caps = approximate_price_caps({"log": ranks.selectExpr("rank AS price_usd")})
+    assert caps == {"log": pytest.approx(0.97 * size, abs=0.001 * size)}
+    hotels = ranks.selectExpr("prop_id", *(f"rank AS {name}" for name in HOTEL_ATTRIBUTES))
+    for hotel in approximate_attribute_medians(hotels).collect():
+        assert hotel[2:] == pytest.approx([size / 2] * 4, abs=0.01 * size)
+
+
 def test_few_ids_are_counted_exactly_by_the_sketches(spark, skewed_dir):
     exact = {(row["subject"], row["metric"]): row["value"] for row in run_sql(PROFILE_REPORT, skewed_dir).to_pylist()}
     for name, *estimates in profiling.approx_key_overlap(spark, skewed_dir).collect():

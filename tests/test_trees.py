@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rankloom.models import boosting
+from rankloom.models import blocks, boosting, records
 from rankloom.models.boosting import BoostingSettings, fit_boosted_ranker, fit_feature_sets
 from rankloom.models.growing import TreeSettings
 from rankloom.models.ranking_set import RankingSet
@@ -101,6 +101,14 @@ def test_cutting_lists_into_segments_changes_nothing(spark, as_if_large, dropout
     np.testing.assert_allclose(cut.curve, dropout_fit.curve)
 
 
+def test_spreading_the_lists_over_many_tasks_and_blocks_changes_nothing(spark, dropout_fit, monkeypatch):
+    monkeypatch.setattr(blocks, "_MAX_TASK_CELLS", 150)
+    monkeypatch.setattr(boosting, "_BLOCK_ROWS", 20)
+    monkeypatch.setattr(records, "FAN_IN", 3)
+    spread = fit_boosted_ranker(split_examples(spark), DROPOUT)
+    assert scores_of(spark, spread.model) == pytest.approx(scores_of(spark, dropout_fit.model))
+
+
 def test_runs_that_share_their_passes_do_not_affect_each_other(spark, as_if_large, dropout_fit):
     with as_if_large(50):
         fits = fit_feature_sets(split_examples(spark), DROPOUT, {"one": ["f1"], "all": NAMES})
