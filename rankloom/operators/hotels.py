@@ -68,13 +68,17 @@ class HotelRates:
         """The rates observed in a labelled log."""
         return cls.from_counts(outcome_counts(log))
 
+    def features(self) -> DataFrame:
+        """Just the two rates of each known hotel, null where undefined."""
+        return self.lookup.table.select(HOTEL, *RATE_FEATURES)
+
     def with_priors(self, rows: DataFrame) -> DataFrame:
         """Replace undefined rates by their priors."""
         return fill_missing(rows, {rate: prior for rate, prior in self.priors.items() if prior is not None})
 
     def apply(self, rows: DataFrame, salt_by: str = ROW_ID) -> DataFrame:
         """Add its hotel's two rates to every row, falling back on the priors."""
-        rates = Lookup(self.lookup.table.select(HOTEL, *RATE_FEATURES), [HOTEL], self.lookup.size)
+        rates = Lookup(self.features(), [HOTEL], self.lookup.size)
         return self.with_priors(rates.join(rows, salt_by=salt_by))
 
 

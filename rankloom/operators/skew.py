@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankloom.functions.sql_text import quoted
+from rankloom.session import shuffle_width
+
 HOT_ROWS_SETTING = "spark.rankloom.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
 
@@ -17,14 +20,17 @@ Transform = Callable[[DataFrame], DataFrame]
 def hot_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate on ``keys`` that holds for the hot groups of ``rows``, or None if there are none.
 
-    It costs one pre-aggregated count over the key columns. Operators use it only to choose between two
-    exact ways of handling a group, so their results never depend on it.
+    A group is hot if it exceeds the configured rows and stands out even among the largest: where many are
+    equally large, a plain shuffle is balanced already. Finding out costs one pre-aggregated count over the keys.
+    Operators use the answer only to choose between two exact methods, so their results never depend on it.
     """
     limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    fingerprint = F.xxhash64(*keys)
-    sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
-    hot = sizes.where(f"count > {limit}").orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).collect()
-    return fingerprint.isin([group.fingerprint for group in hot]) if hot else None
+    fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
+    sizes = rows.groupBy(F.expr(fingerprint)).count()
+    largest = sizes.where(f"count > {limit}").orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).collect()
+    half_a_task = sum(size for _, size in largest) / shuffle_width(rows.sparkSession) / 2
+    hot = [f"{group}L" for group, size in largest if size > half_a_task]
+    return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 
 def by_heat(rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:

@@ -30,6 +30,11 @@ def test_the_feature_table_shuffles_its_wide_rows_once(plan_of):
     assert shuffles(plan) == 1 and "Python" not in plan
 
 
+def test_all_hotel_features_arrive_in_one_join(plan_of, as_if_large):
+    with as_if_large(1_000):
+        assert plan_of(features.build_feature_table).count("Join type:") == 1
+
+
 def test_lists_are_cut_to_their_top_before_the_shuffle(plan_of):
     for query in (scoring.top_hotels_by_booking_rate, evaluation.single_feature_baselines):
         assert "row_number(), 5, Partial" in plan_of(query)
