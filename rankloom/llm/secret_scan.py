@@ -58,7 +58,7 @@ def _matches(rule_no: int, rule: Rule) -> Column:
 
 
 def _of_rule(field: str) -> Column:
-    return F.lit([getattr(rule, field) for rule in RULES])[F.col("rule")]
+    return F.coalesce(*(F.when(F.col("rule") == rule_no, getattr(rule, field)) for rule_no, rule in enumerate(RULES)))
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
