@@ -1,6 +1,7 @@
 """numpy idioms for ragged data: many short runs that lie one after another in a flat array."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -57,6 +58,14 @@ def row_keys(columns: np.ndarray) -> np.ndarray:
     return keys
 
 
+def distinct_rows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of such a table in order of first appearance, and for each given row its number among them."""
+    numbers, keys = pd.factorize(row_keys(columns))
+    examples = np.empty(len(keys), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return columns.take(examples, axis=1), numbers
+
+
 def binary_array(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The runs of a byte buffer as an Arrow column, without copying them."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]

@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.llm.decontamination import mark_contamination
+from rankloom.llm.jaccard import JoinSettings, similarity_components
+from rankloom.llm.katz import fit_katz_model
+from rankloom.llm.language_id import fit_language_model
 from rankloom.llm.line_dedup import mark_repeated_lines
 from rankloom.llm.pieces import PieceModel
+from rankloom.llm.quality import document_statistics, fit_quality_model
+from rankloom.llm.sampling import LABEL, binary_labels
 from rankloom.llm.secret_scan import RANDOM, find_secrets
+from rankloom.llm.staging import staged
 from rankloom.llm.texts import DOC_ID, TEXT
 from rankloom.llm.top_k import VEC_ID, VECTOR, quantized, top_inner_products
+from rankloom.llm.toxicity import fit_toxicity_model
 from rankloom.sources.tables import read_table
 
 
@@ -20,6 +27,53 @@ def _count(values: Column | str) -> Column:
     return F.coalesce(F.array_size(values), F.lit(0)).cast("long")
 
 
+def _fold(folds: int, number: int) -> Column:
+    """Whether a document is in the fold that is held out of training."""
+    return (F.crc32(F.col(DOC_ID).cast("string").cast("binary")) % folds == number).alias("held_out")
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out).select(DOC_ID, F.col(name).alias(LABEL))
+
+
+def _verdicts(rows: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    return rows.select(DOC_ID, held_out, score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from the labels outside a held-out fifth."""
+    docs, held_out = _documents(spark, data_dir), _fold(5, 0)
+    return _verdicts(docs, held_out, fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic", held_out)).score())
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good prose, learned from the labels outside a held-out third."""
+    held_out = _fold(3, 1)
+    measured = staged(_documents(spark, data_dir).select(DOC_ID, document_statistics().alias("statistics")), "statistics")
+    labels = binary_labels(_training_labels(spark, data_dir, "quality", held_out))
+    return _verdicts(measured, held_out, fit_quality_model(measured.join(labels, DOC_ID)).score())
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its probability, learned from the documents outside a held-out quarter."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(4, 2)
+    predicted = docs.select(DOC_ID, fit_language_model(docs.where(~held_out)).predict().alias("verdict"))
+    return predicted.select(DOC_ID, held_out, F.col("verdict.language").alias("lang_pred"), "verdict.score")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz model of the documents outside a held-out seventh."""
+    docs, held_out = _documents(spark, data_dir), _fold(7, 2)
+    model = fit_katz_model(docs.where(~held_out))
+    train_tokens = F.lit(model.smoothing.tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(DOC_ID, held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of at least 0.9 Jaccard similarity between three-word shingles."""
+    return similarity_components(_documents(spark, data_dir), JoinSettings(shingle_words=3, percent=90))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that lie in a ten-word window of a benchmark item, those items, and the spans to cut."""
     marked = mark_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
