@@ -28,19 +28,25 @@ _INITIAL_NOISE, _INITIAL_EVIDENCE = 0.01, 4.0
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The bound on the training ``sample``, the windows, the size of the network and the course of training."""
+    """The bound on the training ``sample``, the windows, the size of the network and the course of training.
+
+    Training allows that an ``unexplained_share`` of texts is marked toxic for no reason that a window shows, so the
+    network need not invent one for them.
+    """
 
     sample: SampleLimit = SampleLimit(texts=4_000, bytes=8 << 20)
     window_words: int = 24
     stride_words: int = 16
-    features: int = 8_192
+    telling_features: int = 8_192
+    frequent_features: int = 1_024
     embedding_width: int = 8
     units: int = 8
     searches: int = 3
     steps_per_search: int = 120
     batch_windows: int = 96
     learning_rate: float = 0.01
-    embedding_rate: float = 0.5
+    embedding_rate: float = 0.05
+    unexplained_share: float = 0.05
     seed: int = 0
 
     def __post_init__(self):
@@ -127,7 +133,9 @@ class _Trainer:
         places, distinct = pd.factorize(words.ravel())
         vectors = inputs.vectors(distinct, model.embeddings)
         logits, backward = model.network.run(vectors[places.reshape(words.shape)], present)
-        gradients, by_vector = backward((sigmoid(logits) - self._labels[self._windows.text[batch]]) / len(batch))
+        chances, unexplained = sigmoid(logits), model.settings.unexplained_share
+        targets = self._labels[self._windows.text[batch]] * chances / (chances + unexplained * (1 - chances))
+        gradients, by_vector = backward((chances - targets) / len(batch))
 
         self._steps += 1
         for weights, gradient, memory in zip(model.network, gradients, self._memory, strict=True):
@@ -139,7 +147,8 @@ class _Trainer:
 
 def train_network(sample: pa.Table, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Train on a table of ``text`` and ``label`` that has both labels."""
-    random, features = np.random.default_rng(settings.seed), FeatureSet.of(sample, settings.features)
+    random = np.random.default_rng(settings.seed)
+    features = FeatureSet.of(sample, settings.telling_features, settings.frequent_features)
     embeddings = random.normal(0, _INITIAL_NOISE, (len(features.keys), settings.embedding_width)).astype(np.float32)
     embeddings[:, 0] = _INITIAL_EVIDENCE * features.evidence
     network = AttentiveGru.initial(2 * settings.embedding_width, settings.units, random)
@@ -178,4 +187,7 @@ def fit_toxicity_model(
     sample, totals = balanced_sample(docs, settings.sample, binary_labels(labels))
     if len(sample[LABEL].unique()) < 2:
         return PriorModel((totals.get(1, 0) + 1) / (sum(totals.values()) + 2))
-    return train_network(sample, settings)
+    model, toxic = train_network(sample, settings), sample[LABEL].to_numpy().sum()
+    # The sample has more than its share of the rarer label, which has shifted all log odds by the same amount.
+    model.network.offset[:] += np.log(totals[1] / totals[0]) - np.log(toxic / (len(sample) - toxic))
+    return model

@@ -1,5 +1,6 @@
 """The word and character inputs of a text classifier: the features that it has embeddings for, and their lookup."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,10 +13,14 @@ from rankloom.llm.sampling import LABEL
 from rankloom.llm.texts import ASCII_NON_ALPHANUMERIC, TEXT, Words, text_slices
 
 # The lengths, in UTF-8 bytes, of the character n-grams of a word between its boundary marks.
-GRAM_LENGTHS = (4, 5, 6)
+GRAM_LENGTHS = (4, 5, 6, 7)
 
-_LEAST_TEXTS = 3
 _CONFIDENCE_Z = 3.0
+
+# A text is put down to the features that have at least this share of the strongest evidence in it.
+_CREDITED_SHARE = 0.7
+_LEAST_CREDITS = 3
+
 _SLICE_BYTES = 1 << 19
 
 
@@ -33,17 +38,32 @@ def all_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(holders), np.concatenate(keys)
 
 
-def _text_counts(rows: pa.RecordBatch) -> pa.Table:
-    """For each feature ``key``, in how many ``texts`` it occurs, and how many of them are ``marked`` with a 1."""
-    words = Words.split(rows[TEXT], ASCII_NON_ALPHANUMERIC)
-    holders, keys = all_features(words)
-    features, keys = pd.factorize(keys[np.argsort(holders, kind="stable")])
-    counts, texts = np.bincount(holders), rows.num_rows
-    word, text = np.divmod(pd.unique(words.codes.astype(np.int64) * texts + owners(words.bounds)), texts)
-    found = features[ranges(bounds_of(counts)[word], counts[word])]
-    feature, text = np.divmod(pd.unique(found * texts + np.repeat(text, counts[word])), texts)
-    marked = np.bincount(feature[rows[LABEL].to_numpy()[text] == 1], minlength=len(keys))
-    return pa.table({"key": keys, "texts": np.bincount(feature), "marked": marked})
+def _occurrences(sample: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each slice of the texts: the keys of its features, and their (feature, text) in each text's distinct words."""
+    for rows in text_slices(sample.to_batches(), _SLICE_BYTES):
+        words = Words.split(rows[TEXT], ASCII_NON_ALPHANUMERIC)
+        holders, keys = all_features(words)
+        features, keys = pd.factorize(keys[np.argsort(holders, kind="stable")])
+        counts, texts = np.bincount(holders), rows.num_rows
+        word, text = np.divmod(pd.unique(words.codes.astype(np.int64) * texts + owners(words.bounds)), texts)
+        yield keys, features[ranges(bounds_of(counts)[word], counts[word])], np.repeat(text, counts[word])
+
+
+def _counts(sample: pa.Table) -> pd.Series:
+    """How often each feature occurs, by key. A word that a text repeats counts once."""
+    partial = [pd.Series(np.bincount(feature), keys) for keys, feature, _ in _occurrences(sample)]
+    return pd.concat(partial).groupby(level=0, sort=False).sum()
+
+
+def _credits(marked: pa.Table, evidence: pd.Series) -> np.ndarray:
+    """For each feature, its occurrences in those marked texts that nothing much stronger explains."""
+    credits = np.zeros(len(evidence), np.int64)
+    for keys, feature, text in _occurrences(marked):
+        rows = evidence.index.get_indexer(keys)[feature]
+        strengths, strongest = evidence.to_numpy()[rows], np.zeros(len(marked))
+        np.maximum.at(strongest, text, strengths)
+        credits += np.bincount(rows[strengths > _CREDITED_SHARE * strongest[text]], minlength=len(credits))
+    return credits
 
 
 @dataclass(frozen=True)
@@ -74,25 +94,28 @@ class WordInputs:
 class FeatureSet:
     """The ``keys`` of the features that have an embedding, and the ``evidence`` that each gives of label 1.
 
-    Evidence is how far the share of label 1 among a feature's texts surely exceeds the overall one, from 0 to 1.
+    Evidence is how far the share of label 1 among a feature's occurrences surely exceeds the overall one, from 0 to 1.
     """
 
     keys: pd.Index
     evidence: np.ndarray
 
     @classmethod
-    def of(cls, sample: pa.Table, size: int) -> "FeatureSet":
-        """The ``size`` features of a labelled sample that depend most on its label, by chi-squared."""
-        partial = pa.concat_tables(map(_text_counts, text_slices(sample.to_batches(), _SLICE_BYTES)))
-        totals = partial.group_by("key", use_threads=False).aggregate([("texts", "sum"), ("marked", "sum")])
-        totals = totals.filter(pc.field("texts_sum") >= _LEAST_TEXTS)
-        keys, texts, marked = (totals[name].to_numpy() for name in ("key", "texts_sum", "marked_sum"))
-        share, overall = marked / texts, np.mean(sample[LABEL].to_numpy())
-        chosen = np.argsort(-texts * (share - overall) ** 2, kind="stable")[:size]
+    def of(cls, sample: pa.Table, telling: int, frequent: int) -> "FeatureSet":
+        """The most ``telling`` features of a sample with both labels, and the most ``frequent`` ones as context.
+
+        Among so many features, some go with the label by chance. They are left out unless they explain a few texts
+        that no much stronger feature does.
+        """
+        marked = sample.filter(pc.field(LABEL) == 1)
+        totals, marks, overall = _counts(sample), _counts(marked), len(marked) / len(sample)
+        share, doubt = marks / totals[marks.index], _CONFIDENCE_Z**2 / totals[marks.index]
         # The lower end of Wilson's confidence interval.
-        doubt = _CONFIDENCE_Z**2 / texts
         surely = (share + doubt / 2 - np.sqrt(doubt * (share * (1 - share) + doubt / 4))) / (1 + doubt)
-        return cls(pd.Index(keys[chosen]), np.maximum(surely[chosen] - overall, 0) / (1 - overall))
+        evidence = (surely - overall).clip(lower=0) / (1 - overall)
+        evidence = evidence[_credits(marked, evidence) >= _LEAST_CREDITS].nlargest(telling)
+        keys = evidence.index.union(totals.nlargest(frequent).index)
+        return cls(keys, evidence.reindex(keys, fill_value=0.0).to_numpy())
 
     def inputs(self, words: Words) -> WordInputs:
         """The known features of every word in the vocabulary."""
