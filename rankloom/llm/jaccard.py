@@ -61,12 +61,14 @@ def _summaries(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _representatives(docs: DataFrame, summaries: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The first document of each distinct set that may have a link."""
+    """The first document of each distinct set that may have a link, and the number of its ``copies``."""
     private = private_shingles(docs, settings.shingle_words, summaries.agg(F.sum("size")).first()[0] or 0)
     # The census adds up the rows of a repeated id, so it tells nothing about those.
     may_link = (F.coalesce("private", F.lit(0)) < _prefix_length(settings)) | (F.col("rows") > 1)
     suspects = summaries.where(F.col("size") > 0).join(private, DOC_ID, "left").where(may_link)
-    firsts = suspects.groupBy(*_SET).agg(F.min(DOC_ID).alias(DOC_ID), F.min_by("content", DOC_ID).alias("content"))
+    firsts = suspects.groupBy(*_SET).agg(
+        F.min(DOC_ID).alias(DOC_ID), F.min_by("content", DOC_ID).alias("content"), F.count("*").alias("copies")
+    )
     return staged(firsts, "representatives")
 
 
@@ -153,8 +155,7 @@ def _edges(tiles: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFra
     return filled.groupBy("group", "tile").applyInArrow(join_tile, "node long, component long")
 
 
-def _components(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    members = _groups(sets, settings)
+def _components(members: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     components = connected_components(_edges(_neighbour_tiles(members), sets, settings))
     large = members.where(F.col("chunks") > 2)
     if large.isEmpty():
@@ -163,27 +164,57 @@ def _components(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return connected_components(remaining.unionByName(components))
 
 
-def _classified(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The summaries, each with its ``component_id``."""
+def _link_counts(members: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per set, its ``links`` to the documents of other sets. A pair counts in the lowest of the groups that it is in."""
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        sides = tile["copies"].to_numpy(), tile["chunk"].to_numpy(), tile["groups"]
+        return pa.table({DOC_ID: tile[DOC_ID], "links": Tile(tile, settings.percent, settings.orders).link_counts(*sides)})
+
+    tiles = (
+        members.withColumn("chunk", F.pmod(F.hash(DOC_ID), F.col("chunks")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumn("tile", F.least("chunk", "partner") * F.col("chunks") + F.greatest("chunk", "partner"))
+        .join(members.groupBy(DOC_ID).agg(F.collect_list("group").alias("groups")), DOC_ID)
+        .withColumn("groups", F.filter("groups", lambda group: group < F.col("group")))
+        .join(sets.drop("pivots"), DOC_ID)
+    )
+    counts = tiles.groupBy("group", "tile").applyInArrow(count_tile, f"{DOC_ID} long, links long")
+    return counts.groupBy(DOC_ID).agg(F.sum("links").alias("links"))
+
+
+def _classified(docs: DataFrame, settings: JoinSettings, count_links: bool = False) -> DataFrame:
+    """The summaries, each with its ``component_id`` and, on request, its ``n_links``."""
     docs = docs.select(F.col(DOC_ID).cast("long"), TEXT).where(F.col(DOC_ID).isNotNull())
     summaries = _summaries(docs, settings)
     representatives = _representatives(docs, summaries, settings)
-    components = _components(_shared_sets(docs, representatives, settings), settings)
-    by_set = representatives.join(components, F.col(DOC_ID) == F.col("node"), "left")
-    by_set = staged(by_set.select(*_SET, F.coalesce("component", DOC_ID).alias("component")), "set-components")
-    return _lookup(by_set, *_SET).join(summaries, "left", DOC_ID).withColumn("component_id", F.coalesce("component", DOC_ID))
+    sets = _shared_sets(docs, representatives, settings)
+    members = _groups(sets, settings)
 
+    found = representatives.join(_components(members, sets, settings), F.col(DOC_ID) == F.col("node"), "left")
+    results = [F.coalesce("component", DOC_ID).alias("component_id")]
+    if count_links:
+        links = _link_counts(members, sets.join(representatives.select(DOC_ID, "copies"), DOC_ID), settings)
+        found = found.join(links, DOC_ID, "left")
+        results.append((F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    by_set = _lookup(staged(found.select(*_SET, *results), "set-results"), *_SET)
+    return by_set.join(summaries, "left", DOC_ID).withColumn("component_id", F.coalesce("component_id", DOC_ID)).fillna(0)
 
-def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+
+def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = False) -> DataFrame:
     """One row per doc_id: ``n_shingles``, and ``component_id``, the smallest id that its links reach.
 
+    ``count_links`` adds ``n_links``, the number of similar documents. That has to verify every link, which takes
+    quadratic work, spread over tiles, in a group of near copies; exact copies are only counted.
+
     Words lie between ASCII whitespace, with A to Z in lower case. A text of fewer words than a shingle is one
     shingle. A null or empty text has none, and no link. A similarity of exactly the threshold links.
 
     Rows without an id are left out. Of the rows that share an id, the one with the largest set stands for all.
     Other columns are ignored.
     """
-    return _classified(docs, settings).select(DOC_ID, F.col("size").alias("n_shingles"), "component_id")
+    columns = [DOC_ID, F.col("size").alias("n_shingles"), "component_id", *["n_links"] * count_links]
+    return _classified(docs, settings, count_links).select(columns)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:

@@ -16,6 +16,12 @@ def prefix_length(size, percent: int):
     return size * (100 - percent) // 100 + 1
 
 
+def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every element of a column of lists its row and its code, and the distinct values that the codes index."""
+    lists = lists.combine_chunks()
+    return owners(bounds_of(lists.value_lengths().to_numpy())), *pd.factorize(lists.flatten().to_numpy())
+
+
 class Overlaps:
     """An inverted index that gives the size of one set's intersection with each of the others.
 
@@ -55,10 +61,8 @@ class Tile:
 
     def __init__(self, sets: pa.Table, percent: int, orders: int):
         self._sizes, self._percent = sets["size"].to_numpy(), percent
-        shared = sets["shared"].combine_chunks()
-        lengths = shared.value_lengths().to_numpy()
-        holders, (tokens, fingerprints) = owners(bounds_of(lengths)), pd.factorize(shared.flatten().to_numpy())
-        classes = np.empty(len(fingerprints), np.int8)
+        holders, tokens, fingerprints = _entries(sets["shared"])
+        lengths, classes = np.bincount(holders, minlength=len(sets)), np.empty(len(fingerprints), np.int8)
         classes[tokens] = sets["frequency"].combine_chunks().flatten().to_numpy()
 
         in_prefix = ranges(self._sizes - lengths, lengths) < prefix_length(self._sizes, percent)[holders]
@@ -96,3 +100,17 @@ class Tile:
                     joined = np.append(labels[partners], labels[probe])
                     labels[np.isin(labels, joined)] = joined.min()
         return labels
+
+    def link_counts(self, copies: np.ndarray, sides: np.ndarray, met_elsewhere: pa.ChunkedArray) -> np.ndarray:
+        """For each set, the sum of its partners' ``copies``.
+
+        If there are two ``sides``, only pairs across them count. Nor does a pair whose lists ``met_elsewhere`` overlap.
+        """
+        elsewhere = Overlaps(*_entries(met_elsewhere)[:2], len(copies))
+        counts, first = np.zeros(len(copies), np.int64), sides == sides[0]
+        for probe in np.flatnonzero(first):
+            others = np.arange(probe) if first.all() else np.flatnonzero(~first)
+            partners = self.partners(probe, others[elsewhere.between(probe, others) == 0])
+            counts[probe] += copies[partners].sum()
+            counts[partners] += copies[probe]
+        return counts

@@ -75,7 +75,7 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words that lie in a ten-word window of a benchmark item, those items, and the spans to cut."""
+    """Per document, the words that lie in a ten-word window of a benchmark item, and a digest of those items."""
     marked = mark_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return marked.select(DOC_ID, "contamination.*").select(
         DOC_ID,
@@ -84,7 +84,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         _count("item_ids").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.to_json("spans").alias("removal_spans"),
     )
 
 

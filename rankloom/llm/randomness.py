@@ -41,6 +41,16 @@ def _both_tails(z: Column) -> Column:
     return sum(factor * t**power for power, factor in enumerate(_ERF_COEFFICIENTS, 1)) * F.exp(-x * x)
 
 
+def _combined(z_scores: Column) -> Column:
+    """Fisher's p-value for three two-sided tests."""
+    return F.aggregate(
+        z_scores,
+        F.lit(0.0),
+        lambda surprise, z: surprise - F.log(_both_tails(z) + _SMALLEST_P),
+        lambda surprise: F.exp(-surprise) * (1 + surprise + surprise**2 / 2),
+    )
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
@@ -67,15 +77,13 @@ def with_randomness(rows: DataFrame) -> DataFrame:
         "runs_z": (2 * changes - (length - 1)) / F.sqrt(length - 1),
         "serial_z": neighbours(lambda left, right: left * right) * 12 / (letters**2 - 1) / F.sqrt(length - 1),
     }
-    surprise = F.col("surprise")
     return (
         rows.withColumn("encoding", inferred_encoding(token))
         .withColumn("alphabet", F.try_element_at(alphabets, F.col("encoding")))
         .withColumn("codes", F.transform(F.split(token, ""), lambda c: F.position(c, alphabet) - (letters + 1) / 2))
         .withColumns(scores)
-        .withColumn("surprise", -sum(F.log(_both_tails(F.col(name)) + _SMALLEST_P) for name in scores))
-        .withColumn("p_random", F.exp(-surprise) * (1 + surprise + surprise**2 / 2))
-        .drop("alphabet", "codes", "surprise")
+        .withColumn("p_random", _combined(F.array(*scores)))
+        .drop("alphabet", "codes")
     )
 
 
