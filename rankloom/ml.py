@@ -14,8 +14,9 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable
 from pyspark.sql import DataFrame
 
 from rankloom.models.boosting import BoostingSettings, fit_boosted_ranker
+from rankloom.models.descent import NetworkSettings
 from rankloom.models.network import Network
-from rankloom.models.neural import NetworkSettings, fit_network
+from rankloom.models.neural import fit_network
 from rankloom.models.ranking_set import RankingSet
 from rankloom.models.storage import load_model, store_model
 from rankloom.models.trees import TreeEnsemble

@@ -1,34 +1,38 @@
 """Ranking sets packed for repeated passes: the form in which every trainer sees its data.
 
-Lists are shuffled once into blocks of bounded size, each a DataFrame row holding numpy arrays. From then on
-a pass over ordinary lists moves no data, only partial sums.
+Lists are gathered once into blocks of bounded size, which hold numpy arrays and then stay where they are. A pass
+moves only partial sums. What a trainer keeps per row is cached beside the blocks, under the same partitioner.
+Blocks are therefore RDDs: a DataFrame forgets its partitioning in a Python map, and would shuffle them to meet again.
 
 A list that is too long for a block is cut into segments, which are spread over all tasks. What a segment
 needs to know about the rest of its list reaches it as two small summaries, of the rows before it and of the
 rows after it. So no list is ever shortened, and none has to fit in one task.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import pickle
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import accumulate, groupby
 from math import ceil
+from operator import attrgetter, itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from rankloom.models.ranking_set import RankingSet
-from rankloom.models.records import FAN_IN, Sums, as_matrix, grand_total, map_records, partition_sums, to_batch
+from rankloom.models.records import FAN_IN, Sums, as_matrix, grand_total
 from rankloom.operators.joins import Lookup, attach
 from rankloom.operators.ndcg import ideal_dcg
 from rankloom.operators.ordering import number_rows
 from rankloom.schema import SUBSET, TRAIN, ListColumns
-from rankloom.sources.scratch import cut_lineage
+from rankloom.sources.scratch import cut_lineage, enable_checkpoints, scratch_folder
 
 # A list is cut into segments if it would fill more than this share of a block; the setting can lower that.
 _SEGMENT_SHARE = 1 / 8
@@ -38,10 +42,9 @@ SEGMENT_ROWS_SETTING = "spark.rankloom.segmentRows"
 _MIN_TASK_ROWS = 1_000
 _MAX_TASK_CELLS = 64_000_000
 
-_PLACE = {"turn": pa.int64(), "list_id": pa.string(), "segment": pa.int64()}
-_PACKED = pa.schema({**_PLACE, "block": pa.binary(), "sums": pa.binary()})
-_SUMMARY = pa.schema({"list_id": pa.string(), "segment": pa.int64(), "summary": pa.binary()})
-_AROUND = pa.schema({"list_id": pa.string(), "segment": pa.int64(), "before": pa.binary(), "after": pa.binary()})
+# The key of a block, and of all that belongs to it. A block of whole lists has an empty ``list_id``.
+_PLACE = ("task", "turn", "list_id", "segment")
+_TASK_OF = itemgetter(0)
 
 
 @dataclass
@@ -58,6 +61,7 @@ class Block:
     labels: np.ndarray
     features: np.ndarray
     offset: int = 0
+    turn: int = 0
     state: dict = field(default_factory=dict)
     before: Any = None
     after: Any = None
@@ -139,133 +143,129 @@ class Summary:
 
 @dataclass
 class Blocks:
-    """A packed ranking set, in ``tasks`` partitions of whole lists and as many of segments, if there are any.
+    """A packed ranking set. ``packed`` and ``states`` map the place of a block to some of its fields.
 
-    The blocks of a partition are dealt to a number of ``turns``. No list has more segments than
-    ``most_segments``, and none is held out unless ``holds_out``.
+    The blocks of a task are dealt to a number of ``turns``. No list has more segments than ``most_segments``, and
+    none is held out unless ``holds_out``.
     """
 
-    whole: DataFrame
-    segments: DataFrame | None
-    tasks: int
+    spark: SparkSession
+    packed: RDD
     turns: int
     most_segments: int
     holds_out: bool
+    states: RDD | None = None
 
-    def total(
-        self,
-        work: Callable[[Iterator[Block]], Iterable[Sums]],
-        summary: Summary | None = None,
-        turns: Sequence[int] = (),
-    ) -> Sums | None:
-        """One pass: add up all that ``work`` yields for each partition's blocks; None if it yields nothing.
-
-        A trainer that takes the blocks a few turns at a time names the consecutive ``turns`` of this pass.
-        """
-        frames = self._frames(summary)
-        if len(turns):
-            frames = [frame.where(f"turn BETWEEN {turns[0]} AND {turns[-1]}") for frame in frames]
-        parts = [partition_sums(frame.drop("sums"), lambda rows: work(map(_unpack, rows))) for frame in frames]
-        return grand_total(reduce(DataFrame.union, parts), self.tasks * len(parts))
+    def total(self, work: Callable[[Iterator[Block]], Iterable[Sums]], summary: Summary | None = None) -> Sums | None:
+        """One pass: add up all that ``work`` yields for each task's blocks; None if it yields nothing."""
+        return grand_total(self._placed(summary).values().mapPartitions(work))
 
     def advance(self, step: Callable[[Block], tuple[dict, Sums]], summary: Summary, checkpoint: bool) -> Sums | None:
         """One pass over ``cached`` blocks in which ``step`` gives each a new ``state``, and sums to add up.
 
-        If an executor is lost, its blocks are recomputed from the last pass that asked for a ``checkpoint``.
+        Only the states are stored anew. If an executor is lost, its states are recomputed from the last pass that
+        asked for a ``checkpoint``.
         """
-
-        def work(records: Iterator[dict]) -> Iterator[dict]:
-            for record in records:
-                state, sums = step(_unpack(record))
-                yield {**record, "block": {**record["block"], "state": state}, "sums": sums}
-
-        earlier = self._frames()
-        whole, *segments = [map_records(frame.drop("sums"), work, _PACKED) for frame in self._frames(summary)]
+        earlier = self.states
+        self.states = self._placed(summary).mapValues(lambda block: dict(zip(("state", "sums"), step(block))))
+        self.states.persist(StorageLevel.MEMORY_AND_DISK)
+        if checkpoint:
+            self.states.checkpoint()
         try:
-            self.whole = (cut_lineage(whole) if checkpoint else whole).persist()
-            # Segments have been through a shuffle, which is not worth repeating after a loss.
-            self.segments = cut_lineage(segments[0]).persist() if segments else None
-            sums = reduce(DataFrame.union, (frame.select("sums") for frame in self._frames()))
-            if self.turns > 1 or segments:
-                sums = partition_sums(sums, lambda records: (record["sums"] for record in records))
-            return grand_total(sums, self.tasks * len(earlier))
+            return grand_total(self.states.values().map(itemgetter("sums")))
         finally:
             _release(earlier)
 
+    def by_turn(self, summary: Summary) -> list[RDD[list[Block]]]:
+        """For each turn, the blocks that each task has in it. Turns are stored apart, so none reads another's blocks."""
+        lanes = self._placed(summary).values().mapPartitions(
+            lambda blocks: ((turn, list(lane)) for turn, lane in groupby(blocks, attrgetter("turn")))
+        )
+        if self.turns == 1:
+            return [lanes.values()]
+        folder, schema = scratch_folder(self.spark, "turns"), "turn int, blocks binary"
+        pickled = lanes.mapValues(lambda blocks: pickle.dumps(list(map(vars, blocks))))
+        self.spark.createDataFrame(pickled, schema).write.partitionBy("turn").parquet(folder)
+        stored = self.spark.read.schema(schema).parquet(folder)
+        turns = (stored.where(F.col("turn") == turn).rdd for turn in range(self.turns))
+        return [rows.map(lambda row: [Block(**fields) for fields in pickle.loads(row.blocks)]) for rows in turns]
+
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
-        """The same blocks, checkpointed, and cached for as long as the context lasts."""
-        blocks = replace(self, whole=cut_lineage(self.whole))
-        for frame in blocks._frames():
-            frame.persist()
+        """These blocks, checkpointed by the first pass, and cached for as long as the context lasts."""
+        enable_checkpoints(self.spark)
+        self.packed.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         try:
-            yield blocks
+            yield self
         finally:
-            _release(blocks._frames())
-
-    def _frames(self, summary: Summary | None = None) -> list[DataFrame]:
-        """The whole lists and any segments; given a ``summary``, the latter with what comes before and after."""
-        if self.segments is None or summary is None:
-            return [frame for frame in (self.whole, self.segments) if frame is not None]
-        summaries = map_records(
-            self.segments, lambda rows: ({**row, "summary": summary.of(_unpack(row))} for row in rows), _SUMMARY
-        )
-        key = ["list_id", "segment"]
-        around = _surroundings(summaries, self.most_segments, summary, self.tasks)
-        return [self.whole, self.segments.repartition(self.tasks, *key).join(around.hint("merge"), key)]
+            _release(self.packed)
+            _release(self.states)
+
+    def _placed(self, summary: Summary | None = None) -> RDD[tuple[tuple, Block]]:
+        """The blocks by place, with their states; given a ``summary``, segments also with what surrounds them."""
+        parts = [part for part in (self.states, self.packed) if part is not None]
+        if summary is not None and self.most_segments > 1:
+
+            def summarize(placed: Iterator[tuple]) -> Iterator[tuple]:
+                return ((*place[2:], place, summary.of(block)) for place, block in placed if place[2])
 
+            around = _surroundings(self._placed().mapPartitions(summarize), self.most_segments, summary)
+            parts.insert(0, around.partitionBy(self.packed.getNumPartitions(), _TASK_OF))
+        # A union of RDDs with one partitioner appends their partitions pairwise, without a shuffle.
+        return reduce(RDD.union, parts).mapPartitions(_assemble, preservesPartitioning=True)
 
-def _release(frames: Iterable[DataFrame]) -> None:
-    for frame in frames:
-        frame.unpersist()
 
+def _release(cached: RDD | None) -> None:
+    if cached is not None:
+        cached.unpersist()
 
-def _unpack(record: dict) -> Block:
-    return Block(**{**record["block"], "before": record.get("before"), "after": record.get("after")})
 
+def _assemble(records: Iterator[tuple[tuple, dict]]) -> Iterator[tuple[tuple, Block]]:
+    """Join the fields of each place, of which those with the features come last."""
+    waiting = defaultdict(dict)
+    for place, fields in records:
+        if "features" in fields:
+            yield place, Block(**fields | waiting.pop(place, {}))
+        else:
+            waiting[place] |= {name: value for name, value in fields.items() if name != "sums"}
 
-def _surroundings(summaries: DataFrame, most_segments: int, summary: Summary, tasks: int) -> DataFrame:
-    """For each segment, the merged summaries ``before`` and ``after`` it: a parallel prefix scan.
+
+def _surroundings(summaries: RDD, most_segments: int, summary: Summary) -> RDD:
+    """From (list, segment, key, summary), by key the merged summaries ``before`` and ``after``: a prefix scan.
 
     Runs of FAN_IN consecutive segments meet in one task. If a list has several runs, each is merged into a
     single summary first, and the same procedure finds what surrounds the runs.
     """
-    key = ["list_id", "run"]
-
-    def by_run(rows: DataFrame) -> DataFrame:
-        return rows.repartition(tasks, *key).sortWithinPartitions(*key, "segment")
-
-    def in_runs(records: Iterator[dict]) -> Iterator[list[dict]]:
-        return (list(run) for _, run in groupby(records, lambda record: (record["list_id"], record["run"])))
 
-    def merge_runs(records: Iterator[dict]) -> Iterator[dict]:
-        for run in in_runs(records):
-            merged = reduce(summary.merge, (record["summary"] for record in run))
-            yield {"list_id": run[0]["list_id"], "segment": run[0]["run"], "summary": merged}
+    def merge_run(keyed: tuple) -> tuple:
+        key, (_, _, own) = keyed
+        return *key, key, reduce(summary.merge, own)
 
-    def hand_down(records: Iterator[dict]) -> Iterator[dict]:
-        for run in in_runs(records):
-            own = [record["summary"] for record in run]
-            befores = accumulate([run[0].get("before"), *own[:-1]], summary.join)
-            afters = accumulate([run[0].get("after"), *own[:0:-1]], lambda later, one: summary.join(one, later))
-            for record, before, after in zip(run, befores, reversed(list(afters))):
-                yield {**record, "before": before, "after": after}
+    def hand_down(run: tuple, outer: dict) -> Iterator[tuple]:
+        _, keys, own = run
+        befores = accumulate([outer.get("before"), *own[:-1]], summary.join)
+        afters = accumulate([outer.get("after"), *own[:0:-1]], lambda later, one: summary.join(one, later))
+        return zip(keys, ({"before": before, "after": after} for before, after in zip(befores, reversed(list(afters)))))
 
-    runs = summaries.withColumn("run", F.expr(f"segment div {FAN_IN}"))
-    if most_segments > FAN_IN:
-        runs = cut_lineage(runs)
-        merged = map_records(by_run(runs), merge_runs, _SUMMARY)
-        outer = _surroundings(merged, ceil(most_segments / FAN_IN), summary, tasks)
-        runs = runs.join(outer.withColumnRenamed("segment", "run").hint("merge"), key)
-    return map_records(by_run(runs), hand_down, _AROUND)
+    members = summaries.map(lambda entry: ((entry[0], entry[1] // FAN_IN), entry[1:]))
+    runs = members.groupByKey(summaries.getNumPartitions()).mapValues(lambda run: tuple(zip(*sorted(run))))
+    if most_segments <= FAN_IN:
+        return runs.values().flatMap(lambda run: hand_down(run, {}))
+    outer = _surroundings(runs.map(merge_run), ceil(most_segments / FAN_IN), summary)
+    return runs.join(outer, summaries.getNumPartitions()).values().flatMap(lambda both: hand_down(*both))
 
 
 def pack_lists(
-    data: RankingSet, cutoff: int, block_rows: int, prepare: Callable[[Block], Block] = lambda block: block
+    data: RankingSet,
+    cutoff: int,
+    block_rows: int,
+    prepare: Callable[[Block], Block] = lambda block: block,
+    parallelism: int | None = None,
 ) -> Blocks:
     """Pack the labelled lists into blocks of about ``block_rows`` rows, with ideal DCGs taken at ``cutoff``.
 
-    ``prepare`` may turn each block into a trainer's own form before it is stored.
+    ``prepare`` may turn each block into a trainer's own form before it is stored. Data that would fit fewer tasks
+    is still spread over ``parallelism`` of them, by default one for each core.
     """
     spark, columns, width = data.rows.sparkSession, data.columns, len(data.feature_names)
     segment_rows = min(int(block_rows * _SEGMENT_SHARE), int(spark.conf.get(SEGMENT_ROWS_SETTING, str(block_rows))))
@@ -274,29 +274,31 @@ def pack_lists(
     rows = rows.toDF("query", "order", "label", "features", "held_out")
     sizes = rows.groupBy("query").count()
     row_count, longest = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
-    worthwhile = min(ceil(row_count / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
+    worthwhile = min(ceil(row_count / _MIN_TASK_ROWS), parallelism or spark.sparkContext.defaultParallelism)
     tasks = max(worthwhile, ceil(row_count * width / _MAX_TASK_CELLS), 1)
     turns = max(ceil(row_count / tasks / block_rows), 1)
 
-    def to_record(place: tuple, group: pa.Table) -> pa.Table:
-        record = dict(zip(_PLACE, (value.as_py() for value in place[1:])))
-        record["block"] = vars(prepare(_to_block(group, width, cutoff)))
-        return pa.Table.from_batches([to_batch(record, _PACKED)])
+    def to_record(key: tuple, group: pa.Table) -> pa.Table:
+        place = tuple(value.as_py() for value in key)
+        block = prepare(replace(_to_block(group, width, cutoff), turn=place[1]))
+        return pa.table({"record": [pickle.dumps((place, vars(block)))]})
 
-    def pack(part: DataFrame, slot: Column) -> DataFrame:
-        placed = part.withColumns({"task": (slot % tasks).cast("int"), "turn": F.floor(slot / tasks) % turns})
-        groups = placed.repartitionById(tasks, "task").groupBy("task", *_PLACE)
-        return groups.applyInArrow(to_record, from_arrow_schema(_PACKED))
+    def pack(part: DataFrame, task: Column, turn: Column) -> DataFrame:
+        placed = part.withColumns({"task": (task % tasks).cast("int"), "turn": turn % turns})
+        return placed.repartitionById(tasks, "task").groupBy(*_PLACE).applyInArrow(to_record, "record binary")
 
-    home = F.pmod(F.xxhash64("query"), F.lit(tasks * turns))
-    segments = None
+    home, parts = F.pmod(F.xxhash64("query"), F.lit(tasks * turns)), []
     if longest > segment_rows:
         long_lists = Lookup.of(sizes.where(F.col("count") > segment_rows).select("query"), ["query"])
         cut = _cut_into_segments(long_lists.join(rows, "left_semi", salt_by="order"), segment_rows, cutoff)
-        segments = cut_lineage(pack(cut, home + F.col("segment")))
+        # Neighbouring segments differ in both task and turn, so that every task and turn gets its share of a list.
+        slot = home + F.col("segment")
+        parts.append(pack(cut, slot, F.floor(slot / tasks) + slot % tasks))
         rows = long_lists.join(rows, "left_anti", salt_by="order")
-    whole = pack(rows.selectExpr("*", "'' AS list_id", "0L AS segment"), home)
-    return Blocks(whole, segments, tasks, turns, ceil(longest / segment_rows), data.is_split())
+    parts.append(pack(rows.selectExpr("*", "'' AS list_id", "0L AS segment"), home, F.floor(home / tasks)))
+    records = reduce(DataFrame.union, parts).rdd.map(lambda row: pickle.loads(row.record))
+    packed = records.repartitionAndSortWithinPartitions(tasks, _TASK_OF)
+    return Blocks(spark, packed, turns, ceil(longest / segment_rows), data.is_split())
 
 
 def _cut_into_segments(rows: DataFrame, segment_rows: int, cutoff: int) -> DataFrame:

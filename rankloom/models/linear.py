@@ -59,8 +59,9 @@ def _objective(blocks: Blocks, weights: np.ndarray, penalty: float) -> tuple[flo
 def _pair_sums(weights: np.ndarray, blocks: Iterator[Block]) -> Iterator[Sums]:
     for block in blocks:
         block = block.only(~block.held_out)
-        pairs, features = block_pairs(block, RANKNET), block.features
-        margins = pairs.margins(features @ weights)
+        features, scores = block.features, block.features @ weights
+        pairs = block_pairs(block, RANKNET, scores)
+        margins = pairs.margins(scores)
         gradient = pairs.slopes(margins, len(features)) @ features
         yield pairs.size(), pairs.loss(margins), gradient, _hessian(pairs, margins, features)
 

@@ -1,14 +1,10 @@
-"""Carrying numpy data through DataFrames, in binary columns of a few large rows."""
+"""Getting numpy data out of Arrow columns, and adding up what tasks compute from it."""
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark import RDD
 
 # Numbers, arrays or further such tuples, which add up element by element.
 Sums = tuple
@@ -16,8 +12,6 @@ Sums = tuple
 # The most partial results that any one process has to take in.
 FAN_IN = 64
 
-_SUMS = pa.schema({"sums": pa.binary()})
-
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """An Arrow column of feature vectors as a matrix of rows by features, with NaN for null."""
@@ -26,49 +20,12 @@ def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 
-def to_batch(record: dict, schema: pa.Schema) -> pa.RecordBatch:
-    """One record as an Arrow batch, pickling the values of binary fields."""
-    row = {}
-    for field in schema:
-        value = record.get(field.name)
-        row[field.name] = pickle.dumps(value, 5) if field.type == pa.binary() and value is not None else value
-    return pa.RecordBatch.from_pylist([row], schema)
-
-
-def _from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for index in range(batch.num_rows):
-            (row,) = batch.slice(index, 1).to_pylist()
-            yield {name: pickle.loads(value) if isinstance(value, bytes) else value for name, value in row.items()}
-
-
-def map_records(frame: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], schema: pa.Schema) -> DataFrame:
-    """Run ``work`` on each partition's rows as dictionaries, in which binary columns hold Python values."""
-    return frame.mapInArrow(
-        lambda batches: (to_batch(record, schema) for record in work(_from_batches(batches))),
-        from_arrow_schema(schema),
-    )
-
-
 def _plus(left, right):
     if left is None or right is None:
         return right if left is None else left
     return tuple(map(_plus, left, right)) if isinstance(left, tuple) else left + right
 
 
-def _add(parts: Iterable[Sums | None]) -> Sums | None:
-    return reduce(_plus, parts, None)
-
-
-def partition_sums(frame: DataFrame, work: Callable[[Iterator[dict]], Iterable[Sums | None]]) -> DataFrame:
-    """One row of ``sums`` per partition: the total of what ``work`` yields for it."""
-    return map_records(frame, lambda records: [{"sums": _add(work(records))}], _SUMS)
-
-
-def grand_total(frame: DataFrame, rows: int) -> Sums | None:
-    """Add up the ``sums`` of at most ``rows`` rows, in a tree of tasks if there are many."""
-    frame = frame.select("sums")
-    while rows > FAN_IN:
-        rows = ceil(rows / FAN_IN)
-        frame = partition_sums(frame.repartition(rows), lambda records: (record["sums"] for record in records))
-    return _add(pickle.loads(row.sums) for row in frame.collect() if row.sums is not None)
+def grand_total(sums: RDD[Sums]) -> Sums | None:
+    """Add up all elements, in a tree of tasks if there are many partitions; None if there is no element."""
+    return sums.treeAggregate(None, _plus, _plus, depth=ceil(log(max(sums.getNumPartitions(), 2), FAN_IN)))

@@ -29,9 +29,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark checkpoint into the shared folder, unless it has a folder for that already."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, so later steps and retries all see the same rows."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_root(rows.sparkSession))
+    enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()

@@ -83,6 +83,17 @@ def test_losses_equal_the_sum_over_all_pairs_however_lists_are_cut(spark, as_if_
     assert weighted[1:] == pytest.approx((len(pairs), weights.sum(), (weights * losses).mean(), chance), rel=1e-10)
 
 
+@pytest.mark.parametrize("highest", [8_000.0, 1e200])
+def test_the_loss_of_a_long_list_is_finite_however_far_apart_its_scores_are(spark, highest):
+    random = np.random.default_rng(7)
+    labels, scores = random.integers(3, size=4_000), random.uniform(0, highest, 4_000)
+    examples = [Example(no, 1, int(label), [score]) for no, (label, score) in enumerate(zip(labels, scores))]
+    _, plain = rows_of(pairwise_losses(examples_of(spark, examples).withColumn("score", F.col("features")[0]), COLUMNS))
+    margins = (scores[:, None] - scores)[labels[:, None] > labels]
+    losses = np.logaddexp(0, -margins)
+    assert plain[1:] == pytest.approx((len(losses), len(losses), losses.mean(), np.exp(-losses).mean()), rel=1e-10)
+
+
 @pytest.mark.parametrize("examples", [[], [Example(1, 1, 2, [0.0]), Example(2, 1, 2, [1.0])]])
 def test_without_pairs_the_means_are_null(spark, examples):
     losses = pairwise_losses(examples_of(spark, examples).withColumn("score", F.lit(1.0)), COLUMNS)

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from rankloom.models import records
+from rankloom.models import neural, records
+from rankloom.models.descent import NetworkSettings
 from rankloom.models.linear import fit_linear_ranknet
 from rankloom.models.network import ACTIVATIONS, INPUTS_SCHEMA, UNITS_SCHEMA, Network, forward
-from rankloom.models.neural import NetworkSettings, fit_network
+from rankloom.models.neural import fit_network
 from rankloom.models.ranking_set import RankingSet
 from rankloom.models.solvers import SOLVERS
 from rankloom.models.storage import load_model
@@ -100,6 +101,39 @@ def test_a_full_batch_step_follows_the_gradient_of_the_loss_over_all_pairs(spark
             assert before.weights[index] - after.weights[index] == pytest.approx(slope, abs=1e-5)
 
 
+def contrary_lists() -> list[Example]:
+    """One list whose 250,000 pairs prefer feature 1, and 200 lists whose 7,200 pairs prefer feature 0 to it."""
+    random, examples = np.random.default_rng(3), []
+    for qid, size in enumerate([1_000, *[12] * 200]):
+        for label in random.permutation(np.arange(size) % 2).tolist():
+            liked = label - 0.5 + random.normal(0, 0.05)
+            examples.append(Example(len(examples), qid, label, [liked, -liked] if qid else [-liked, liked]))
+    return examples
+
+
+@pytest.mark.parametrize(
+    ("segment_rows", "block_rows"), [(1_024, 8_192), (100, 8_192), (30, 240)], ids=["whole", "segments", "several turns"]
+)
+def test_a_pair_counts_the_same_in_a_long_list_as_in_a_short_one(spark, as_if_large, monkeypatch, segment_rows, block_rows):
+    examples = contrary_lists()
+    monkeypatch.setattr(neural, "PAIR_BLOCK_ROWS", block_rows)
+    with as_if_large(segment_rows):
+        network = fit_network(ranking_set(spark, examples, 2), NetworkSettings(epochs=5)).model
+    better, worse = np.array([(one.row_id, other.row_id) for one, other, _ in all_pairs(examples)]).T
+    scores = forward(network.layers, network.inputs.apply(np.array([row.features for row in examples])))[-1]
+    # The best that any model can do is to give the 2.8% of contrary pairs just that probability.
+    assert np.logaddexp(0, scores[worse] - scores[better]).mean() == pytest.approx(0.13, abs=0.015)
+
+
+def test_the_network_does_not_depend_on_the_width_of_the_cluster(spark, configured, monkeypatch):
+    data, weights = ranking_set(spark, random_examples([1_500, *[20] * 600])), []
+    for cores in (4, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with configured({"spark.sql.shuffle.partitions": cores}):
+            weights.append(fit_network(data, NetworkSettings()).model.layers[0].weights)
+    np.testing.assert_allclose(*weights, atol=1e-5)
+
+
 def test_a_network_learns_from_pairs_that_only_exist_between_segments(spark, as_if_large):
     by_label = sorted(random_examples([1_500], seed=1), key=lambda row: row.label > 0)
     ordered = by_label[:300] + [row._replace(label=1) for row in by_label[-300:]]
@@ -152,6 +186,5 @@ def test_rows_without_a_label_or_of_another_width_are_refused(spark, odd_row, co
 
 def test_many_partial_sums_are_added_up_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(records, "FAN_IN", 3)
-    sums = records.partition_sums(spark.range(0, 8, 1, 11), lambda rows: ((row["id"], np.ones(2)) for row in rows))
-    total, ones = records.grand_total(sums, 11)
+    total, ones = records.grand_total(spark.sparkContext.range(8, numSlices=11).map(lambda number: (number, np.ones(2))))
     assert (total, ones.tolist()) == (28, [8, 8])

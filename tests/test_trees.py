@@ -1,5 +1,6 @@
 """Scoring with tree ensembles, and boosting them."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankloom.models import blocks, boosting, records
+from rankloom.models.binning import fit_binning
 from rankloom.models.boosting import BoostingSettings, fit_boosted_ranker, fit_feature_sets
 from rankloom.models.growing import TreeSettings
 from rankloom.models.ranking_set import RankingSet
@@ -167,6 +169,39 @@ def test_one_split_can_pick_scattered_categories_and_nulls(spark):
     assert fit.curve == [[pytest.approx(1.0), None]]
 
 
+def test_every_one_of_600_categories_can_be_picked(spark):
+    random = np.random.default_rng(5)
+    liked, values = random.random(600) < 0.3, random.permutation(np.arange(12_000) % 600)
+    examples = [Example(no, no // 20, int(liked[value]), [float(value)]) for no, value in enumerate(values)]
+    data = RankingSet(examples_of(spark, examples), COLUMNS, ["site"], ["site"])
+    assert fit_boosted_ranker(data, BoostingSettings(trees=3, shape=SHALLOW)).curve[-1][0] == pytest.approx(1.0)
+
+
+def test_numeric_bins_are_even_although_close_values_are_counted_together(spark):
+    values = np.append(np.random.default_rng(6).uniform(1, 2, 60_000), [-1e305, 1e305, 0.0])
+    examples = [Example(no, 0, 0, [value]) for no, value in enumerate(values)]
+    binning = fit_binning(RankingSet(examples_of(spark, examples), COLUMNS, ["x"]), 20, 1)
+    assert set(binning.edges[0]) <= set(values)
+    assert np.bincount(binning.encode(values[:, None])[:, 0])[2:] == pytest.approx(3_000, abs=10)
+
+
+def test_trees_rewrite_and_shuffle_no_features(spark, as_if_large, monkeypatch):
+    advance, stored, lineages = blocks.Blocks.advance, set(), []
+
+    def watched(self, *arguments):
+        sums = advance(self, *arguments)
+        stored.update((self.packed.getCheckpointFile(), *fields) for fields in self.states.values().collect())
+        lineages.append(re.findall(r"\w+RDD(?=\[)", self.states.toDebugString().decode())[:2])
+        return sums
+
+    monkeypatch.setattr(blocks.Blocks, "advance", watched)
+    with as_if_large(50):
+        fit_boosted_ranker(split_examples(spark), replace(DROPOUT, trees=2, checkpoint_interval=10))
+    ((features_file, *rewritten),) = stored
+    assert features_file and rewritten == ["state", "sums"]
+    assert lineages == [["PythonRDD", "PartitionerAwareUnionRDD"]] * 3
+
+
 def test_without_pairs_boosting_gives_constant_scores(spark):
     flat = [row._replace(label=0) for row in EXAMPLES]
     fit = fit_boosted_ranker(RankingSet(examples_of(spark, flat), COLUMNS, NAMES), BoostingSettings(trees=2))
