@@ -1,4 +1,4 @@
-"""The command line: profile raw logs, or train a ranker and write the ranking."""
+"""The command line: load or profile raw logs, or train a ranker and write the ranking."""
 
 import argparse
 import logging
@@ -11,7 +11,7 @@ from rankloom.models.boosting import BoostingSettings
 from rankloom.operators.splitting import DEFAULT_SEED, TRAIN_SHARE
 from rankloom.plans.exploration import store_profile
 from rankloom.plans.features import FeatureBlocks
-from rankloom.plans.ingest import csv_source, ingest_log
+from rankloom.plans.ingest import RefusedFilesError, csv_source, ingest_log, load_csv_logs, usable_rows
 from rankloom.plans.ranking import (
     BOOST_TREE,
     HOTEL_NETWORK,
@@ -21,9 +21,11 @@ from rankloom.plans.ranking import (
     rank_from_logs,
     rank_from_subsets,
 )
-from rankloom.schema import TEST, TRAIN
+from rankloom.schema import LOG_NAME, TEST, TRAIN
 from rankloom.session import build_session
+from rankloom.sources.csv_lines import ABSENT_COLUMNS
 from rankloom.sources.store import MissingTableError, Workspace
+from rankloom.sources.tables import files_stamp
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -32,11 +34,13 @@ def build_parser() -> argparse.ArgumentParser:
     place.add_argument("--workspace", required=True, help="folder for stored tables, models, reports and rankings")
     place.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
 
-    logs = argparse.ArgumentParser(add_help=False)
-    logs.add_argument("--train", required=True, help="file, folder or pattern of the labelled log")
-    logs.add_argument("--test", required=True, help="file, folder or pattern of the log to be ranked")
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--train", required=True, help="file, folder or pattern of the labelled log")
+    files.add_argument("--test", required=True, help="file, folder or pattern of the log to be ranked")
+    files.add_argument("--rebuild", action="store_true", help="read the logs again even if their results are stored")
+
+    logs = argparse.ArgumentParser(add_help=False, parents=[files])
     logs.add_argument("--format", choices=("csv", "parquet"), default="csv", help="delivered CSV or typed Parquet")
-    logs.add_argument("--rebuild", action="store_true", help="parse the CSV again even if it is already stored")
 
     features = argparse.ArgumentParser(add_help=False)
     features.add_argument("--rates", action="store_true", help="add each hotel's click and booking rates")
@@ -56,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rankloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     for name, action, parents in (
+        ("load", _load, [files]),
         ("profile", _profile, [logs]),
         ("run", _run, [logs, features, model]),
         ("train", _train, [model]),
@@ -64,6 +69,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Type and store CSV logs by the headers of their files, and report the files that are refused."""
+    rows = load_csv_logs(options.train, options.test, Workspace(spark, options.workspace), options.rebuild)
+    rows.groupBy(LOG_NAME, ABSENT_COLUMNS).count().orderBy(LOG_NAME, ABSENT_COLUMNS).show(50)
+    print(options.workspace)
+
+
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report on the raw logs, without cleaning or training."""
     workspace = Workspace(spark, options.workspace)
@@ -71,7 +83,7 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     def typed(path: str, log_name: str) -> DataFrame:
         if options.format == "parquet":
             return spark.read.parquet(path)
-        return ingest_log(csv_source(spark, path), log_name, workspace, options.rebuild).rows()
+        return usable_rows(ingest_log(csv_source(spark, path), log_name, workspace, options.rebuild))
 
     reports = workspace.within("reports")
     stored = store_profile(typed(options.train, TRAIN), typed(options.test, TEST), reports)
@@ -87,7 +99,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     paths, workspace = (options.train, options.test), Workspace(spark, options.workspace)
     if options.format == "parquet":
-        run = rank_from_logs(*map(spark.read.parquet, paths), workspace, settings)
+        origin = None if options.rebuild else files_stamp(spark, *paths)
+        run = rank_from_logs(*map(spark.read.parquet, paths), workspace, settings, origin)
     else:
         run = rank_from_lines(*(csv_source(spark, path) for path in paths), workspace, settings, options.rebuild)
     print(run.submission)
@@ -116,5 +129,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("rankloom").setLevel(logging.INFO)
     try:
         options.action(build_session(options.master), options)
-    except MissingTableError as error:
+    except (MissingTableError, RefusedFilesError) as error:
         parser.exit(1, f"rankloom: {error}\n")

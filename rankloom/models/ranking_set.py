@@ -20,12 +20,14 @@ class RankingSet:
 
     An optional ``subset`` column says what a row is for: 'train' rows are learned from, 'validation' rows are
     measured, and 'test' rows, which need no label, are only scored. Without it, all rows are learned from.
+    ``origin`` may name the content of the rows, so that progress stored for other rows is not taken for theirs.
     """
 
     rows: DataFrame
     columns: ListColumns
     feature_names: Sequence[str]
     categorical: Collection[str] = ()
+    origin: str | None = None
 
     @classmethod
     def from_vectors(cls, rows: DataFrame, columns: ListColumns = ListColumns()) -> "RankingSet":

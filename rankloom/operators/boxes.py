@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.operators.distributions import column_value_counts, cumulative, quantile, value_counts
-from rankloom.operators.joins import attach
+from rankloom.operators.joins import Lookup
 from rankloom.operators.shaping import for_every_column, melt
 from rankloom.operators.sketches import aggregate_in_two_steps, estimated_quantile, quantile_sketch
 from rankloom.schema import ROW_ID
@@ -54,11 +54,16 @@ def _quartiles(counts: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def group_boxes(values: DataFrame, group: Sequence[str]) -> DataFrame:
     """The exact box plot of ``value`` for each non-null group that has values."""
-    return _boxes(value_counts(values.dropna(subset=list(group)), group), group)
+    counts = value_counts(values.dropna(subset=list(group)), group)
+    return _boxes(counts, Lookup.of(_quartiles(counts, group), group))
 
 
-def _boxes(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    sided = attach(counts, _quartiles(counts, group), group, salt_by="value").selectExpr("*", _SIDE)
+def _column_quartiles(counts: DataFrame, columns: Sequence[str]) -> Lookup:
+    return Lookup(_quartiles(counts, ["column_name"]), ["column_name"], size=len(columns))
+
+
+def _boxes(counts: DataFrame, quartiles: Lookup) -> DataFrame:
+    sided = quartiles.join(counts, salt_by="value").selectExpr("*", _SIDE)
     aggregates = [
         "sum(weight) AS value_count",
         *(f"max({name}) AS {name}" for name in QUARTILES),
@@ -66,22 +71,23 @@ def _boxes(counts: DataFrame, group: Sequence[str]) -> DataFrame:
         "max(IF(side IS NULL, greatest(value, q3), q3)) AS whisker_high",
         "sum(IF(side IS NULL, 0, weight)) AS outlier_count",
     ]
-    return sided.groupBy(*group).agg(*map(F.expr, aggregates))
+    return sided.groupBy(*quartiles.keys).agg(*map(F.expr, aggregates))
 
 
 def column_boxes(rows: DataFrame, columns: str | Sequence[str] = "all") -> DataFrame:
     """The exact box plot of each column, from one scan."""
     columns = box_columns(columns)
-    boxes = _boxes(column_value_counts(rows, [], columns), ["column_name"])
+    counts = column_value_counts(rows, [], columns)
+    boxes = _boxes(counts, _column_quartiles(counts, columns))
     return for_every_column(boxes, columns).fillna(0, ["value_count", "outlier_count"])
 
 
 def column_outliers(rows: DataFrame, columns: str | Sequence[str] = "all", row_id: str = ROW_ID) -> DataFrame:
     """Every cell beyond the whiskers of its column, with the ``side`` it lies on."""
     columns = box_columns(columns)
-    quartiles = _quartiles(column_value_counts(rows, [], columns), ["column_name"])
+    quartiles = _column_quartiles(column_value_counts(rows, [], columns), columns)
     cells = melt(rows, [row_id], columns, "double")
-    sided = attach(cells, quartiles, ["column_name"], salt_by=row_id).selectExpr("*", _SIDE)
+    sided = quartiles.join(cells, salt_by=row_id).selectExpr("*", _SIDE)
     return sided.where("side IS NOT NULL").select("column_name", row_id, "value", "side")
 
 

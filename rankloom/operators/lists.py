@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.operators.ndcg import DEFAULT_CUTOFF
-from rankloom.operators.ordering import running_totals
+from rankloom.operators.ordering import best_first, number_rows, running_totals
 from rankloom.schema import ListColumns
 
+CHUNK_ROWS = 100
+
 
 def group_index(rows: DataFrame, query: str) -> DataFrame:
     """Per query in ascending order: its ``ordinal`` from 0, its ``group_size`` and its ``start_offset``."""
@@ -20,8 +22,8 @@ def group_index(rows: DataFrame, query: str) -> DataFrame:
 def relevance_lists(rows: DataFrame, columns: ListColumns, item: str, k: int = DEFAULT_CUTOFF) -> DataFrame:
     """Per query: its ``items`` and ``labels`` in input order, its ``ideal_labels``, and both cut at ``k``.
 
-    This is an export format. One output row holds a whole list, so a list has to fit in a row; metrics,
-    pairs and trainers do not build on it.
+    This is an export format. One output row holds a whole list, so a list has to fit in a row; where it may
+    not, take ``relevance_chunks``. Metrics, pairs and trainers build on neither.
     """
     entry = F.struct(F.col(columns.order), F.col(item).alias("item"), F.col(columns.label).alias("label"))
     entries = rows.groupBy(columns.query).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
@@ -32,3 +34,18 @@ def relevance_lists(rows: DataFrame, columns: ListColumns, item: str, k: int = D
         F.sort_array("entries.label", asc=False).alias("ideal_labels"),
     )
     return lists.withColumns({f"{name}_at_{k}": F.slice(name, 1, k) for name in ("labels", "ideal_labels")})
+
+
+def relevance_chunks(rows: DataFrame, columns: ListColumns, item: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Per query and ``chunk_no`` from 0: the next ``chunk_rows`` of its ``items``, ``labels`` and ``ideal_labels``."""
+    keys = [columns.query, "chunk_no"]
+    entries = rows.select(columns.query, columns.order, F.col(item).alias("item"), F.col(columns.label).alias("label"))
+
+    def chunks(order: list, name: str, *fields: str) -> DataFrame:
+        placed = number_rows(entries, [columns.query], order, "place", start=0)
+        chunked = placed.withColumn("chunk_no", F.expr(f"place div {chunk_rows}")).groupBy(*keys)
+        return chunked.agg(F.sort_array(F.collect_list(F.struct("place", *fields))).alias(name))
+
+    given, ideal = chunks([columns.order], "given", "item", "label"), chunks(best_first("label", columns.order), "ideal", "label")
+    lists = {"items": "given.item", "labels": "given.label", "ideal_labels": "ideal.label"}
+    return given.join(ideal, keys).select(*keys, *(F.col(field).alias(name) for name, field in lists.items()))

@@ -13,7 +13,7 @@ from rankloom.operators.hotels import (
 )
 from rankloom.schema import HOTEL
 from rankloom.sources.increments import UpsertTable
-from rankloom.sources.store import Workspace, next_number
+from rankloom.sources.store import Workspace
 
 _COUNTS = ("impressions", "booking_count", "ordered_impressions", "ordered_clicks")
 
@@ -37,7 +37,7 @@ class HotelHistory:
 
     def merge(self, delivery: str, impressions: DataFrame) -> None:
         """Add a named delivery of labelled impressions. One that was merged before changes nothing."""
-        version = F.lit(next_number(self.counts.stored.versions()))
+        version = F.lit(self.counts.stored.last_number() + 1)
         counts = outcome_counts(impressions, [HOTEL, ordered_position().alias("position")])
         self.counts.upsert(delivery, lambda: counts.withColumns({"first_version": version, "last_version": version}))
 

@@ -1,15 +1,31 @@
 """From delivered CSV lines to typed and labelled logs that later runs reuse."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.operators.shaping import with_label
-from rankloom.schema import LOG_COLUMNS
-from rankloom.sources.csv_lines import accepted_rows, check_lines, read_lines, rejected_lines
+from rankloom.operators.shaping import stack_logs, with_label
+from rankloom.schema import COMPETITOR_COLUMNS, LOG_COLUMNS, TEST, TRAIN
+from rankloom.session import concurrently
+from rankloom.sources.csv_lines import (
+    ABSENT_COLUMNS,
+    BAD_HEADER,
+    accepted_rows,
+    check_lines,
+    check_lines_by_header,
+    read_lines,
+    rejected_lines,
+)
 from rankloom.sources.store import Workspace
+from rankloom.sources.tables import files_stamp
+
+logger = logging.getLogger(__name__)
+
+# So many refused files are named in the log; the quarantine has them all.
+_LOGGED_REFUSALS = 20
 
 # Checked lines are stored in two partitions of this column: the typed log and its quarantine.
 VERDICT = "verdict"
@@ -18,18 +34,24 @@ _ACCEPTED, _QUARANTINED = "accepted", "quarantined"
 
 @dataclass(frozen=True)
 class Source:
-    """An input that is opened only when needed. What was stored from one ``name`` is not reused for another."""
+    """An input that is opened only when needed. What was stored from one ``name`` is not reused for another.
+
+    Lines come either from ``whole_files``, which are read by their headers, or from a table of delivered lines,
+    which may repeat and have their fields in the order of the schema.
+    """
 
     name: str
     read: Callable[[], DataFrame]
-    may_repeat: bool = True
+    whole_files: bool = False
 
 
 def csv_source(spark: SparkSession, path: str) -> Source:
     """The lines of CSV files, under a name that changes when a file is added, removed or modified."""
-    files = spark.read.format("binaryFile").load(path)
-    listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return Source(f"{path}@{listing}", lambda: read_lines(spark, path), may_repeat=False)
+    return Source(files_stamp(spark, path), lambda: read_lines(spark, path), whole_files=True)
+
+
+class RefusedFilesError(ValueError):
+    """A log has no rows, because its files have wrong headers."""
 
 
 @dataclass(frozen=True)
@@ -38,9 +60,14 @@ class IngestedLog:
 
     lines: DataFrame
 
-    def rows(self) -> DataFrame:
-        """The typed log."""
-        return accepted_rows(self._part(_ACCEPTED))
+    def rows(self, count_absent: bool = False) -> DataFrame:
+        """The typed log; on request, if it came from whole files, with the ``absent_columns`` of each row's file."""
+        rows = accepted_rows(self._part(_ACCEPTED))
+        return rows if count_absent else rows.drop(ABSENT_COLUMNS)
+
+    def refused_files(self) -> DataFrame:
+        """The ``file_name`` of each file with a wrong header, and the ``names_at_fault``."""
+        return self.quarantine().where(F.col("reason") == BAD_HEADER).selectExpr("file_name", "column_name AS names_at_fault")
 
     def quarantine(self) -> DataFrame:
         """The rejected lines with their reasons."""
@@ -61,12 +88,36 @@ def with_verdict(checked: DataFrame) -> DataFrame:
 
 
 def ingest_log(lines: Source, log_name: str, workspace: Workspace, rebuild: bool = False) -> IngestedLog:
-    """Parse, validate and store the 'train' or 'test' log, unless the workspace already holds it."""
+    """Parse, validate and store the 'train' or 'test' log, unless the workspace already holds it.
+
+    Bad lines and files with a wrong header stop nothing. They go to the quarantine, and the files are logged.
+    """
 
     def parse() -> DataFrame:
-        return with_verdict(check_lines(lines.read(), LOG_COLUMNS[log_name], may_repeat=lines.may_repeat))
+        if lines.whole_files:
+            return with_verdict(check_lines_by_header(lines.read(), LOG_COLUMNS[log_name], COMPETITOR_COLUMNS))
+        return with_verdict(check_lines(lines.read(), LOG_COLUMNS[log_name]))
+
+    log = IngestedLog(workspace.table(f"{log_name}_log").read_or_build(parse, lines.name, rebuild, [VERDICT]))
+    for file_name, names in log.refused_files().take(_LOGGED_REFUSALS) if lines.whole_files else ():
+        logger.warning("refused %s: these names are repeated, unknown or missing in its header: %s", file_name, names)
+    return log
+
+
+def usable_rows(log: IngestedLog) -> DataFrame:
+    """The typed log, for a job that cannot go on if all files were refused."""
+    if log.rows().isEmpty() and (refused := log.refused_files().first()):
+        raise RefusedFilesError(f"no usable file; the header of {refused.file_name} is wrong in: {refused.names_at_fault}")
+    return log.rows()
+
+
+def load_csv_logs(train_path: str, test_path: str, workspace: Workspace, rebuild: bool = False) -> DataFrame:
+    """Store both logs from CSV files with headers, and return their rows with ``log_name`` and ``absent_columns``."""
+
+    def load(path: str, log_name: str) -> DataFrame:
+        return ingest_log(csv_source(workspace.spark, path), log_name, workspace, rebuild).rows(count_absent=True)
 
-    return IngestedLog(workspace.table(f"{log_name}_log").read_or_build(parse, lines.name, rebuild, [VERDICT]))
+    return stack_logs(*concurrently(workspace.spark, lambda: load(train_path, TRAIN), lambda: load(test_path, TEST)))
 
 
 def labelled_log(log: Source, workspace: Workspace, rebuild: bool = False) -> DataFrame:
@@ -76,5 +127,5 @@ def labelled_log(log: Source, workspace: Workspace, rebuild: bool = False) -> Da
 
 def ingest_labelled_log(lines: Source, workspace: Workspace, rebuild: bool = False) -> DataFrame:
     """``ingest_log`` and then ``labelled_log``, which is redone whenever the typed log is."""
-    typed = ingest_log(lines, "train", workspace, rebuild)
-    return labelled_log(Source(workspace.table("train_log").latest().folder, typed.rows), workspace)
+    typed = ingest_log(lines, TRAIN, workspace, rebuild)
+    return labelled_log(Source(workspace.table("train_log").latest().folder, lambda: usable_rows(typed)), workspace)

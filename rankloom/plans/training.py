@@ -7,15 +7,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from rankloom.models.boosting import BoostingFit, BoostingSettings, fit_boosted_ranker
+from rankloom.models.descent import NetworkSettings
 from rankloom.models.network import Network
-from rankloom.models.neural import NetworkFit, NetworkSettings, fit_network
+from rankloom.models.neural import NetworkFit, fit_network
 from rankloom.models.ranking_set import RankingSet
 from rankloom.models.storage import store_model
 from rankloom.models.trees import Tree, TreeEnsemble, split_counts
 from rankloom.operators.ndcg import DEFAULT_CUTOFF, mean_ndcg
 from rankloom.operators.shaping import present
 from rankloom.schema import SUBSET
-from rankloom.sources.store import Workspace
+from rankloom.sources.store import Workspace, short_key
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +25,8 @@ def train_trees(
     data: RankingSet, settings: BoostingSettings, workspace: Workspace, start: Sequence[Tree] = ()
 ) -> BoostingFit:
     """Boost, or carry on from the workspace's stored progress; store the trees, curve and feature importance."""
-    fit = fit_boosted_ranker(data, settings, start, workspace.table("progress"))
+    progress = "progress" if data.origin is None else f"progress-{short_key(data.origin)}"
+    fit = fit_boosted_ranker(data, settings, start, workspace.table(progress))
     store_model(fit.model, workspace)
     importance = split_counts(workspace.table("tree_nodes").read())
     workspace.store(training_curve=fit.curve_table(workspace.spark), feature_importance=importance)

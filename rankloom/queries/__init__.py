@@ -1,6 +1,6 @@
 """Ready-made queries: functions of a session and a folder of Parquet tables that return a DataFrame.
 
-A query that stores results does so in a fresh workspace under the shared checkpoint folder; call the
-jobs in ``rankloom.plans`` and ``rankloom.streaming`` with a workspace of your own to keep and reuse them.
+A query that stores results takes a ``workspace`` to keep them in, reuses what it finds there for the same input,
+and carries on if it was stopped. By default it takes a fresh one under the shared checkpoint folder.
 Each ``*_sql`` module states the results of its neighbour in DuckDB SQL, which the tests compare with.
 """

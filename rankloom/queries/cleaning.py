@@ -32,10 +32,10 @@ def clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_each(_named_logs(spark, data_dir))
 
 
-def clean_with_train_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_with_train_statistics(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """The log to be ranked, cleaned as it would be in service: by stored statistics of the labelled log."""
     train, test = read_logs(spark, data_dir)
-    stored = Workspace.fresh(spark, "clean").table("cleaning_statistics")
+    stored = (workspace or Workspace.fresh(spark, "clean")).table("cleaning_statistics")
     stored.write(fit_cleaning({TRAIN: train})[TRAIN].to_table(spark))
     return CleaningStatistics.from_table(stored.read()).apply(test).select(ROW_ID, SEARCH, HOTEL, PRICE, *MEAN_FILLED)
 
@@ -62,11 +62,11 @@ def approx_winsorize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _capped_prices(logs, approximate_price_caps(logs))
 
 
-def drop_incomplete_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_incomplete_columns(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Store the labelled log narrowed to the columns without a null, and describe what was stored."""
     log = read_table(spark, data_dir, "train_log")
     narrowed = log.select(*complete_columns(missing_counts(log)))
-    stored = Workspace.fresh(spark, "narrow").table("complete_columns").write(narrowed)
+    stored = (workspace or Workspace.fresh(spark, "narrow")).table("complete_columns").write(narrowed)
     return missing_counts(stored).select("column_name", "column_no", "row_count")
 
 
@@ -77,10 +77,10 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_scaling(cleaned, feature_vector(names), names).apply(cleaned.select(LOG_NAME, ROW_ID, *names))
 
 
-def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_categories(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """The dense code of each value of the categorical features; both logs are stored with the codes in place."""
     logs = stack_logs(*read_logs(spark, data_dir)).withColumns(calendar_parts())
     codes = fit_category_codes(logs)
-    Workspace.fresh(spark, "encode").table("encoded_logs").write(codes.apply(spread(logs)))
+    (workspace or Workspace.fresh(spark, "encode")).table("encoded_logs").write(codes.apply(spread(logs)))
     index = F.array_position(F.lit(present(logs, BASIC_FEATURES)), F.col("feature")).cast("int") - 1
     return codes.table.select("feature", "value", index.alias("feature_index"), "train_rows", "test_rows", "code")

@@ -21,8 +21,8 @@ from rankloom.plans.features import STANDARD_BLOCKS, baseline_matrix, build_feat
 from rankloom.plans.hotel_history import HotelHistory
 from rankloom.plans.subsets import save_subsets
 from rankloom.schema import DESTINATION, HOTEL, LOG_NAME, PRICE, ROW_ID, SEARCH, SUBSET, TEST, TIME, TRAIN
-from rankloom.sources.store import Workspace
-from rankloom.sources.tables import read_logs, read_table
+from rankloom.sources.store import Workspace, short_key
+from rankloom.sources.tables import read_logs, read_table, tables_stamp
 
 
 def hotel_click_book_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +63,15 @@ def approx_hotel_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_attribute_medians(stack_logs(*read_logs(spark, data_dir)))
 
 
-def refresh_hotel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_hotel_stats(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """The hotel table after the log's latest month has been merged into one stored from all the rest."""
     log = read_table(spark, data_dir, "train_log")
     month = F.trunc(F.col(TIME).cast("date"), "month")
     latest = log.agg(F.max(month)).first()[0]
     is_new = F.coalesce(month == latest, F.lit(False))
-    history = HotelHistory(Workspace.fresh(spark, "hotels"))
+    workspace = workspace or Workspace.fresh(spark, "hotels")
+    # The two deliveries are cut from one table, so they keep their meaning only for as long as that is unchanged.
+    history = HotelHistory(workspace.within(f"hotels-{short_key(tables_stamp(spark, data_dir, 'train_log'))}"))
     history.merge("history", log.where(~is_new))
     history.merge(f"month-{latest}", log.where(is_new))
     return history.statistics()
@@ -94,9 +96,9 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(LOG_NAME, ROW_ID, SEARCH, HOTEL, "label", *present(table, STANDARD_BLOCKS.names()))
 
 
-def save_model_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_model_subsets(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """The training, validation and test matrices of the 50 basic features, as stored and read back."""
-    return save_subsets(*read_logs(spark, data_dir), Workspace.fresh(spark, "subsets")).rows
+    return save_subsets(*read_logs(spark, data_dir), workspace or Workspace.fresh(spark, "subsets")).rows
 
 
 def baseline_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

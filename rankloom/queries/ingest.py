@@ -9,12 +9,12 @@ from rankloom.plans.ingest import IngestedLog, Source, ingest_log, labelled_log
 from rankloom.schema import LOG_NAME, SEARCH, SEARCH_COLUMNS, TEST, TRAIN
 from rankloom.session import concurrently
 from rankloom.sources.store import Workspace
-from rankloom.sources.tables import read_logs, read_table
+from rankloom.sources.tables import read_logs, read_table, tables_stamp
 
 
 def table_source(spark: SparkSession, data_dir: str, name: str) -> Source:
-    """A table of the data folder, to be opened only if its results are not stored yet."""
-    return Source(f"{data_dir}/{name}", partial(read_table, spark, data_dir, name))
+    """A table of the data folder, to be opened only if no results of its present files are stored."""
+    return Source(tables_stamp(spark, data_dir, name), partial(read_table, spark, data_dir, name))
 
 
 def _ingest_both(

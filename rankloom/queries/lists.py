@@ -24,11 +24,16 @@ def select_booked_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_searches(
-    spark: SparkSession, data_dir: str, *, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Store the labelled log split into training and validation searches, and list where each search went."""
     log = with_subset(read_table(spark, data_dir, "train_log"), SEARCH, train_share, seed)
-    stored = Workspace.fresh(spark, "split").table("split_log").write(log, partition_by=[SUBSET])
+    stored = (workspace or Workspace.fresh(spark, "split")).table("split_log").write(log, partition_by=[SUBSET])
     return stored.groupBy(SEARCH, SUBSET).agg(F.count("*").alias("row_count")).select(SEARCH, "row_count", SUBSET)
 
 
@@ -44,6 +49,12 @@ def relevance_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.relevance_lists(log, SEARCH_LISTS, HOTEL).withColumnRenamed("items", "prop_ids")
 
 
+def relevance_list_chunks(spark: SparkSession, data_dir: str, *, chunk_rows: int = lists.CHUNK_ROWS) -> DataFrame:
+    """``relevance_lists`` in numbered chunks of bounded length, for logs in which a search may be of any size."""
+    log = with_label(read_table(spark, data_dir, "train_log"))
+    return lists.relevance_chunks(log, SEARCH_LISTS, HOTEL, chunk_rows).withColumnRenamed("items", "prop_ids")
+
+
 def ranknet_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled log's preference pairs, of weight 1, with the preferred row on either side equally often."""
     pairs = preference_pairs(with_label(read_table(spark, data_dir, "train_log")), SEARCH_LISTS, RANKNET)

@@ -42,6 +42,12 @@ RELEVANCE_LISTS = f"""
     )
 """
 
+RELEVANCE_LIST_CHUNKS = f"""
+    SELECT srch_id, first // 100 AS chunk_no, prop_ids[first:first + 99] AS prop_ids,
+           labels[first:first + 99] AS labels, ideal_labels[first:first + 99] AS ideal_labels
+    FROM (SELECT *, unnest(range(1, len(labels) + 1, 100)) AS first FROM ({RELEVANCE_LISTS}))
+"""
+
 RANKNET_PAIRS = oriented_pairs(
     GRADED_LOG, "srch_id", f"l.i::INT AS left_index, r.i::INT AS right_index, {_PAIR_LABEL}, 1::DOUBLE AS weight"
 )

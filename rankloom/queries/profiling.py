@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.operators import boxes, profiling
-from rankloom.operators.shaping import for_every_column, stack_logs, where_equal
+from rankloom.operators.correlation import pairwise_correlations
+from rankloom.operators.drift import distribution_distances
+from rankloom.operators.shaping import for_every_column, present, stack_logs, where_equal, with_label
 from rankloom.plans.exploration import explore_log, missing_value_report, monthly_search_report, profile_logs
-from rankloom.schema import DESTINATION, HOTEL, ID_COLUMNS, PRICE, ROW_ID, SEARCH
+from rankloom.schema import DESTINATION, HOTEL, ID_COLUMNS, PRICE, RAW_FEATURES, ROW_ID, SEARCH, TIME, TRAIN_COLUMNS
 from rankloom.sources.store import Workspace
 from rankloom.sources.tables import read_logs, read_table, spread
 
@@ -18,9 +20,9 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_logs(*read_logs(spark, data_dir))
 
 
-def explore_train_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore_train_log(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Gaps and box values per column of the labelled log; the funnel and one search are stored beside it."""
-    log, workspace = read_table(spark, data_dir, "train_log"), Workspace.fresh(spark, "explore")
+    log, workspace = read_table(spark, data_dir, "train_log"), workspace or Workspace.fresh(spark, "explore")
     exploration = explore_log(log, workspace)
     workspace.table("example_search").write(exploration.search(log.agg(F.min(SEARCH)).first()[0]))
     return exploration.summary
@@ -87,3 +89,16 @@ def funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per destination, how much of the log to be ranked concerns hotels that have no history."""
     return profiling.cold_start_coverage(*read_logs(spark, data_dir))
+
+
+def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson's coefficient of every two measures or flags of the labelled log, and of each with the label."""
+    log = with_label(read_table(spark, data_dir, "train_log"))
+    measures = [name for name in TRAIN_COLUMNS if name not in (TIME, *ID_COLUMNS)]
+    return pairwise_correlations(spread(log), present(log, [*measures, "label"]))
+
+
+def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each raw feature's distribution in the log to be ranked lies from that in the labelled log."""
+    train, test = read_logs(spark, data_dir)
+    return distribution_distances(train, test, present(test, present(train, RAW_FEATURES)), unordered=ID_COLUMNS)

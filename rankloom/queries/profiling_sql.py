@@ -1,8 +1,8 @@
 """The results of the profiling queries, stated in DuckDB SQL."""
 
 from rankloom.operators.boxes import BOX_PRESETS
-from rankloom.queries.shared_sql import BOTH_LOGS, CALENDAR, cells, first_rows
-from rankloom.schema import CATEGORICAL_FEATURES, FLAG_COLUMNS, ID_COLUMNS, LOG_COLUMNS, TRAIN_COLUMNS
+from rankloom.queries.shared_sql import BOTH_LOGS, CALENDAR, GRADED_LOG, cells, first_rows
+from rankloom.schema import CATEGORICAL_FEATURES, FLAG_COLUMNS, ID_COLUMNS, LOG_COLUMNS, RAW_FEATURES, TIME, TRAIN_COLUMNS
 
 _FUNNEL = """
     count(*) FILTER (click_bool = 0) AS not_clicked,
@@ -123,3 +123,35 @@ COLD_START_COVERAGE = """
     FROM (SELECT *, prop_id NOT IN (SELECT prop_id FROM train_log) AS unseen FROM test_log)
     WHERE srch_destination_id IS NOT NULL GROUP BY srch_destination_id
 """
+
+_CORRELATED = [*(name for name in TRAIN_COLUMNS if name not in (TIME, *ID_COLUMNS)), "label"]
+COLUMN_CORRELATIONS = f"""
+    WITH cell AS MATERIALIZED (
+        SELECT *, list_position({_CORRELATED}, column_name) AS place FROM {cells(GRADED_LOG, _CORRELATED, "DOUBLE")}
+    )
+    SELECT column_a, column_b, count(a) AS row_count,
+           IF(min(a) < max(a) AND min(b) < max(b), corr(a, b), NULL) AS correlation
+    FROM (
+        SELECT l.column_name AS column_a, r.column_name AS column_b,
+               IF(r.value IS NULL, NULL, l.value) AS a, IF(l.value IS NULL, NULL, r.value) AS b
+        FROM cell AS l JOIN cell AS r ON l.row_id = r.row_id AND l.place < r.place
+    ) GROUP BY ALL
+"""
+
+TRAIN_TEST_DRIFT = f"""
+    WITH counts AS (
+        SELECT column_name, value,
+               count(value) FILTER (log_name = 'train') AS train, count(value) FILTER (log_name = 'test') AS test
+        FROM {cells(BOTH_LOGS, RAW_FEATURES, "DOUBLE", "log_name")} GROUP BY ALL
+    ),
+    gaps AS (
+        SELECT *, train / sum(train) OVER whole - test / sum(test) OVER whole AS gap,
+               sum(train) OVER so_far / sum(train) OVER whole - sum(test) OVER so_far / sum(test) OVER whole AS lead
+        FROM counts WINDOW whole AS (PARTITION BY column_name), so_far AS (PARTITION BY column_name ORDER BY value)
+    )
+    SELECT column_name, IF(column_name IN {ID_COLUMNS}, 'total_variation', 'kolmogorov_smirnov') AS measure,
+           sum(train)::BIGINT AS train_values, sum(test)::BIGINT AS test_values,
+           CASE WHEN least(train_values, test_values) = 0 THEN NULL
+                WHEN measure = 'total_variation' THEN sum(abs(gap)) / 2 ELSE max(abs(lead)) END AS distance
+    FROM gaps GROUP BY column_name
+"""

@@ -1,4 +1,7 @@
-"""The streaming jobs, run over the tables of a data folder until they have caught up."""
+"""The streaming jobs, run over the tables of a data folder until they have caught up.
+
+Given the ``workspace`` of an earlier call, a job takes only the files that have been added since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,48 +14,48 @@ from rankloom.streaming.monitors import DailyNdcgMonitor, HotelRateMonitor, Mont
 from rankloom.streaming.serving import ScoringFeatures, TopHotels
 
 
-def _workspace(spark: SparkSession) -> Workspace:
-    return Workspace.fresh(spark, "stream")
+def _or_fresh(spark: SparkSession, workspace: Workspace | None) -> Workspace:
+    return workspace or Workspace.fresh(spark, "stream")
 
 
-def stream_ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_log_lines(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """The typed and labelled log built from arriving CSV lines; bad lines go to a quarantine."""
-    return LineIngest(_workspace(spark)).catch_up(stream_table(spark, data_dir, "train_lines"))
+    return LineIngest(_or_fresh(spark, workspace)).catch_up(stream_table(spark, data_dir, "train_lines"))
 
 
-def stream_first_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_impressions(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """One impression per search and hotel from a stream that re-sends rows, with the number of copies."""
-    return FirstImpressions(_workspace(spark)).catch_up(stream_table(spark, data_dir, "train_log"))
+    return FirstImpressions(_or_fresh(spark, workspace)).catch_up(stream_table(spark, data_dir, "train_log"))
 
 
-def stream_hotel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hotel_rates(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """The hotel table of click and booking rates, kept current as labelled impressions arrive."""
-    return HotelRateMonitor(_workspace(spark)).catch_up(stream_table(spark, data_dir, "train_log"))
+    return HotelRateMonitor(_or_fresh(spark, workspace)).catch_up(stream_table(spark, data_dir, "train_log"))
 
 
-def stream_position_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_position_bias(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Click and booking rates by display position, kept current as labelled impressions arrive."""
-    return PositionBiasMonitor(_workspace(spark)).catch_up(stream_table(spark, data_dir, "train_log"))
+    return PositionBiasMonitor(_or_fresh(spark, workspace)).catch_up(stream_table(spark, data_dir, "train_log"))
 
 
-def stream_monthly_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_searches(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Searches per month over both logs as streams, each counted once however its rows are scattered."""
     logs = stack_logs(stream_table(spark, data_dir, "train_log"), stream_table(spark, data_dir, "test_log"))
-    return MonthlySearchMonitor(_workspace(spark)).catch_up(logs)
+    return MonthlySearchMonitor(_or_fresh(spark, workspace)).catch_up(logs)
 
 
-def stream_daily_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_ndcg(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """The displayed order's mean NDCG@5 per day, with past days revised as late rows arrive."""
-    return DailyNdcgMonitor(_workspace(spark)).catch_up(stream_table(spark, data_dir, "train_log"))
+    return DailyNdcgMonitor(_or_fresh(spark, workspace)).catch_up(stream_table(spark, data_dir, "train_log"))
 
 
-def stream_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring_features(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Arriving unlabelled impressions, enriched with statistics fitted once on the labelled log."""
-    job = ScoringFeatures(_workspace(spark), read_table(spark, data_dir, "train_log"))
+    job = ScoringFeatures(_or_fresh(spark, workspace), read_table(spark, data_dir, "train_log"))
     return job.catch_up(stream_table(spark, data_dir, "test_log"))
 
 
-def stream_top_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_hotels(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Each search's best five rows under the stored ensemble, which a late row can still displace."""
-    job = TopHotels(_workspace(spark), stored_trees(spark, data_dir))
+    job = TopHotels(_or_fresh(spark, workspace), stored_trees(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "test_log"))

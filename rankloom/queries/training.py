@@ -1,8 +1,4 @@
-"""Fitting rankers, on a graded ranking set from any domain or on the hotel logs.
-
-The library boosts 2,000 trees by default. These queries default to a short run of ``QUICK_TREES``, and take
-the number as a keyword.
-"""
+"""Fitting rankers, on a graded ranking set from any domain or on the hotel logs."""
 
 from dataclasses import replace
 
@@ -10,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.models.boosting import BoostingSettings
+from rankloom.models.descent import NetworkSettings
 from rankloom.models.linear import fit_linear_ranknet
-from rankloom.models.neural import NetworkSettings, fit_network
+from rankloom.models.neural import fit_network
+from rankloom.models.pair_batches import fit_on_pair_batches
 from rankloom.models.ranking_set import HOLDOUT_SHARE, RankingSet
+from rankloom.models.storage import store_model
 from rankloom.models.trees import TreeEnsemble
 from rankloom.operators.pairs import LAMBDARANK, RANKNET
 from rankloom.operators.shaping import feature_vector, present, with_label
@@ -23,13 +22,15 @@ from rankloom.plans.subsets import save_subsets
 from rankloom.plans.training import score_and_report, train_network, train_trees
 from rankloom.schema import CATEGORICAL_FEATURES, RAW_FEATURES, ROW_ID, SEARCH, SEARCH_LISTS
 from rankloom.sources.store import Workspace
-from rankloom.sources.tables import read_logs, read_table, small_table, spread
+from rankloom.sources.tables import read_logs, read_table, small_table, spread, tables_stamp
 
-QUICK_TREES = 20
-QUICK_PATIENCE = 5
+TREES, PATIENCE = BoostingSettings.trees, BoostingSettings.patience
 
 SMALL_NETWORK = NetworkSettings(layers=(16, 8), activations=("relu", "relu"), epochs=5)
 
+# Batches of single pairs are noisier than those of rows, so they take smaller steps.
+PAIR_BATCH_NETWORK = replace(SMALL_NETWORK, weighting=LAMBDARANK, learning_rate=0.002)
+
 COMPARED_BLOCKS = {
     "none": FeatureBlocks(),
     "rates": FeatureBlocks(rates=True),
@@ -39,31 +40,69 @@ COMPARED_BLOCKS = {
 }
 
 
+def logs_stamp(spark: SparkSession, data_dir: str) -> str:
+    """A name for the present content of both logs."""
+    return tables_stamp(spark, data_dir, "train_log", "test_log")
+
+
 def _examples(spark: SparkSession, data_dir: str) -> RankingSet:
     return RankingSet.from_vectors(read_table(spark, data_dir, "rank_examples"))
 
 
+def _examples_to_boost(spark: SparkSession, data_dir: str) -> RankingSet:
+    return replace(_examples(spark, data_dir).hold_out(), origin=tables_stamp(spark, data_dir, "rank_examples"))
+
+
 def _standard_hotel_set(spark: SparkSession, data_dir: str, workspace: Workspace) -> RankingSet:
-    return hotel_ranking_set(save_subsets(*read_logs(spark, data_dir), workspace, STANDARD_BLOCKS))
+    origin = logs_stamp(spark, data_dir)
+    subsets = save_subsets(*read_logs(spark, data_dir), workspace, STANDARD_BLOCKS, origin=origin)
+    return replace(hotel_ranking_set(subsets), origin=origin)
 
 
-def _network_scores(data: RankingSet, settings: NetworkSettings) -> DataFrame:
-    workspace = Workspace.fresh(data.rows.sparkSession, settings.weighting)
+def _network_scores(data: RankingSet, settings: NetworkSettings, workspace: Workspace | None) -> DataFrame:
+    workspace = workspace or Workspace.fresh(data.rows.sparkSession, settings.weighting)
     return score_and_report(data, train_network(data, settings, workspace).model, workspace)
 
 
 def ranknet_fit(
-    spark: SparkSession, data_dir: str, *, network: NetworkSettings = NetworkSettings(), holdout: float = HOLDOUT_SHARE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    network: NetworkSettings = NetworkSettings(),
+    holdout: float = HOLDOUT_SHARE,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Every example's score under a RankNet: by default 100 units, trained for one epoch on 85% of the queries."""
-    return _network_scores(_examples(spark, data_dir).hold_out(holdout), replace(network, weighting=RANKNET))
+    data = _examples(spark, data_dir).hold_out(holdout)
+    return _network_scores(data, replace(network, weighting=RANKNET), workspace)
 
 
 def lambdarank_fit(
-    spark: SparkSession, data_dir: str, *, network: NetworkSettings = SMALL_NETWORK, holdout: float = HOLDOUT_SHARE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    network: NetworkSettings = SMALL_NETWORK,
+    holdout: float = HOLDOUT_SHARE,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Every example's score under a LambdaRank network: by default 16 and 8 units, trained for five epochs."""
-    return _network_scores(_examples(spark, data_dir).hold_out(holdout), replace(network, weighting=LAMBDARANK))
+    data = _examples(spark, data_dir).hold_out(holdout)
+    return _network_scores(data, replace(network, weighting=LAMBDARANK), workspace)
+
+
+def pair_batch_training(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    network: NetworkSettings = PAIR_BATCH_NETWORK,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Every pair's batch and loss in each epoch of training on batches of 32 pairs; the network is stored."""
+    data, workspace = _examples(spark, data_dir), workspace or Workspace.fresh(spark, "pair-batches")
+    fit = fit_on_pair_batches(data, network)
+    store_model(fit.model, workspace)
+    score_and_report(data, fit.model, workspace)
+    return fit.trace
 
 
 def network_training_curve(
@@ -73,18 +112,19 @@ def network_training_curve(
     return fit_network(_examples(spark, data_dir).hold_out(holdout), network).curve_table(spark)
 
 
-def baseline_neural_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_neural_run(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Every labelled row's score under a LambdaRank network trained for one epoch on the baseline matrix.
 
     The matrix is unscaled and holds ids in the millions, so the network standardizes its own inputs.
     """
     matrix = baseline_matrix(spread(read_table(spark, data_dir, "train_log")))
-    return _network_scores(RankingSet(matrix, SEARCH_LISTS, BASELINE_FEATURES), replace(HOTEL_NETWORK, epochs=1))
+    data = RankingSet(matrix, SEARCH_LISTS, BASELINE_FEATURES)
+    return _network_scores(data, replace(HOTEL_NETWORK, epochs=1), workspace)
 
 
-def solver_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def solver_comparison(spark: SparkSession, data_dir: str, *, workspace: Workspace | None = None) -> DataFrame:
     """Every example's score under the same small RankNet, trained with each of the six solvers."""
-    return compare_solvers(_examples(spark, data_dir), SMALL_NETWORK, Workspace.fresh(spark, "solvers"))
+    return compare_solvers(_examples(spark, data_dir), SMALL_NETWORK, workspace or Workspace.fresh(spark, "solvers"))
 
 
 def linear_ranknet_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,34 +133,45 @@ def linear_ranknet_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, list(enumerate(weights)), "feature_index int, weight double")
 
 
-def lambdamart_fit(spark: SparkSession, data_dir: str, *, trees: int = QUICK_TREES) -> DataFrame:
+def lambdamart_fit(
+    spark: SparkSession, data_dir: str, *, trees: int = TREES, workspace: Workspace | None = None
+) -> DataFrame:
     """Every example's score under boosted trees with dropout, trained on 85% of the queries."""
-    data, workspace = _examples(spark, data_dir).hold_out(), Workspace.fresh(spark, "lambdamart")
+    data, workspace = _examples_to_boost(spark, data_dir), workspace or Workspace.fresh(spark, "lambdamart")
     return score_and_report(data, train_trees(data, BoostingSettings(trees), workspace).model, workspace)
 
 
 def early_stopped_boosting(
-    spark: SparkSession, data_dir: str, *, trees: int = QUICK_TREES, patience: int = QUICK_PATIENCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: int = TREES,
+    patience: int = PATIENCE,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """NDCG@5 per iteration of boosting until validation stalls; the ensemble is stored cut back to its best."""
     settings = BoostingSettings(trees, drop_rate=0.0, patience=patience)
-    fit = train_trees(_examples(spark, data_dir).hold_out(), settings, Workspace.fresh(spark, "early-stop"))
+    fit = train_trees(_examples_to_boost(spark, data_dir), settings, workspace or Workspace.fresh(spark, "early-stop"))
     best = fit.best_iteration()
     curve = [(number, *ndcg, number == best, trees, patience) for number, ndcg in enumerate(fit.curve, start=1)]
     schema = "iteration int, train_ndcg double, validation_ndcg double, is_best boolean, max_rounds int, patience int"
     return small_table(spark, curve, schema)
 
 
-def boosted_training_curve(spark: SparkSession, data_dir: str, *, trees: int = QUICK_TREES) -> DataFrame:
+def boosted_training_curve(
+    spark: SparkSession, data_dir: str, *, trees: int = TREES, workspace: Workspace | None = None
+) -> DataFrame:
     """Training and validation NDCG@5 after each iteration of the standard boosted run."""
-    workspace = Workspace.fresh(spark, "curve")
+    workspace = workspace or Workspace.fresh(spark, "curve")
     train_trees(_standard_hotel_set(spark, data_dir, workspace), BoostingSettings(trees), workspace)
     return workspace.table("training_curve").read().withColumnRenamed("queries", "searches")
 
 
-def feature_block_comparison(spark: SparkSession, data_dir: str, *, trees: int = QUICK_TREES) -> DataFrame:
+def feature_block_comparison(
+    spark: SparkSession, data_dir: str, *, trees: int = TREES, workspace: Workspace | None = None
+) -> DataFrame:
     """The boosted ranker's NDCG@5 with no optional feature block, with each one, and with all, on one split."""
-    workspace = Workspace.fresh(spark, "blocks")
+    workspace = workspace or Workspace.fresh(spark, "blocks")
     data = _standard_hotel_set(spark, data_dir, workspace)
     feature_sets = {name: set(blocks.names()) & set(data.feature_names) for name, blocks in COMPARED_BLOCKS.items()}
     report = compare_feature_sets(data, feature_sets, BoostingSettings(trees), workspace)
@@ -131,13 +182,16 @@ def feature_block_comparison(spark: SparkSession, data_dir: str, *, trees: int =
     )
 
 
-def resume_boosting(spark: SparkSession, data_dir: str, *, trees: int | None = None) -> DataFrame:
+def resume_boosting(
+    spark: SparkSession, data_dir: str, *, trees: int = TREES, workspace: Workspace | None = None
+) -> DataFrame:
     """Every labelled row's score under the stored ensemble, and after extending it to ``trees`` trees."""
-    log, workspace = spread(with_label(read_table(spark, data_dir, "train_log"))), Workspace.fresh(spark, "resume")
-    names = present(log, RAW_FEATURES)
+    workspace = workspace or Workspace.fresh(spark, "resume")
+    log = spread(with_label(read_table(spark, data_dir, "train_log")))
+    names, origin = present(log, RAW_FEATURES), tables_stamp(spark, data_dir, "train_log", "tree_nodes")
     stopped = TreeEnsemble.from_table(read_table(spark, data_dir, "tree_nodes"), names)
     rows = log.select(ROW_ID, SEARCH, "label", feature_vector(names).alias("features"))
     rows = rows.withColumn("start_score", stopped.score("features"))
-    data = RankingSet(rows, SEARCH_LISTS, names, CATEGORICAL_FEATURES)
-    settings = BoostingSettings(trees or len(stopped.trees) + QUICK_TREES, drop_rate=0.0)
-    return score_and_report(data, train_trees(data, settings, workspace, stopped.trees).model, workspace)
+    data = RankingSet(rows, SEARCH_LISTS, names, CATEGORICAL_FEATURES, origin)
+    fit = train_trees(data, BoostingSettings(trees, drop_rate=0.0), workspace, stopped.trees)
+    return score_and_report(data, fit.model, workspace)

@@ -6,12 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Fusing a stage over all columns of a log gives one Java method so long that the JVM compiles it late or
-# never, and it runs ten times slower. Above this size Spark generates small methods instead.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "3000"}
-
 DEFAULT_SETTINGS = {
-    **WIDE_ROW_SETTINGS,
+    # Fusing a stage over all columns of a log gives one Java method so long that the JVM compiles it late or
+    # never, and it runs ten times slower. Above this size Spark generates small methods instead.
+    "spark.sql.codegen.hugeMethodLimit": "3000",
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -28,20 +26,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune_for_wide_rows(spark: SparkSession) -> None:
-    """Give a session built elsewhere those ``WIDE_ROW_SETTINGS`` that it has not chosen itself."""
-    for name, value in WIDE_ROW_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle should feed: the configured partitions, and at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def concurrently(spark: SparkSession, *steps: Callable) -> list:
+def concurrently(spark: SparkSession, *steps: Callable, at_once: int | None = None) -> list:
     """Run independent steps at once, so that one's jobs fill the gaps between another's; return their results."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]

@@ -4,13 +4,13 @@ Spark's CSV reader trims, coerces and pads where a delivery should be refused, a
 was at fault. So lines are split and checked with built-in string functions instead.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.sql_text import quoted
-from rankloom.operators.joins import attach
+from rankloom.operators.joins import Lookup, attach
 from rankloom.operators.ordering import running_totals
 from rankloom.schema import HOTEL, ROW_ID, SEARCH
 from rankloom.sources.scratch import cut_lineage
@@ -28,20 +28,29 @@ _SHAPES = {
     "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} " + _CLOCK,
 }
 
+# Files that name their columns may come from any writer, and so have fractions of a second.
+_HEADED_SHAPES = _SHAPES | {"timestamp_ntz": _SHAPES["timestamp_ntz"] + r"(?:\.[0-9]{1,6})?"}
+
 # Narrower shapes that are sure to fit. A line made only of these, as most are, needs no closer look.
 _PLAIN_SHAPES = {
     "int": r"-?[0-9]{1,9}+",
     "bigint": r"-?[0-9]{1,18}+",
-    "double": r"-?[0-9]{1,18}+\.?+[0-9]*+",
+    "double": r"-?[0-9]{1,18}+(?:\.[0-9]*+)?+",
     "timestamp_ntz": r"2[0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8]) " + _CLOCK,
 }
 
 # A field and the comma after it. Quotes count only if they wrap the whole field.
 _FIELD = r'(?:"((?:[^"]++|"")*+)"|([^,]*+)),'
 
+_LINE_COLUMNS = ("line_id", "file_name", "raw_line")
+_WITHOUT_RETURN = r"IF(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)"
+
+BAD_HEADER = "bad_header"
+ABSENT_COLUMNS = "absent_columns"
+
 
 def read_lines(spark: SparkSession, path: str, skip: str | None = None) -> DataFrame:
-    """The lines of text files, except those equal to ``skip``, as ``line_id``, ``file_name`` and ``raw_line``.
+    """The lines of text files, except those equal to ``skip``, as line_id, file_path, file_name and raw_line.
 
     ``line_id`` counts from 1 through the files in name order, so it is the same on every read. No line is
     shuffled: a task numbers its lines as it reads them, and each file split is then shifted into place.
@@ -57,7 +66,7 @@ def read_lines(spark: SparkSession, path: str, skip: str | None = None) -> DataF
     splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("arrival").alias("first_arrival"))
     shifts = running_totals(splits, [], split, {"lines": F.col("size")})
     shifted = attach(lines, shifts.selectExpr(*split, "lines_before - first_arrival AS shift"), split, "arrival")
-    return shifted.selectExpr("arrival + shift + 1 AS line_id", "file_name", "raw_line")
+    return shifted.selectExpr("arrival + shift + 1 AS line_id", "file_path", "file_name", "raw_line")
 
 
 def _fields(text: Column) -> Column:
@@ -67,10 +76,10 @@ def _fields(text: Column) -> Column:
     return F.when(text.contains('"'), F.split(one_per_line, "\n")).otherwise(F.split(closed, ","))
 
 
-def _first_misfit(columns: Mapping[str, str]) -> str:
+def _first_misfit(columns: Mapping[str, str], shapes: Mapping[str, str]) -> str:
     """SQL over ``text`` and ``fields`` for the leftmost column whose field is neither missing nor of its type."""
     checks = []
-    for sql_type, shape in _SHAPES.items():
+    for sql_type, shape in shapes.items():
         value = f"try_cast(field AS {sql_type})"
         in_range = f"abs({value}) < double('Infinity')" if sql_type == "double" else f"{value} IS NOT NULL"
         checks.append(rf"WHEN '{sql_type}' THEN field RLIKE r'\A{shape}\z' AND {in_range}")
@@ -91,17 +100,70 @@ def check_lines(
     that applies of 'field_count', 'bad_value' and 'missing_key', with the leftmost column at fault. Lines
     are shuffled only if they ``may_repeat``.
     """
-    text = F.expr(r"IF(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)")
-    data = lines.select("line_id", "file_name", "raw_line").where(~text.isin("", ",".join(columns)))
+    text = F.expr(_WITHOUT_RETURN)
+    data = lines.select(*_LINE_COLUMNS).where(~text.isin("", ",".join(columns)))
     data = data.distinct() if may_repeat else data
+    split = data.withColumn("text", text).withColumn("fields", _fields(F.col("text")))
+    return _checked(split.withColumn("complete", F.size("fields") == len(columns) + 1), columns, keys, _SHAPES)
+
+
+def _file_layouts(lines: DataFrame, names: Sequence[str], optional: Collection[str]) -> DataFrame:
+    """Per ``file_path``, its ``header`` line and what that says: the ``places`` of the names, or its ``faults``."""
+    headers = lines.groupBy("file_path").agg(F.min("line_id").alias("header_id"))
+    first = attach(lines, headers, ["file_path"], "line_id").where("line_id = header_id")
+    fields = _fields(F.regexp_replace(F.expr(_WITHOUT_RETURN), "^\ufeff", ""))
+    given, known = F.col("given"), F.lit(list(names))
+    repeated = F.filter(given, lambda name, place: F.array_position(given, name) <= place)
+    lacking = F.array_except(F.lit([name for name in names if name not in (ROW_ID, *optional)]), given)
+    faults = F.array_distinct(F.concat(repeated, F.array_except(given, known), lacking))
+    return first.withColumn("given", F.slice(fields, 1, F.size(fields) - 1)).select(
+        "file_path",
+        "header_id",
+        F.array_join(given, ",").alias("header"),
+        F.size(given).alias("width"),
+        F.transform(known, lambda name: F.array_position(given, name).cast("int") - 1).alias("places"),
+        F.when(F.size(faults) > 0, F.array_join(faults, ",")).alias("faults"),
+        F.size(F.array_remove(F.array_except(known, given), ROW_ID)).alias(ABSENT_COLUMNS),
+    )
+
+
+def check_lines_by_header(
+    lines: DataFrame, columns: Mapping[str, str], optional: Collection[str] = (), keys: Sequence[str] = (SEARCH, HOTEL)
+) -> DataFrame:
+    """``check_lines`` for the files of ``read_lines``, whose first lines name their columns, in any order.
 
+    ``optional`` columns that a file lacks are null, and ``absent_columns`` counts them. A file may also have a
+    ``row_id``, which then takes the place of ``line_id``. A file whose header repeats a name, has an unknown one
+    or lacks a required one is refused whole: it gives only its header line, with the reason 'bad_header' and all
+    names at fault in ``column_name``.
+    """
+    columns = {ROW_ID: "bigint", **columns}
+    layouts = Lookup.of(_file_layouts(lines, list(columns), optional), ["file_path"], 4 * len(columns))
+    text, is_header = F.expr(_WITHOUT_RETURN), F.col("line_id") == F.col("header_id")
+    is_data = ~is_header & (text != "") & (text != F.col("header"))
+    in_order = ", ".join(f"coalesce(get(given, places[{index}]), '')" for index in range(len(columns)))
+    split = (
+        layouts.join(lines, "inner", "line_id")
+        .where(F.when(F.col("faults").isNull(), is_data).otherwise(is_header))
+        .withColumn("given", _fields(text))
+        .selectExpr(*_LINE_COLUMNS, "faults", ABSENT_COLUMNS, f"array({in_order}) AS fields", "size(given) = width + 1 AS complete")
+        .withColumn("text", F.array_join("fields", ","))
+    )
+    return _checked(split, columns, keys, _HEADED_SHAPES).selectExpr(
+        f"IF(reason IS NULL, coalesce({ROW_ID}, line_id), line_id) AS line_id",
+        *map(quoted, [*_LINE_COLUMNS[1:], *list(columns)[1:], ABSENT_COLUMNS]),
+        f"IF(faults IS NULL, reason, '{BAD_HEADER}') AS reason",
+        "coalesce(faults, column_name) AS column_name",
+    )
+
+
+def _checked(split: DataFrame, columns: Mapping[str, str], keys: Sequence[str], shapes: Mapping[str, str]) -> DataFrame:
+    """Replace a line's ``fields``, their ``text`` and whether they are ``complete`` by typed values and a verdict."""
     values = [
         f"try_cast(IF(get(fields, {index}) IN {_MISSING}, NULL, get(fields, {index})) AS {sql_type}) AS {quoted(name)}"
         for index, (name, sql_type) in enumerate(columns.items())
     ]
-    checks = [f"{_first_misfit(columns)} AS misfit", f"size(fields) = {len(columns) + 1} AS complete"]
-    split = data.withColumn("text", text).withColumn("fields", _fields(F.col("text")))
-    typed = split.selectExpr(*data.columns, *values, *checks)
+    typed = split.selectExpr("* EXCEPT (text, fields)", *values, f"{_first_misfit(columns, shapes)} AS misfit")
 
     null_key = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in columns if name in keys))
     reason = (
@@ -115,10 +177,10 @@ def check_lines(
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
     """The good lines of ``check_lines`` as a typed log, with the line's id as ``row_id``."""
-    typed = "* EXCEPT (line_id, file_name, raw_line, reason, column_name)"
+    typed = f"* EXCEPT ({', '.join(_LINE_COLUMNS)}, reason, column_name)"
     return checked.where("reason IS NULL").selectExpr(f"line_id AS {ROW_ID}", typed)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The bad lines of ``check_lines``, unchanged and uncut, with what is wrong with them."""
-    return checked.where("reason IS NOT NULL").select("line_id", "file_name", "raw_line", "reason", "column_name")
+    return checked.where("reason IS NOT NULL").select(*_LINE_COLUMNS, "reason", "column_name")

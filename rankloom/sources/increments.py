@@ -1,27 +1,11 @@
 """Stored tables that grow by named deliveries. A delivery that comes again is ignored."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rankloom.sources.store import StoredTable, Version, next_number
-
-
-@dataclass(frozen=True)
-class AppendTable:
-    """A table that holds the rows of all its deliveries."""
-
-    stored: StoredTable
-
-    def append(self, delivery: str, build: Callable[[], DataFrame]) -> None:
-        """Add the rows that ``build`` gives, unless this delivery is in the table already."""
-        if all(version.tag != delivery for version in self.stored.versions()):
-            self.stored.write(build(), delivery)
-
-    def read(self) -> DataFrame:
-        """All rows delivered so far."""
-        return self.stored.read(self.stored.versions())
+from rankloom.sources.store import StoredTable, Version
 
 
 @dataclass(frozen=True)
@@ -40,27 +24,29 @@ class UpsertTable:
 
     def upsert(self, delivery: str, build: Callable[[], DataFrame]) -> None:
         """Merge in the rows that ``build`` gives, unless this delivery is in the table already."""
-        versions = self.stored.versions()
-        if any(version.tag == delivery for version in versions):
+        if self.stored.has_tag(delivery):
             return
-        number = next_number(versions)
-        absorbed = _covering(versions, after=number & (number - 1))
+        last = self.stored.last_number()
+        absorbed = self._covering(after=last & (last + 1), up_to=last)
         changes = build().unionByName(self.stored.read(absorbed)) if absorbed else build()
         self.stored.write(self.merge(changes), delivery)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` may pick keys before the merge, so that only they are shuffled."""
-        versions = _covering(self.stored.versions(), after=0)
+        versions = self._covering(after=0, up_to=self.stored.last_number())
         rows = self.stored.read(versions)
         rows = narrow(rows) if narrow else rows
         return self.merge(rows) if len(versions) > 1 else rows
 
+    def _covering(self, after: int, up_to: int) -> list[Version]:
+        """The versions that between them hold each delivery in a range of numbers exactly once."""
+        chosen = []
+        while up_to > after:
+            chosen.append(self.stored.version(up_to))
+            up_to &= up_to - 1
+        return chosen
+
 
-def _covering(versions: Sequence[Version], after: int) -> list[Version]:
-    """The versions that between them hold each delivery after number ``after`` exactly once."""
-    chosen, number = [], next_number(versions) - 1
-    by_number = {version.number: version for version in versions}
-    while number > after:
-        chosen.append(by_number[number])
-        number &= number - 1
-    return chosen
+def append_table(stored: StoredTable) -> UpsertTable:
+    """A table that keeps the rows of all its deliveries. Merging only packs their small files into larger ones."""
+    return UpsertTable(stored, lambda rows: rows)

@@ -3,11 +3,16 @@
 Every write goes to a new folder and counts only once its marker file exists. So an interrupted write is
 never read, the earlier version stays readable meanwhile, and nothing is overwritten or removed. A table
 has one writer at a time.
+
+Versions are numbered without gaps, so the latest is found by a binary search, and an index finds one by its tag.
+Neither lists the history, however long that grows.
 """
 
+import hashlib
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,31 +21,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rankloom.session import concurrently
-from rankloom.sources.files import matching, read_text, write_text
+from rankloom.sources.files import exists, matching, read_text, write_text
 from rankloom.sources.scratch import scratch_folder
 
 _ABOUT = "_about.json"
 _MARKER = "_COMMITTED"
+_TAG_INDEX = "_tags"
 
 
 class MissingTableError(FileNotFoundError):
     """A job needs stored data that is not there."""
 
 
+def short_key(*parts) -> str:
+    """A part of a folder name that stands for the given inputs and settings."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:10]
+
+
 @dataclass(frozen=True)
 class Version:
-    """One complete write: its number from 1, the tag that the writer gave it, and its Parquet folder."""
+    """One complete write: its number from 1, and its Parquet folder."""
 
     number: int
-    tag: str
     folder: str
 
 
-def next_number(versions: Sequence[Version]) -> int:
-    """The number of the version that follows these."""
-    return max((version.number for version in versions), default=0) + 1
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A table whose content is its latest complete version."""
@@ -48,40 +53,55 @@ class StoredTable:
     spark: SparkSession
     path: str
 
-    def versions(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        versions = []
-        for marker in matching(self.spark, f"{self.path}/*/{_MARKER}"):
-            folder = marker.rpartition("/")[0]
-            number, tag, _ = folder.rpartition("/")[2].split(".")
-            versions.append(Version(int(number), tag, folder))
-        return versions
+    def version(self, number: int) -> Version | None:
+        """The version of that number, if it is complete."""
+        markers = matching(self.spark, f"{self._attempts(number)}/*/{_MARKER}")
+        return Version(number, markers[0].rpartition("/")[0]) if markers else None
+
+    def last_number(self) -> int:
+        """The number of the newest complete version; 0 if there is none."""
+
+        def untried(number: int) -> bool:
+            return not exists(self.spark, self._attempts(number))
+
+        beyond = 1
+        while not untried(beyond):
+            beyond *= 2
+        tried = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=untried) - 1
+        return tried - 1 if tried and self.version(tried) is None else tried
+
+    def has_tag(self, tag: str) -> bool:
+        """Whether a complete version was written under this tag."""
+        entries = (path.rpartition("/")[2].split(".") for path in matching(self.spark, f"{self.path}/{_TAG_INDEX}/{tag}/*"))
+        return any(exists(self.spark, f"{self._attempts(int(no))}/{attempt}/{_MARKER}") for no, attempt in entries)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self.versions())
+        return self.version(1) is not None
 
     def latest(self) -> Version:
         """The newest complete version."""
-        versions = self.versions()
-        if not versions:
+        version = self.version(self.last_number())
+        if version is None:
             raise MissingTableError(f"no complete table is stored at {self.path}")
-        return versions[-1]
+        return version
 
     def write(
-        self, rows: DataFrame, tag: str = "full", partition_by: Sequence[str] = (), notes: Mapping | None = None
+        self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = (), notes: Mapping | None = None
     ) -> DataFrame:
         """Store ``rows`` and JSON-ready ``notes`` as the next version, and return the rows as stored."""
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", tag):
+        if tag is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", tag):
             raise ValueError(f"a tag holds only letters, digits, '_' and '-', not {tag!r}")
-        number = next_number(self.versions())
-        folder = f"{self.path}/{number:09d}.{tag}.{uuid.uuid4().hex[:12]}"
+        number, attempt = self.last_number() + 1, uuid.uuid4().hex[:12]
+        folder = f"{self._attempts(number)}/{attempt}"
         rows.write.partitionBy(*partition_by).parquet(folder)
         parts = [path.rpartition("/")[2] for path in matching(self.spark, f"{folder}/*=*")]
         about = {"schema": rows.schema.jsonValue(), "partitions": parts, "notes": dict(notes or {})}
         write_text(self.spark, f"{folder}/{_ABOUT}", json.dumps(about))
+        if tag is not None:
+            write_text(self.spark, f"{self.path}/{_TAG_INDEX}/{tag}/{number}.{attempt}", "")
         write_text(self.spark, f"{folder}/{_MARKER}", "")
-        return self.read([Version(number, tag, folder)])
+        return self.read([Version(number, folder)])
 
     def read(self, versions: Sequence[Version] = ()) -> DataFrame:
         """The rows of the latest version, or those of the given versions together."""
@@ -94,10 +114,14 @@ class StoredTable:
         self, build: Callable[[], DataFrame], source: str = "", rebuild: bool = False, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """The stored rows. ``build`` runs only on request, or if there are none from the named ``source``."""
-        if not rebuild and self.exists() and self.notes().get("source") == source:
+        if not rebuild and self.is_from(source):
             return self.read()
         return self.write(build(), partition_by=partition_by, notes={"source": source})
 
+    def is_from(self, source: str) -> bool:
+        """Whether the table exists, and its latest version has this ``source`` in its notes."""
+        return self.exists() and self.notes().get("source") == source
+
     def notes(self) -> dict:
         """The notes stored with the latest version."""
         return self._about(self.latest())["notes"]
@@ -109,6 +133,10 @@ class StoredTable:
         present = {path.rpartition("/")[2] for path in matching(self.spark, f"{version.folder}/*=*")}
         return [partition for partition in written if partition not in present]
 
+    def _attempts(self, number: int) -> str:
+        """The folder of all attempts to write a version."""
+        return f"{self.path}/{number:09d}"
+
     def _about(self, version: Version) -> dict:
         return json.loads(read_text(self.spark, f"{version.folder}/{_ABOUT}"))
 

@@ -9,18 +9,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rankloom.schema import ROW_ID
-from rankloom.session import tune_for_wide_rows
 
 # Rows that stay together when a small input is spread; they mostly belong to the same few searches.
 _NEIGHBOURS = 512
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data folder. The session is tuned for such wide tables, unless it already is."""
-    tune_for_wide_rows(spark)
+    """One table of the data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def files_stamp(spark: SparkSession, *paths: str) -> str:
+    """A name for the files at some paths, which changes when one of them is added, removed or modified."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return f"{','.join(paths)}@{files.agg(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0]}"
+
+
+def tables_stamp(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """The ``files_stamp`` of some tables of the data folder."""
+    return files_stamp(spark, *(f"{data_dir}/{name}.parquet" for name in names))
+
+
 def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The labelled log and the log to be ranked."""
     return read_table(spark, data_dir, "train_log"), read_table(spark, data_dir, "test_log")

@@ -7,7 +7,7 @@ from rankloom.operators.shaping import first_rows, with_label
 from rankloom.plans.ingest import IngestedLog, with_verdict
 from rankloom.schema import HOTEL, PRICE, ROW_ID, SEARCH, TIME, TRAIN_COLUMNS
 from rankloom.sources.csv_lines import check_lines
-from rankloom.sources.increments import AppendTable, UpsertTable
+from rankloom.sources.increments import UpsertTable, append_table
 from rankloom.sources.scratch import cut_lineage
 from rankloom.sources.store import Workspace
 from rankloom.streaming.job import StreamJob
@@ -18,7 +18,7 @@ class LineIngest(StreamJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.lines = AppendTable(workspace.table("checked_lines"))
+        self.lines = append_table(workspace.table("checked_lines"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("line_id", "file_name", "raw_line")
@@ -27,7 +27,7 @@ class LineIngest(StreamJob):
         def parse() -> DataFrame:
             return with_label(with_verdict(check_lines(self._unseen(batch), TRAIN_COLUMNS, may_repeat=False)))
 
-        self.lines.append(delivery, parse)
+        self.lines.upsert(delivery, parse)
 
     def read(self) -> DataFrame:
         return IngestedLog(self.lines.read()).rows()

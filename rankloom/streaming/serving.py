@@ -10,7 +10,7 @@ from rankloom.operators.hotels import RATE_FEATURES, HotelRates, outcome_counts
 from rankloom.operators.ndcg import DEFAULT_CUTOFF
 from rankloom.operators.ordering import best_first, top_k
 from rankloom.schema import CALENDAR_FEATURES, HOTEL, PRICE, ROW_ID, SEARCH, TRAIN
-from rankloom.sources.increments import AppendTable, UpsertTable
+from rankloom.sources.increments import UpsertTable, append_table
 from rankloom.sources.store import Workspace
 from rankloom.streaming.job import StreamJob
 
@@ -29,14 +29,14 @@ class ScoringFeatures(StreamJob):
         )
         counts = workspace.table("hotel_counts").read_or_build(lambda: outcome_counts(train))
         self.cleaning, self.rates = CleaningStatistics.from_table(statistics), HotelRates.from_counts(counts)
-        self.features = AppendTable(workspace.table("scoring_features"))
+        self.features = append_table(workspace.table("scoring_features"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         comparisons = (starrating_diff().alias("starrating_diff"), usd_diff().alias("usd_diff"))
         return self.cleaning.apply(stream).select(ROW_ID, SEARCH, HOTEL, *CALENDAR_FEATURES, PRICE, *comparisons)
 
     def store(self, batch: DataFrame, delivery: str) -> None:
-        self.features.append(delivery, lambda: self.rates.apply(batch).select(*batch.columns, *RATE_FEATURES))
+        self.features.upsert(delivery, lambda: self.rates.apply(batch).select(*batch.columns, *RATE_FEATURES))
 
     def read(self) -> DataFrame:
         return self.features.read()

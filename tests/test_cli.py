@@ -2,11 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow.csv as csv
 import pytest
 
 from rankloom.cli import main
+from rankloom.plans.ingest import IngestedLog
 from rankloom.queries.ingest_sql import INGEST_SEARCH_LOGS
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -36,7 +38,7 @@ def test_profile_run_and_train_share_their_stored_work(logs, workspace, tiny_dir
     boosted = ranked_lines(capsys.readouterr().out)
     accepted = f"SELECT srch_id || ',' || prop_id AS line FROM ({INGEST_SEARCH_LOGS}) WHERE log_name = 'test'"
     assert sorted(boosted) == sorted(run_sql(accepted, tiny_dir)["line"].to_pylist())
-    assert len(workspace.table("train_log").versions()) == 1
+    assert workspace.table("train_log").last_number() == 1
     (outputs,) = Path(workspace.root).glob("models/boost_tree-*")
     assert {"tree_nodes", "training_curve", "feature_importance", "ndcg"} <= {path.name for path in outputs.iterdir()}
 
@@ -47,7 +49,27 @@ def test_profile_run_and_train_share_their_stored_work(logs, workspace, tiny_dir
     main(["train", *place, "--model", "ranknet", "--standardize", "--epochs", "1"])
     neural = ranked_lines(capsys.readouterr().out)
     assert neural != boosted and sorted(neural) == sorted(boosted)
-    assert len(workspace.table("model_subsets").versions()) == 1
+    assert workspace.table("model_subsets").last_number() == 1
+
+
+def test_files_load_in_any_column_order_and_wrong_headers_are_named(workspace, tiny_dir, tmp_path, caplog, capsys):
+    files = {
+        "train/swapped.csv": "SELECT prop_id, srch_id, * EXCLUDE (prop_id, srch_id, comp3_inv) FROM train_log",
+        "train/wrong.csv": "SELECT * RENAME (position AS rank) FROM train_log",
+        "test/labelled.csv": "SELECT *, 1 AS click_bool FROM test_log",
+    }
+    for name, sql in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        csv.write_csv(run_sql(sql, tiny_dir), tmp_path / name)
+    options = ["--workspace", workspace.root, "--train", f"{tmp_path}/train", "--test", f"{tmp_path}/test"]
+
+    main(["load", *options])
+    expected = run_sql("SELECT * REPLACE (NULL::INT AS comp3_inv) FROM train_log", tiny_dir)
+    assert_same_rows(IngestedLog(workspace.table("train_log").read()).rows().toArrow(), expected)
+    assert "refused wrong.csv" in caplog.text and "rank,position" in caplog.text
+    with pytest.raises(SystemExit):
+        main(["run", *options])
+    assert "labelled.csv is wrong in: click_bool" in capsys.readouterr().err
 
 
 def test_an_unknown_model_is_refused_before_any_data_is_read(workspace, capsys):

@@ -1,10 +1,14 @@
 """Splitting, typing and numbering CSV lines. All malformed text here is made up for the tests."""
 
+import re
 from datetime import datetime
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
-from rankloom.sources.csv_lines import accepted_rows, check_lines, read_lines, rejected_lines
+from rankloom.sources import csv_lines
+from rankloom.sources.csv_lines import accepted_rows, check_lines, check_lines_by_header, read_lines, rejected_lines
 from rankloom.sources.submission import read_submission, write_submission
 from rankloom.sources.tables import small_table
 from tests.builders import rows_of
@@ -31,6 +35,8 @@ REJECTED = {
     '1,,2,3,"4"5': ("bad_value", "price"),
     '1,,2,3,"' + '9""' * 50_000 + '"': ("bad_value", "price"),
     "1,,2,3," + "9" * 100_000 + "x": ("bad_value", "price"),
+    "1,2024-01-10 10:00:00,2,3," + "9" * 400: ("bad_value", "price"),
+    "1,2024-01-29 10:00:00,2,3,-" + "9" * 400 + ".5": ("bad_value", "price"),
     "1,,2,3,1e999": ("bad_value", "price"),
     "1,,2,3,Infinity": ("bad_value", "price"),
     "1,,2,3,4d": ("bad_value", "price"),
@@ -71,6 +77,54 @@ def test_bad_lines_are_kept_whole_with_their_first_fault(checked):
     assert [row[1:] for row in found] == [(text, *fault) for text, fault in REJECTED.items()]
 
 
+def test_the_shortcut_for_plain_lines_agrees_with_the_full_check(spark, monkeypatch):
+    def nearly_plain(sql_type: str):
+        """Fields that the shortcut accepts, and the same with many more digits."""
+        plain = st.from_regex(re.sub(r"(?<=[*?}])\+", "", csv_lines._PLAIN_SHAPES[sql_type]), fullmatch=True)
+        return st.builds(str.__add__, plain, st.sampled_from([""] * 6 + ["9" * 10, "9" * 400]))
+
+    texts = set()
+
+    @given(st.tuples(*map(nearly_plain, COLUMNS.values())).map(",".join))
+    @settings(max_examples=300, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+    def gather(text):
+        texts.add(text)
+
+    gather()
+    lines = small_table(spark, list(enumerate(texts)), "line_id bigint, raw_line string").selectExpr("*", "'' AS file_name")
+    with_shortcut = rows_of(check_lines(lines, COLUMNS))
+    monkeypatch.setattr(csv_lines, "_PLAIN_SHAPES", dict.fromkeys(csv_lines._PLAIN_SHAPES, "never"))
+    assert with_shortcut == rows_of(check_lines(lines, COLUMNS))
+    assert {row[-1] for row in with_shortcut} >= {None, "price"}
+
+
+def test_files_are_read_by_their_own_headers_or_refused_whole(spark, tmp_path, configured):
+    files = {
+        "a/log.csv": '\ufeffprice,"prop_id",date_time,srch_id\r\n' + "4.5,2,2024-01-01 10:00:00.25,1\r\n\r\n" * 40,
+        "b/log.csv": "stars,row_id,srch_id,date_time,prop_id,price\n3,700,1,,2,\nx,701,1,,2,\n3,702,1,,2\n",
+        "c/empty.csv": "",
+        "c/misnamed.csv": "srch_id,date_time,prop_id,Price\n1,,2,4\n",
+        "c/nameless.csv": "1,,2\n",
+        "c/twice.csv": "srch_id,date_time,prop_id,price,prop_id\n1,,2,4,2\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    with configured({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 1}):
+        checked = check_lines_by_header(read_lines(spark, f"{tmp_path}/*"), COLUMNS, optional=["stars"])
+    assert rows_of(accepted_rows(checked)) == [
+        *((line_id, 1, datetime(2024, 1, 1, 10, 0, 0, 250_000), 2, None, 4.5, 1) for line_id in range(2, 81, 2)),
+        (700, 1, None, 2, 3, None, 0),
+    ]
+    assert rows_of(rejected_lines(checked), "file_name", "reason", "column_name") == [
+        ("log.csv", "bad_value", "stars"),
+        ("log.csv", "field_count", None),
+        ("misnamed.csv", "bad_header", "Price,price"),
+        ("nameless.csv", "bad_header", "1,,2,srch_id,date_time,prop_id,price"),
+        ("twice.csv", "bad_header", "prop_id"),
+    ]
+
+
 def test_lines_are_numbered_through_files_and_splits(spark, tmp_path, configured):
     texts = [f"line {number}\r" if number % 7 else "" for number in range(900)]
     for name, part in (("b.csv", texts[400:]), ("a.csv", texts[:400])):

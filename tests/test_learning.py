@@ -1,14 +1,20 @@
 """The training queries and whole runs rank far better than input order, on held-out lists too."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from rankloom.models import pair_batches
 from rankloom.models.solvers import SOLVERS
-from rankloom.queries import runs, training
+from rankloom.models.storage import load_model
+from rankloom.queries import runs, training, trials
 from rankloom.queries.ingest_sql import INGEST_SEARCH_LOGS
+from rankloom.queries.lists_sql import PAIR_TRAINING_SET
 from rankloom.queries.scoring_sql import TREE_SCORES
-from rankloom.queries.shared_sql import BOTH_LOGS, LABEL, ndcg
+from rankloom.queries.shared_sql import BOTH_LOGS, GRADED_LOG, LABEL, ndcg
+from rankloom.sources.tables import read_table
 from tests.compare import assert_same_rows, run_sql
 
 FEW_TREES = 3
@@ -27,6 +33,11 @@ def lifts(scored: pa.Table, data_dir: str, by: str = "subset", query: str = "qid
     return {row["part"]: row["lift"] for row in run_sql(sql, data_dir, scored=scored).to_pylist()}
 
 
+def input_order_ndcg(graded: str, data_dir: str, query: str = "srch_id", empty_score: int = 0) -> float:
+    sql = f"SELECT avg(IF(idcg > 0, ndcg, {empty_score})) FROM {ndcg(graded, 'row_id', 5, query)}"
+    return run_sql(sql, data_dir)[0][0].as_py()
+
+
 @pytest.mark.parametrize(
     ("query", "options"),
     [(training.ranknet_fit, {}), (training.lambdarank_fit, {}), (training.lambdamart_fit, {"trees": FEW_TREES})],
@@ -45,6 +56,25 @@ def test_both_losses_of_a_network_fall(spark, small_dir):
     assert curve[-1].train_loss < curve[0].train_loss and curve[-1].validation_loss < curve[0].validation_loss
 
 
+def test_pair_batches_are_full_mixed_and_new_in_each_epoch(spark, tiny_dir, workspace, monkeypatch):
+    monkeypatch.setattr(pair_batches, "LANE_BATCHES", 40)
+    network = replace(training.PAIR_BATCH_NETWORK, epochs=2, lanes=2, learning_rate=0.01)
+    trace = training.pair_batch_training(spark, tiny_dir, network=network, workspace=workspace).toArrow()
+    pairs = run_sql(f"SELECT qid, left_row_id, right_row_id, weight FROM ({PAIR_TRAINING_SET})", tiny_dir)
+    first, second = (rows.sort_values(pairs.column_names[:3]) for _, rows in trace.to_pandas().groupby("epoch"))
+    for rows in (first, second):
+        assert_same_rows(pa.table(rows).select(pairs.column_names), pairs)
+        assert sorted(rows.batch_no) == [place // 32 for place in range(pairs.num_rows)]
+        assert rows.groupby("batch_no").qid.nunique().mean() > 3
+    assert np.mean(first.batch_no.values == second.batch_no.values) < 0.05
+    assert second.loss.sum() < min(first.loss.sum(), second.weight.sum() / 2)
+    scored = read_table(spark, tiny_dir, "rank_examples").withColumn("score", load_model(workspace).score("features"))
+    assert lifts(scored.toArrow(), tiny_dir, "'all'")["all"] > 0.25 and workspace.table("ndcg").exists()
+
+    again = training.pair_batch_training(spark, tiny_dir, network=replace(network, epochs=1, lanes=8)).toPandas()
+    assert again.sort_values(pairs.column_names[:3]).batch_no.tolist() == first.batch_no.tolist()
+
+
 def test_every_solver_learns_in_its_own_way(spark, small_dir):
     scored = training.solver_comparison(spark, small_dir).toArrow()
     gained = lifts(scored, small_dir, by="solver")
@@ -93,11 +123,30 @@ def test_the_training_curve_rises(spark, tiny_dir):
 
 
 def test_hotel_rates_are_the_block_that_pays_off_most(spark, small_dir):
-    report = {row.blocks: row for row in training.feature_block_comparison(spark, small_dir, trees=2).collect()}
+    report = {row.blocks: row for row in trials.feature_block_comparison(spark, small_dir).collect()}
     counts = {name: row.feature_count for name, row in report.items()}
     assert counts == {"none": 50, "rates": 52, "statistics": 62, "composite": 55, "all": 69}
     assert {row.validation_searches for row in report.values()} == {135}
     assert report["rates"].validation_ndcg > report["none"].validation_ndcg + 0.05 > 0.3
+    worst = min(min(row.train_ndcg, row.validation_ndcg) for row in report.values())
+    assert worst > input_order_ndcg(GRADED_LOG, small_dir) + 0.1
+
+
+def test_twenty_iterations_lift_both_training_curves(spark, small_dir):
+    last = trials.boosted_training_curve(spark, small_dir).where("iteration = 20").collect()
+    assert len(last) == 2 and min(row.mean_ndcg for row in last) > input_order_ndcg(GRADED_LOG, small_dir, empty_score=1) + 0.15
+    curve = sorted(trials.early_stopped_boosting(spark, small_dir).collect())
+    assert curve[-1].train_ndcg > max(curve[0].train_ndcg, input_order_ndcg("rank_examples", small_dir, "qid", 1) + 0.25)
+
+
+@pytest.mark.parametrize(
+    ("query", "options"), [(runs.boosted_ranking_run, {"trees": FEW_TREES}), (runs.neural_ranking_run, {})]
+)
+def test_runs_learn_although_one_search_holds_a_third_of_the_rows(spark, skewed_dir, as_if_large, query, options):
+    with as_if_large(200):
+        ranking = query(spark, skewed_dir, **options).toArrow()
+    sql = f"SELECT ranking.*, {LABEL} AS label FROM {BOTH_LOGS} LEFT JOIN ranking USING (log_name, row_id)"
+    assert lifts(run_sql(sql, skewed_dir, ranking=ranking), skewed_dir, query="srch_id")["train"] > 0.2
 
 
 @pytest.mark.parametrize(

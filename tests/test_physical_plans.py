@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rankloom.queries import evaluation, features, lists, profiling, scoring
+from rankloom.sources.tables import read_table
 
 
 @pytest.fixture
@@ -49,3 +51,22 @@ def test_pairs_come_from_a_pure_equi_join(plan_of):
     plan = plan_of(lists.pair_training_set)
     assert re.findall(r"Right keys .*worse_tile.*\nJoin type: Inner\nJoin condition: (.*)", plan) == ["None"]
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_weighted_pairs_take_two_scans_of_the_log(spark, tiny_dir, monkeypatch):
+    log, rows_read = read_table(spark, tiny_dir, "train_log"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(lists, "read_table", lambda *_: log.mapInArrow(counting, log.schema))
+    assert lists.lambdarank_pairs(spark, tiny_dir).toArrow().num_rows and rows_read.value == 2 * log.count()
+
+
+def test_the_chunks_of_a_very_long_list_are_spread_over_tasks(spark, skewed_dir, as_if_large):
+    with as_if_large(100):
+        chunks = lists.relevance_list_chunks(spark, skewed_dir, chunk_rows=20).withColumn("task", F.spark_partition_id())
+        hot = [row for row in chunks.collect() if row.srch_id == 77]
+    assert max(len(row.labels) for row in hot) == 20 and len({row.task for row in hot}) > 4

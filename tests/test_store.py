@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from rankloom.operators.shaping import sum_by
 from rankloom.plans.hotel_history import HotelHistory
 from rankloom.plans.ingest import Source, labelled_log
-from rankloom.sources.increments import AppendTable, UpsertTable
+from rankloom.sources import store
+from rankloom.sources.increments import UpsertTable, append_table
 from rankloom.sources.scratch import CHECKPOINT_SETTING, scratch_folder, shared_root
 from rankloom.sources.store import MissingTableError
 from rankloom.sources.tables import small_table
@@ -47,7 +48,7 @@ def test_the_labelled_log_is_reused_unless_half_written_outdated_or_unwanted(spa
         return read.call_count
 
     assert [reads_after("log"), reads_after("log")] == [1, 1]
-    next(Path(workspace.root).glob("labelled_log/*/_COMMITTED")).unlink()
+    next(Path(workspace.root).glob("labelled_log/*/*/_COMMITTED")).unlink()
     assert [reads_after("log"), reads_after("log", rebuild=True), reads_after("other log")] == [2, 3, 4]
 
 
@@ -62,12 +63,41 @@ def test_upserts_add_up_and_replays_are_ignored(spark, workspace):
 
 
 def test_appends_are_not_doubled(spark, workspace):
-    table = AppendTable(workspace.table("rows"))
+    table = append_table(workspace.table("rows"))
     for name in ("a", "b", "a"):
-        table.append(name, lambda: spark.range(2))
+        table.upsert(name, lambda: spark.range(2))
     assert rows_of(table.read()) == [(0,), (0,), (1,), (1,)]
 
 
+def test_what_a_delivery_lists_and_a_read_opens_grows_with_the_logarithm_of_the_history(spark, workspace, monkeypatch):
+    table, touched, costs = append_table(workspace.table("rows")), [], {}
+    exists, matching = store.exists, store.matching
+
+    def listing(session, pattern: str) -> list[str]:
+        touched.extend([pattern, *matching(session, pattern)])
+        return matching(session, pattern)
+
+    monkeypatch.setattr(store, "exists", lambda session, path: touched.append(path) or exists(session, path))
+    monkeypatch.setattr(store, "matching", listing)
+    for number in range(1, 34):
+        touched.clear()
+        table.upsert(f"batch-{number}", lambda: spark.range(1, numPartitions=1))
+        costs[number] = len(touched)
+    assert costs[33] - costs[17] <= costs[17] - costs[9] <= 4 and costs[32] - costs[16] <= costs[16] - costs[8]
+    files = table.read().inputFiles()
+    assert table.read().count() == 33 and len({Path(file).parent for file in files}) == 2
+    assert len(files) <= spark.sparkContext.defaultParallelism + 2
+
+
+def test_a_delivery_that_was_stopped_just_before_its_commit_is_not_taken_for_done(spark, workspace):
+    table = append_table(workspace.table("rows"))
+    table.upsert("stopped", lambda: spark.range(1))
+    next(Path(workspace.root).glob("rows/*/*/_COMMITTED")).unlink()
+    for name in ("other", "stopped", "stopped"):
+        table.upsert(name, lambda: spark.range(1))
+    assert table.read().count() == 2
+
+
 def test_hotel_history_survives_a_stopped_and_a_replayed_merge(spark, workspace):
     history = HotelHistory(workspace)
     history.merge("old", log_of(spark, prop_id=[1, 2, 2], random_bool=[1, 0, 0], position=[9, 1, 8]))
