@@ -168,7 +168,7 @@ class Blocks:
         """
         earlier = self.states
         self.states = self._placed(summary).mapValues(lambda block: dict(zip(("state", "sums"), step(block))))
-        self.states.persist(StorageLevel.MEMORY_AND_DISK)
+        self.states.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if checkpoint:
             self.states.checkpoint()
         try:
@@ -177,7 +177,7 @@ class Blocks:
             _release(earlier)
 
     def by_turn(self, summary: Summary) -> list[RDD[list[Block]]]:
-        """For each turn, the blocks that each task has in it. Turns are stored apart, so none reads another's blocks."""
+        """For each turn, the blocks that each task has in it. Turns are stored apart, so each reads only its own."""
         lanes = self._placed(summary).values().mapPartitions(
             lambda blocks: ((turn, list(lane)) for turn, lane in groupby(blocks, attrgetter("turn")))
         )
@@ -194,7 +194,7 @@ class Blocks:
     def cached(self) -> Iterator["Blocks"]:
         """These blocks, checkpointed by the first pass, and cached for as long as the context lasts."""
         enable_checkpoints(self.spark)
-        self.packed.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self.packed.persist(StorageLevel.MEMORY_AND_DISK_DESER).checkpoint()
         try:
             yield self
         finally:

@@ -23,6 +23,7 @@ from rankloom.sources.tables import small_table
 _ROWS, _ORIGINS, _MEANS, _SUMS = 0, slice(1, 3), slice(3, 5), slice(5, 8)
 _MOMENTS = _SUMS.stop
 _SCHEMA = "moments array<double>"
+_REPORT = "column_a string, column_b string, row_count bigint, correlation double"
 
 
 def _moments(values: np.ndarray) -> np.ndarray:
@@ -71,11 +72,11 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return pa.table({"moments": [merge(parts["moments"].to_numpy()).ravel()]})
 
     partial = rows.select(feature_vector(columns).alias("values")).mapInArrow(of_partition, _SCHEMA)
-    groups = partial.withColumn("group", F.spark_partition_id() % FAN_IN).groupBy("group").applyInArrow(of_group, _SCHEMA)
-    moments = merge(groups.toArrow()["moments"].to_numpy())
+    groups = partial.withColumn("group", F.spark_partition_id() % FAN_IN).groupBy("group")
+    moments = merge(groups.applyInArrow(of_group, _SCHEMA).toArrow()["moments"].to_numpy())
     *squares, products = moments[_SUMS]
     report = [
         (*pair, int(count), float(np.clip(product / spread, -1, 1)) if spread else None)
         for pair, count, product, spread in zip(pairs, moments[_ROWS], products, np.sqrt(squares).prod(axis=0))
     ]
-    return small_table(rows.sparkSession, report, "column_a string, column_b string, row_count bigint, correlation double")
+    return small_table(rows.sparkSession, report, _REPORT)

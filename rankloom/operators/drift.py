@@ -13,10 +13,12 @@ from rankloom.sources.scratch import cut_lineage
 
 TOTAL_VARIATION, KOLMOGOROV_SMIRNOV = "total_variation", "kolmogorov_smirnov"
 
+_GAP = "abs(try_divide({}, train_total) - try_divide({}, test_total))"
+
 # For each measure, the type of the values, and the distance as an aggregate over their counts and running totals.
 _MEASURES = {
-    TOTAL_VARIATION: ("bigint", "sum(abs(try_divide(train, train_total) - try_divide(test, test_total))) / 2"),
-    KOLMOGOROV_SMIRNOV: ("double", "max(abs(try_divide(train_before, train_total) - try_divide(test_before, test_total)))"),
+    TOTAL_VARIATION: ("bigint", f"sum({_GAP.format('train', 'test')}) / 2"),
+    KOLMOGOROV_SMIRNOV: ("double", f"max({_GAP.format('train_before', 'test_before')})"),
 }
 
 

@@ -45,15 +45,20 @@ class Lookup:
         allowed_cells = int(spark.conf.get(BROADCAST_CELLS_SETTING, str(DEFAULT_BROADCAST_CELLS)))
         if self.size * (len(self.table.columns) + self.nested_cells) <= allowed_cells:
             return rows.join(F.broadcast(self.table), keys, how)
-
-        is_hot = hot_group_test(rows, keys)
-        if is_hot is None:
-            return rows.join(self.table, keys, how)
-        salts = F.when(is_hot, shuffle_width(spark)).otherwise(1)
-        same_types = self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-        copies = same_types.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        salted = rows.withColumn(_SALT, F.pmod(F.hash(salt_by), salts))
-        return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+        return salted_join(rows, self.table, keys, hot_group_test(rows, keys), how, salt_by)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str, salt_by: str
+) -> DataFrame:
+    """A many-to-one shuffle join that deals the rows of hot keys out to all tasks."""
+    if is_hot is None:
+        return rows.join(table, list(keys), how)
+    salts = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
+    same_types = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    copies = same_types.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(salt_by), salts))
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str = ROW_ID) -> DataFrame:

@@ -46,6 +46,7 @@ def relevance_chunks(rows: DataFrame, columns: ListColumns, item: str, chunk_row
         chunked = placed.withColumn("chunk_no", F.expr(f"place div {chunk_rows}")).groupBy(*keys)
         return chunked.agg(F.sort_array(F.collect_list(F.struct("place", *fields))).alias(name))
 
-    given, ideal = chunks([columns.order], "given", "item", "label"), chunks(best_first("label", columns.order), "ideal", "label")
+    given = chunks([columns.order], "given", "item", "label")
+    ideal = chunks(best_first("label", columns.order), "ideal", "label")
     lists = {"items": "given.item", "labels": "given.label", "ideal_labels": "ideal.label"}
     return given.join(ideal, keys).select(*keys, *(F.col(field).alias(name) for name, field in lists.items()))

@@ -17,19 +17,21 @@ MAX_HOT_GROUPS = 10_000
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def hot_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_group_test(rows: DataFrame, keys: Sequence[str], size: str | None = None) -> Column | None:
     """A predicate on ``keys`` that holds for the hot groups of ``rows``, or None if there are none.
 
     A group is hot if it exceeds the configured rows and stands out even among the largest: where many are
     equally large, a plain shuffle is balanced already. Finding out costs one pre-aggregated count over the keys.
     Operators use the answer only to choose between two exact methods, so their results never depend on it.
+    If ``rows`` are such counts already, ``size`` names their column.
     """
     limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
-    sizes = rows.groupBy(F.expr(fingerprint)).count()
+    group = F.expr(fingerprint)
+    sizes = rows.groupBy(group).count() if size is None else rows.select(group, F.col(size).alias("count"))
     largest = sizes.where(f"count > {limit}").orderBy(F.desc("count")).limit(MAX_HOT_GROUPS).collect()
-    half_a_task = sum(size for _, size in largest) / shuffle_width(rows.sparkSession) / 2
-    hot = [f"{group}L" for group, size in largest if size > half_a_task]
+    half_a_task = sum(count for _, count in largest) / shuffle_width(rows.sparkSession) / 2
+    hot = [f"{key}L" for key, count in largest if count > half_a_task]
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 

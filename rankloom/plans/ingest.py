@@ -67,7 +67,8 @@ class IngestedLog:
 
     def refused_files(self) -> DataFrame:
         """The ``file_name`` of each file with a wrong header, and the ``names_at_fault``."""
-        return self.quarantine().where(F.col("reason") == BAD_HEADER).selectExpr("file_name", "column_name AS names_at_fault")
+        headers = self.quarantine().where(F.col("reason") == BAD_HEADER)
+        return headers.selectExpr("file_name", "column_name AS names_at_fault")
 
     def quarantine(self) -> DataFrame:
         """The rejected lines with their reasons."""
@@ -107,7 +108,8 @@ def ingest_log(lines: Source, log_name: str, workspace: Workspace, rebuild: bool
 def usable_rows(log: IngestedLog) -> DataFrame:
     """The typed log, for a job that cannot go on if all files were refused."""
     if log.rows().isEmpty() and (refused := log.refused_files().first()):
-        raise RefusedFilesError(f"no usable file; the header of {refused.file_name} is wrong in: {refused.names_at_fault}")
+        file_name, names = refused
+        raise RefusedFilesError(f"no usable file; the header of {file_name} is wrong in: {names}")
     return log.rows()
 
 

@@ -2,7 +2,15 @@
 
 from rankloom.operators.boxes import BOX_PRESETS
 from rankloom.queries.shared_sql import BOTH_LOGS, CALENDAR, GRADED_LOG, cells, first_rows
-from rankloom.schema import CATEGORICAL_FEATURES, FLAG_COLUMNS, ID_COLUMNS, LOG_COLUMNS, RAW_FEATURES, TIME, TRAIN_COLUMNS
+from rankloom.schema import (
+    CATEGORICAL_FEATURES,
+    FLAG_COLUMNS,
+    ID_COLUMNS,
+    LOG_COLUMNS,
+    RAW_FEATURES,
+    TIME,
+    TRAIN_COLUMNS,
+)
 
 _FUNNEL = """
     count(*) FILTER (click_bool = 0) AS not_clicked,

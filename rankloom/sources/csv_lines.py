@@ -146,7 +146,8 @@ def check_lines_by_header(
         layouts.join(lines, "inner", "line_id")
         .where(F.when(F.col("faults").isNull(), is_data).otherwise(is_header))
         .withColumn("given", _fields(text))
-        .selectExpr(*_LINE_COLUMNS, "faults", ABSENT_COLUMNS, f"array({in_order}) AS fields", "size(given) = width + 1 AS complete")
+        .withColumn("complete", F.size("given") == F.col("width") + 1)
+        .selectExpr(*_LINE_COLUMNS, "faults", ABSENT_COLUMNS, "complete", f"array({in_order}) AS fields")
         .withColumn("text", F.array_join("fields", ","))
     )
     return _checked(split, columns, keys, _HEADED_SHAPES).selectExpr(

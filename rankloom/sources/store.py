@@ -72,8 +72,11 @@ class StoredTable:
 
     def has_tag(self, tag: str) -> bool:
         """Whether a complete version was written under this tag."""
-        entries = (path.rpartition("/")[2].split(".") for path in matching(self.spark, f"{self.path}/{_TAG_INDEX}/{tag}/*"))
-        return any(exists(self.spark, f"{self._attempts(int(no))}/{attempt}/{_MARKER}") for no, attempt in entries)
+        for entry in matching(self.spark, f"{self.path}/{_TAG_INDEX}/{tag}/*"):
+            number, attempt = entry.rpartition("/")[2].split(".")
+            if exists(self.spark, f"{self._attempts(int(number))}/{attempt}/{_MARKER}"):
+                return True
+        return False
 
     def exists(self) -> bool:
         """Whether any write has completed."""

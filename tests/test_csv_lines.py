@@ -91,7 +91,8 @@ def test_the_shortcut_for_plain_lines_agrees_with_the_full_check(spark, monkeypa
         texts.add(text)
 
     gather()
-    lines = small_table(spark, list(enumerate(texts)), "line_id bigint, raw_line string").selectExpr("*", "'' AS file_name")
+    rows = [(line_id, "log.csv", text) for line_id, text in enumerate(texts)]
+    lines = small_table(spark, rows, "line_id bigint, file_name string, raw_line string")
     with_shortcut = rows_of(check_lines(lines, COLUMNS))
     monkeypatch.setattr(csv_lines, "_PLAIN_SHAPES", dict.fromkeys(csv_lines._PLAIN_SHAPES, "never"))
     assert with_shortcut == rows_of(check_lines(lines, COLUMNS))

@@ -134,9 +134,11 @@ def test_hotel_rates_are_the_block_that_pays_off_most(spark, small_dir):
 
 def test_twenty_iterations_lift_both_training_curves(spark, small_dir):
     last = trials.boosted_training_curve(spark, small_dir).where("iteration = 20").collect()
-    assert len(last) == 2 and min(row.mean_ndcg for row in last) > input_order_ndcg(GRADED_LOG, small_dir, empty_score=1) + 0.15
+    bar = input_order_ndcg(GRADED_LOG, small_dir, empty_score=1) + 0.15
+    assert [row.mean_ndcg > bar for row in last] == [True, True]
     curve = sorted(trials.early_stopped_boosting(spark, small_dir).collect())
-    assert curve[-1].train_ndcg > max(curve[0].train_ndcg, input_order_ndcg("rank_examples", small_dir, "qid", 1) + 0.25)
+    bar = input_order_ndcg("rank_examples", small_dir, "qid", empty_score=1) + 0.25
+    assert curve[-1].train_ndcg > max(curve[0].train_ndcg, bar)
 
 
 @pytest.mark.parametrize(

@@ -112,9 +112,11 @@ def contrary_lists() -> list[Example]:
 
 
 @pytest.mark.parametrize(
-    ("segment_rows", "block_rows"), [(1_024, 8_192), (100, 8_192), (30, 240)], ids=["whole", "segments", "several turns"]
+    ("segment_rows", "block_rows"), [(1_024, 8_192), (100, 8_192), (30, 240)], ids=["whole", "segments", "turns"]
 )
-def test_a_pair_counts_the_same_in_a_long_list_as_in_a_short_one(spark, as_if_large, monkeypatch, segment_rows, block_rows):
+def test_a_pair_counts_the_same_in_a_long_list_as_in_a_short_one(
+    spark, as_if_large, monkeypatch, segment_rows, block_rows
+):
     examples = contrary_lists()
     monkeypatch.setattr(neural, "PAIR_BLOCK_ROWS", block_rows)
     with as_if_large(segment_rows):
@@ -186,5 +188,6 @@ def test_rows_without_a_label_or_of_another_width_are_refused(spark, odd_row, co
 
 def test_many_partial_sums_are_added_up_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(records, "FAN_IN", 3)
-    total, ones = records.grand_total(spark.sparkContext.range(8, numSlices=11).map(lambda number: (number, np.ones(2))))
+    sums = spark.sparkContext.range(8, numSlices=11).map(lambda number: (number, np.ones(2)))
+    total, ones = records.grand_total(sums)
     assert (total, ones.tolist()) == (28, [8, 8])

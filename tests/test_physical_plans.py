@@ -67,6 +67,6 @@ def test_weighted_pairs_take_two_scans_of_the_log(spark, tiny_dir, monkeypatch):
 
 def test_the_chunks_of_a_very_long_list_are_spread_over_tasks(spark, skewed_dir, as_if_large):
     with as_if_large(100):
-        chunks = lists.relevance_list_chunks(spark, skewed_dir, chunk_rows=20).withColumn("task", F.spark_partition_id())
-        hot = [row for row in chunks.collect() if row.srch_id == 77]
+        chunks = lists.relevance_list_chunks(spark, skewed_dir, chunk_rows=20)
+        hot = [row for row in chunks.withColumn("task", F.spark_partition_id()).collect() if row.srch_id == 77]
     assert max(len(row.labels) for row in hot) == 20 and len({row.task for row in hot}) > 4

@@ -43,15 +43,18 @@ def test_a_stopped_run_from_csv_lines_repeats_no_finished_step(spark, tiny_dir,
     with pytest.raises(InterruptedError):
         runs.csv_to_submission_run(spark, tiny_dir, trees=11, workspace=workspace)
     assert not runs.csv_to_submission_run(spark, tiny_dir, trees=11, workspace=workspace).isEmpty()
-    written = [workspace.table(name).last_number() for name in ("train_log", "test_log", "labelled_log", "model_subsets")]
-    assert len(grown) == 12 and written == [1, 1, 1, 1]
+    tables = map(workspace.table, ("train_log", "test_log", "labelled_log", "model_subsets"))
+    assert len(grown) == 12 and [table.last_number() for table in tables] == [1, 1, 1, 1]
 
 
-def test_a_stopped_stream_takes_each_line_once_and_refuses_an_infinite_price(spark, tiny_dir, workspace, tmp_path, monkeypatch):
-    lines, folder, write = pq.read_table(f"{tiny_dir}/train_lines.parquet"), tmp_path / "train_lines.parquet", StoredTable.write
+def test_a_stopped_stream_takes_each_line_once_and_refuses_an_infinite_price(
+    spark, tiny_dir, workspace, tmp_path, monkeypatch
+):
+    folder, write = tmp_path / "train_lines.parquet", StoredTable.write
+    lines = pq.read_table(f"{tiny_dir}/{folder.name}")
     # This line is made up: its price has too many digits for a double.
     fields = dict.fromkeys(TRAIN_COLUMNS, "1") | {"date_time": "2024-01-10 10:00:00", PRICE: "9" * 400}
-    infinite = pa.Table.from_pylist([{"line_id": -1, "file_name": "", "raw_line": ",".join(fields.values())}], lines.schema)
+    infinite = pa.table({"line_id": [-1], "file_name": [""], "raw_line": [",".join(fields.values())]}, lines.schema)
 
     def write_and_stop(*arguments):
         write(*arguments)
@@ -74,7 +77,8 @@ def test_changed_input_is_not_served_from_what_is_stored(spark, tiny_dir, worksp
         training.lambdamart_fit(spark, str(tmp_path), trees=1, workspace=workspace)
         return ingest.label_and_cache_log(spark, str(tmp_path), workspace=workspace).count(), load_model(workspace)
 
-    files = [shutil.copyfile(f"{tiny_dir}/{name}", tmp_path / name) for name in ("train_log.parquet", "rank_examples.parquet")]
+    names = ("train_log.parquet", "rank_examples.parquet")
+    files = [shutil.copyfile(f"{tiny_dir}/{name}", tmp_path / name) for name in names]
     rows, model = results()
     assert results() == (rows, model) and workspace.table("labelled_log").last_number() == 1
     for file in files:
