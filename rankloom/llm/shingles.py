@@ -66,8 +66,13 @@ def private_shingles(docs: DataFrame, width: int, total_shingles: int) -> DataFr
     def count_private(cells: pa.Table) -> pa.Table:
         marks, holders = unpack(cells["cell"], 2)
         alone = ~pd.Index(marks >> 1).duplicated(keep=False) & (marks & 1 == 0)
-        holders, counts = np.unique(holders[alone], return_counts=True)
-        return pa.table({DOC_ID: holders, "private": counts})
+        counts = np.stack(np.unique(holders[alone], return_counts=True))
+        return pa.table(deal(counts, scramble(counts[0]), parts))
 
-    counts = docs.mapInArrow(report, CELLS).groupBy("part").applyInArrow(count_private, f"{DOC_ID} long, private long")
-    return counts.groupBy(DOC_ID).agg(F.sum("private").alias("private"))
+    def add_up(cells: pa.Table) -> pa.Table:
+        holders, counts = unpack(cells["cell"], 2)
+        numbers, distinct = pd.factorize(holders)
+        return pa.table({DOC_ID: distinct, "private": np.bincount(numbers, counts).astype(np.int64)})
+
+    counts = docs.mapInArrow(report, CELLS).groupBy("part").applyInArrow(count_private, CELLS)
+    return counts.groupBy("part").applyInArrow(add_up, f"{DOC_ID} long, private long")
