@@ -1,13 +1,13 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-Each step is a pre-aggregated minimum and a many-to-one join of two stored tables, which adaptive execution splits
-where one node has most of the edges. The steps needed grow with the logarithm of a component's size.
+Each step is a pre-aggregated minimum and a many-to-one join, which is salted where one node has many of the edges.
+The steps needed grow with the logarithm of a component's size.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.llm.staging import staged
+from rankloom.llm.staging import as_lookup, staged
 
 
 def _ordered(edges: DataFrame) -> DataFrame:
@@ -15,21 +15,21 @@ def _ordered(edges: DataFrame) -> DataFrame:
     return staged(ends.where(F.col("high") != F.col("low")).distinct(), "edges")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return staged(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")), "lowest-neighbours")
+def _with_lowest(edges: DataFrame, end: str, other_end: str) -> DataFrame:
+    """Add to each edge the ``lowest`` node among one of its ends and that end's neighbours."""
+    minima = staged(edges.groupBy("high").agg(F.min("low")).toDF(end, "lowest"), "lowest-neighbours")
+    return as_lookup(minima, end).join(edges, "left", salt_by=other_end).withColumn("lowest", F.coalesce("lowest", end))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie every node's higher neighbours to the lowest node around it."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left")
-    return _ordered(joined.select("high", F.coalesce("lowest", "low").alias("low")))
+    return _ordered(_with_lowest(edges, "low", "high").select("high", "lowest"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its lower neighbours to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return _ordered(joined.select(moved.alias("high"), "lowest"))
+    return _ordered(_with_lowest(edges, "high", "low").select(moved.alias("high"), "lowest"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -39,9 +39,9 @@ def _only_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_high") == 1) & (F.col("edges") > 1)).count() == 0
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """From a table of two node columns: each ``node`` that can reach a smaller one, and the smallest as ``component``."""
+def connected_components(edges: DataFrame, node: str = "node") -> DataFrame:
+    """From two columns of nodes: each ``node`` that can reach a smaller one, and the smallest as ``component``."""
     edges = _ordered(edges)
     while not _only_stars(edges):
         edges = _large_star(_small_star(edges))
-    return edges.toDF("node", "component")
+    return edges.toDF(node, "component")

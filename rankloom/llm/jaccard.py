@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from rankloom.llm.components import connected_components
 from rankloom.llm.prefix_filters import Tile
 from rankloom.llm.shingles import private_shingles, set_summary, shingles_of
-from rankloom.llm.staging import staged
+from rankloom.llm.staging import as_lookup, staged
 from rankloom.llm.texts import DOC_ID, TEXT, own_columns, unused_name
-from rankloom.operators.joins import Lookup
+from rankloom.operators.joins import salted_join
+from rankloom.operators.skew import hot_group_test
 
 _SET = ("size", "high", "low")
 
@@ -49,13 +50,10 @@ def _prefix_length(settings: JoinSettings) -> Column:
     return F.expr(f"size * {100 - settings.percent} div 100 + 1")
 
 
-def _lookup(table: DataFrame, *keys: str) -> Lookup:
-    return Lookup(table, keys, table.count())
-
-
 def _summaries(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per doc_id: its number of ``rows``, and the set and the hash (``content``) of the text that stands for them."""
-    summed = docs.select(DOC_ID, set_summary(TEXT, settings.shingle_words).alias("set"), F.xxhash64(TEXT).alias("content"))
+    summary, content = set_summary(TEXT, settings.shingle_words), F.xxhash64(TEXT)
+    summed = docs.select(DOC_ID, summary.alias("set"), content.alias("content"))
     by_id = summed.groupBy(DOC_ID).agg(F.count("*").alias("rows"), F.max(F.struct("set", "content")).alias("chosen"))
     return staged(by_id.select(DOC_ID, "rows", "chosen.set.*", "chosen.content"), "set-summaries")
 
@@ -74,16 +72,17 @@ def _representatives(docs: DataFrame, summaries: DataFrame, settings: JoinSettin
 
 def _shared_sets(docs: DataFrame, representatives: DataFrame, settings: JoinSettings) -> DataFrame:
     """The sets as a ``Tile`` takes them, with the ``pivots`` of their prefix: each shingle's first document."""
-    wanted = _lookup(representatives.select(DOC_ID, "content"), DOC_ID, "content")
+    wanted = as_lookup(representatives.select(DOC_ID, "content"), DOC_ID, "content")
     texts = wanted.join(docs.withColumn("content", F.xxhash64(TEXT)), "left_semi", "content").dropDuplicates([DOC_ID])
     sets = staged(texts.select(DOC_ID, shingles_of(TEXT, settings.shingle_words).alias("set")), "shingle-sets")
     postings = sets.select(DOC_ID, F.size("set").cast("long").alias("size"), F.explode("set").alias("shingle"))
     counts = postings.groupBy("shingle").agg(F.count("*").alias("count"), F.min(DOC_ID).alias("pivot"))
+    counts = staged(counts.where(F.col("count") > 1), "shingle-counts")
 
     entries = F.col("entries")
     shared_in_prefix = _prefix_length(settings) - (F.col("size") - F.size(entries))
     shared = (
-        postings.join(staged(counts.where(F.col("count") > 1), "shingle-counts"), "shingle")
+        salted_join(postings, counts, ["shingle"], hot_group_test(counts, ["shingle"], "count"), "inner", DOC_ID)
         .groupBy(DOC_ID, "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "pivot", "shingle"))).alias("entries"))
         .where(shared_in_prefix > 0)
@@ -108,12 +107,13 @@ def _groups(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     Any function of a shingle would do as its group. Taking the lowest pivot of its pivot puts most shingles of a
     family of copies into the same one, so that the family is compared once and not for every shingle.
     """
-    homes = sets.select(F.col(DOC_ID).alias("pivot"), F.array_min("pivots").alias("home"))
+    homes = as_lookup(sets.select(F.col(DOC_ID).alias("pivot"), F.array_min("pivots").alias("home")), "pivot")
     entries = sets.select(DOC_ID, (F.col("size") + _SET_OVERHEAD).alias("weight"), F.explode("pivots").alias("pivot"))
-    members = entries.join(homes, "pivot", "left").select(DOC_ID, "weight", F.coalesce("home", "pivot").alias("group"))
+    members = homes.join(entries, "left", DOC_ID).select(DOC_ID, "weight", F.coalesce("home", "pivot").alias("group"))
     members = staged(members.distinct(), "group-members")
     sizes = members.groupBy("group").agg(F.count("*").alias("sets"), _chunks(F.sum("weight"), settings).alias("chunks"))
-    return members.join(staged(sizes.where(F.col("sets") > 1).drop("sets"), "group-sizes"), "group")
+    sizes = staged(sizes.where(F.col("sets") > 1).drop("sets"), "group-sizes")
+    return as_lookup(sizes, "group").join(members, "inner", DOC_ID)
 
 
 def _neighbour_tiles(members: DataFrame) -> DataFrame:
@@ -125,8 +125,8 @@ def _neighbour_tiles(members: DataFrame) -> DataFrame:
 
 def _remaining_tiles(members: DataFrame, components: DataFrame, settings: JoinSettings) -> DataFrame:
     """Tiles that bring each set outside its group's heaviest component together with all sets of the group."""
-    labelled = members.join(components, F.col(DOC_ID) == F.col("node"), "left")
-    labelled = staged(labelled.select("group", DOC_ID, "weight", F.coalesce("component", DOC_ID).alias("label")), "labels")
+    label = F.coalesce("component", DOC_ID).alias("label")
+    labelled = staged(members.join(components, DOC_ID, "left").select("group", DOC_ID, "weight", label), "labels")
     layouts = (
         labelled.groupBy("group", "label")
         .agg(F.sum("weight").alias("weight"))
@@ -141,7 +141,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, settings: JoinSe
     chunk = F.when(is_inner, outer + F.pmod(F.hash(DOC_ID), inner)).otherwise(F.pmod(F.hash(DOC_ID), outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     tile = F.least(chunk, "partner") * (outer + inner) + F.greatest(chunk, "partner")
-    placed = labelled.join(staged(layouts.where(outer > 0), "group-layouts"), "group")
+    placed = as_lookup(staged(layouts.where(outer > 0), "group-layouts"), "group").join(labelled, "inner", DOC_ID)
     return placed.withColumn("partner", F.explode(partners)).select("group", tile.alias("tile"), DOC_ID, "label")
 
 
@@ -149,27 +149,29 @@ def _edges(tiles: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFra
     def join_tile(tile: pa.Table) -> pa.Table:
         labels = tile["label"].to_numpy()
         nodes, firsts = np.unique(labels, return_index=True)
-        return pa.table({"node": nodes, "component": Tile(tile, settings.percent, settings.orders).merged(labels)[firsts]})
+        merged = Tile(tile, settings.percent, settings.orders).merged(labels)
+        return pa.table({DOC_ID: nodes, "component": merged[firsts]})
 
     filled = tiles.join(sets.drop("pivots"), DOC_ID)
-    return filled.groupBy("group", "tile").applyInArrow(join_tile, "node long, component long")
+    return filled.groupBy("group", "tile").applyInArrow(join_tile, f"{DOC_ID} long, component long")
 
 
 def _components(members: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    components = connected_components(_edges(_neighbour_tiles(members), sets, settings))
+    components = connected_components(_edges(_neighbour_tiles(members), sets, settings), DOC_ID)
     large = members.where(F.col("chunks") > 2)
     if large.isEmpty():
         return components
     remaining = _edges(_remaining_tiles(large, components, settings), sets, settings)
-    return connected_components(remaining.unionByName(components))
+    return connected_components(remaining.unionByName(components), DOC_ID)
 
 
 def _link_counts(members: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per set, its ``links`` to the documents of other sets. A pair counts in the lowest of the groups that it is in."""
+    """Per set, its ``links`` to the documents of other sets. A pair counts in the lowest of its groups."""
 
     def count_tile(tile: pa.Table) -> pa.Table:
-        sides = tile["copies"].to_numpy(), tile["chunk"].to_numpy(), tile["groups"]
-        return pa.table({DOC_ID: tile[DOC_ID], "links": Tile(tile, settings.percent, settings.orders).link_counts(*sides)})
+        copies, sides = tile["copies"].to_numpy(), tile["chunk"].to_numpy()
+        links = Tile(tile, settings.percent, settings.orders).link_counts(copies, sides, tile["groups"])
+        return pa.table({DOC_ID: tile[DOC_ID], "links": links})
 
     tiles = (
         members.withColumn("chunk", F.pmod(F.hash(DOC_ID), F.col("chunks")))
@@ -191,17 +193,20 @@ def _classified(docs: DataFrame, settings: JoinSettings, count_links: bool = Fal
     sets = _shared_sets(docs, representatives, settings)
     members = _groups(sets, settings)
 
-    found = representatives.join(_components(members, sets, settings), F.col(DOC_ID) == F.col("node"), "left")
+    found = representatives.join(_components(members, sets, settings), DOC_ID, "left")
     results = [F.coalesce("component", DOC_ID).alias("component_id")]
     if count_links:
         links = _link_counts(members, sets.join(representatives.select(DOC_ID, "copies"), DOC_ID), settings)
         found = found.join(links, DOC_ID, "left")
         results.append((F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    by_set = _lookup(staged(found.select(*_SET, *results), "set-results"), *_SET)
-    return by_set.join(summaries, "left", DOC_ID).withColumn("component_id", F.coalesce("component_id", DOC_ID)).fillna(0)
+    by_set = as_lookup(staged(found.select(*_SET, *results), "set-results"), *_SET)
+    classified = by_set.join(summaries, "left", DOC_ID)
+    return classified.withColumn("component_id", F.coalesce("component_id", DOC_ID)).fillna(0)
 
 
-def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = False) -> DataFrame:
+def similarity_components(
+    docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = False
+) -> DataFrame:
     """One row per doc_id: ``n_shingles``, and ``component_id``, the smallest id that its links reach.
 
     ``count_links`` adds ``n_links``, the number of similar documents. That has to verify every link, which takes
@@ -225,8 +230,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     classes, content = _classified(docs, settings), unused_name(docs, "content")
     is_first, is_repeated = F.col(DOC_ID) == F.col("component_id"), F.col("rows") > 1
     losers = staged(classes.where(~is_first | is_repeated).select(DOC_ID), "dropped-ids")
-    chosen = staged(classes.where(is_first & is_repeated).select(DOC_ID, F.col("content").alias(content)), "chosen-rows")
+    chosen = staged(classes.where(is_first & is_repeated).select(DOC_ID, "content").toDF(DOC_ID, content), "kept-rows")
     hashed = docs.withColumn(content, F.xxhash64(TEXT))
-    single = _lookup(losers, DOC_ID).join(hashed, "left_anti", content)
-    one_of_several = _lookup(chosen, DOC_ID, content).join(hashed, "left_semi", content).dropDuplicates([DOC_ID])
+    single = as_lookup(losers, DOC_ID).join(hashed, "left_anti", content)
+    one_of_several = as_lookup(chosen, DOC_ID, content).join(hashed, "left_semi", content).dropDuplicates([DOC_ID])
     return single.select(own_columns(docs)).union(one_of_several.select(own_columns(docs)))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from rankloom.operators.joins import Lookup
 from rankloom.sources.scratch import scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -21,3 +22,8 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def as_lookup(stored: DataFrame, *keys: str) -> Lookup:
+    """A staged table with one row per key, counted, so that joins broadcast it if it is small, or salt hot keys."""
+    return Lookup(stored, keys, stored.count())

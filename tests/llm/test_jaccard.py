@@ -10,7 +10,14 @@ from rankloom.llm.jaccard import JoinSettings, drop_near_duplicates, similarity_
 from rankloom.llm.prefix_filters import Overlaps
 from rankloom.sources.tables import small_table
 from tests.builders import rows_of
-from tests.llm.corpora import ODD_TEXTS, assert_columns_untouched, documents_of, prose, spaced_words, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_columns_untouched,
+    documents_of,
+    prose,
+    spaced_words,
+    with_clashing_columns,
+)
 
 
 def compared_in_pairs(texts: list[str | None], width: int, percent: int) -> list[tuple]:
@@ -18,7 +25,10 @@ def compared_in_pairs(texts: list[str | None], width: int, percent: int) -> list
         {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} - {()}
         for words in map(spaced_words, texts)
     ]
-    links = [[no for no, other in enumerate(sets) if own and 100 * len(own & other) >= percent * len(own | other)] for own in sets]
+    links = [
+        [no for no, other in enumerate(sets) if own and 100 * len(own & other) >= percent * len(own | other)]
+        for own in sets
+    ]
     components = {}
     for first in range(len(texts)):
         waiting = [first]
@@ -45,7 +55,8 @@ def tangled_texts() -> list[str | None]:
     texts += [f"{passage} {prose(generator, extra)}" for extra in range(30)]
     texts += [" ".join(generator.choices("ab", k=generator.randrange(12))) for _ in range(60)]
     texts += [*ODD_TEXTS * 2, "X", *[prose(generator, 30)] * 100, *(prose(generator, 50) for _ in range(30))]
-    texts += ["1 2 3 4 5 6 7 8 9 10 11", "1 2 3 4 5 6 7 8 9 10 11 12", long := prose(generator, 20_000), edited(long, 50)]
+    texts += ["1 2 3 4 5 6 7 8 9 10 11", "1 2 3 4 5 6 7 8 9 10 11 12"]
+    texts += [long := prose(generator, 20_000), edited(long, 50)]
     generator.shuffle(texts)
     return texts
 
@@ -78,7 +89,8 @@ def test_an_empty_table_has_no_components(spark):
 def test_overlaps_do_not_depend_on_which_tokens_are_usual():
     member = np.random.default_rng(9).random((30, 40)) < np.linspace(0, 1, 40)
     overlaps = Overlaps(*np.nonzero(member), 30)
-    assert np.array_equal([overlaps.between(probe, np.arange(30)) for probe in range(30)], member @ member.T.astype(int))
+    found = [overlaps.between(probe, np.arange(30)) for probe in range(30)]
+    assert np.array_equal(found, member @ member.T.astype(int))
 
 
 def test_components_span_long_paths_and_hubs(spark):
