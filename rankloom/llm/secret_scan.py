@@ -16,7 +16,7 @@ from rankloom.llm.texts import DOC_ID, TEXT
 
 @dataclass(frozen=True)
 class Rule:
-    """The secret is ``group`` of ``pattern``, which must end the match, if it has ``shortest`` characters."""
+    """A match of ``pattern`` is a secret if its value, the ``group`` that ends it, has ``shortest`` characters."""
 
     kind: str
     pattern: str
@@ -38,7 +38,7 @@ _PLAIN_WORDS = r"^(?:(?:(?:[A-Z]?[a-z]{2,}+)++|[a-z]|[A-Z]++)?[0-9]*+(?:[+/_-]|$
 
 
 def _matches(rule_no: int, rule: Rule) -> Column:
-    """Every match in order: its ``value``, and by how many characters it ends after the one before."""
+    """Every match in order: its ``width``, its ``value``, and by how many characters it ends after the last."""
     text, pattern = F.col(TEXT), F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),
@@ -51,6 +51,7 @@ def _matches(rule_no: int, rule: Rule) -> Column:
             F.lit(rule_no).alias("rule"),
             number.alias("number"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
+            F.length(piece["match"]).alias("width"),
             piece["value"].alias("value"),
         ),
     )
@@ -64,10 +65,11 @@ def _of_rule(field: str) -> Column:
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
     """One row for each row of ``docs``: its doc_id and ``secrets``, ordered by start and then as in ``RULES``.
 
-    A secret has a ``kind``, ``start`` and ``end`` (code points from 0, without the end). Assigned passwords, access
-    keys and long hex strings count by their form alone. Any other token of 20 or more characters that fits an
-    encoding counts as ``random``, with its ``encoding`` and ``p_random``, unless the battery of
-    ``rankloom.llm.randomness`` dismisses it at the given rate or a secret of another kind contains it.
+    A secret has a ``kind``, a ``start`` and an ``end`` (code points from 0, without the end), and a ``value_start``
+    behind any name that it is assigned to. Assigned passwords, access keys and long hex strings count by their form
+    alone. Any other token of 20 or more characters that fits an encoding counts as ``random``, with its ``encoding``
+    and ``p_random``, unless the battery of ``rankloom.llm.randomness`` dismisses it at the given rate or a secret of
+    another kind contains it.
 
     Null and empty texts have no secrets. Repeated rows and rows without an id each get their own result, and
     other columns are ignored.
@@ -80,17 +82,18 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         .select("row", DOC_ID, "match.*")
         .withColumns({"length": F.length(value), "token": F.when((kind == RANDOM) & ~value.rlike(_PLAIN_WORDS), value)})
     )
-    tested = with_randomness(found).select("row", DOC_ID, "rule", "number", "advance", "length", "encoding", "p_random")
+    tested = with_randomness(found).drop("value", "token")
     judged = with_verdicts(staged(tested, "secret-matches"), false_discovery_rate).repartition("row")
 
     end = F.sum("advance").over(Window.partitionBy("row", "rule").orderBy("number"))
     by_form = (kind != RANDOM) & (F.col("length") >= _of_rule("shortest"))
     covered_to = F.max(F.when(by_form, F.col("end"))).over(Window.partitionBy("row").orderBy("start", "rule"))
     is_secret = by_form | F.col("is_random") & (F.col("end") > F.coalesce(covered_to, F.lit(0)))
-    secret = F.struct("start", "rule", "end", kind.alias("kind"), "encoding", "p_random")
+    value_start = (F.col("end") - F.col("length")).alias("value_start")
+    secret = F.struct("start", "rule", "end", kind.alias("kind"), value_start, "encoding", "p_random")
     return (
         judged.withColumn("end", end)
-        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("start", F.col("end") - F.col("width"))
         .withColumn("secret", F.when(is_secret, secret))
         .groupBy("row", DOC_ID)
         .agg(F.transform(F.sort_array(F.collect_list("secret")), lambda s: s.dropFields("rule")).alias("secrets"))

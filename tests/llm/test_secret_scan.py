@@ -2,11 +2,13 @@
 
 import random
 import re
+from hashlib import sha256
 from math import erfc, exp, log, sqrt
 
 import numpy as np
 import pytest
 
+from rankloom.llm.queries import secret_spans
 from rankloom.llm.randomness import ALPHABETS, with_randomness, with_verdicts
 from rankloom.llm.secret_scan import find_secrets
 from rankloom.sources.tables import small_table
@@ -35,24 +37,25 @@ STRUCTURED = [
 
 def spans_in(spark, texts: list[str | None]) -> list[list[tuple]]:
     found = sorted(find_secrets(documents_of(spark, list(enumerate(texts)))).collect())
-    return [[(secret.kind, secret.start, secret.end) for secret in row.secrets] for row in found]
+    return [[(secret.kind, secret.start, secret.end, secret.value_start) for secret in row.secrets] for row in found]
 
 
 def test_secrets_of_known_forms_are_found_at_their_code_points(spark):
     generator = random.Random(11)
-    pieces = ["PassWord", "token", "api_key", "ſecret", "=", " : ", '"', " ", "\n", "😀é", "AKIA", "Q7" * 6, "ab12" * 4, "x"]
+    pieces = ["PassWord", "token", "api_key", "ſecret", "=", " : ", '"', " ", "\n", "😀é"]
+    pieces += ["AKIA", "Q7" * 6, "ab12" * 4, "x"]
     texts = ["".join(generator.choices(pieces, k=40)) for _ in range(300)]
     texts += [*ODD_TEXTS, "token=token: abcdefghij", "secret=" + "0f" * 16, "😀 passwd='made.up-1' " * 3_000]
     expected = []
     for text in texts:
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span(), match.start(group))
             for kind, pattern, group, shortest in FORMS
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= shortest
         ]
         expected.append(sorted(spans, key=lambda span: span[1]))
-    assert {kind for spans in expected for kind, _, _ in spans} == {"assign", "access", "hex"}
+    assert {kind for spans in expected for kind, *_ in spans} == {"assign", "access", "hex"}
     assert [[span for span in spans if span[0] != "random"] for spans in spans_in(spark, texts)] == expected
 
 
@@ -60,7 +63,7 @@ def test_random_tokens_are_added_and_structured_ones_are_not(spark):
     generator = random.Random(12)
     keys = ["".join(generator.choices(letters, k=size)) for letters in ALPHABETS.values() for size in [24, 31, 64] * 8]
     found = spans_in(spark, [f"é {token}." for token in keys + STRUCTURED])
-    whole = [[span[1:] for span in spans] == [(2, 2 + len(key))] for key, spans in zip(keys, found)]
+    whole = [[span[1:3] for span in spans] == [(2, 2 + len(key))] for key, spans in zip(keys, found)]
     assert np.mean(whole) > 0.97
     assert found[len(keys) :] == [[]] * len(STRUCTURED)
 
@@ -89,6 +92,18 @@ def test_each_length_band_has_its_own_false_discovery_cutoff(spark):
 
 
 def test_every_row_gets_its_own_result(spark):
-    docs = with_clashing_columns(documents_of(spark, [(1, "token=made-up-1")] * 2 + [(None, "token=made-up-1"), (None, None)]))
+    rows = [(1, "token=made-up-1"), (1, "token=made-up-1"), (None, "token=made-up-1"), (None, None)]
+    docs = with_clashing_columns(documents_of(spark, rows))
     assert rows_of(find_secrets(docs).selectExpr("doc_id", "size(secrets)")) == [(None, 0), (None, 1), (1, 1), (1, 1)]
     assert find_secrets(documents_of(spark, [])).collect() == []
+
+
+def test_the_report_digests_the_known_forms_and_lists_all_spans(spark, tmp_path):
+    key = "".join(random.Random(1).choices(ALPHABETS["base62"], k=24))
+    text = f"é {key} token = '{'0f' * 16}'"
+    documents_of(spark, [(1, text), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    known = "assign:27:68,hex:36:68"
+    assert rows_of(secret_spans(spark, str(tmp_path))) == [
+        (1, 1, 0, 1, sha256(known.encode()).hexdigest(), f"random:2:26,{known}"),
+        (2, 0, 0, 0, sha256().hexdigest(), ""),
+    ]
