@@ -1,6 +1,6 @@
 """SentencePiece encoding by the unigram model's Viterbi search (Kudo, 2018), and decoding.
 
-A text is cut where no piece can reach across, which is before the spaces that lead a word. Each distinct unit of
+A text is cut wherever no piece can reach across, such as before the space that leads a word. Each distinct unit of
 a slice is then segmented once. Nothing is shuffled, and the vocabulary is the only thing that tasks are sent.
 """
 
@@ -27,7 +27,6 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 # How far a character without a piece scores below the worst piece.
 _FALLBACK_PENALTY = 10.0
 _FALLBACK = -1
-_SPACE = ord(" ")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -36,14 +35,14 @@ class PieceModel:
     """A vocabulary of pieces with log scores.
 
     ``surfaces`` holds the bytes that each id stands for, and ``byte_ids`` the id of each single byte. ``scores``
-    ends with that of a fallback. ``splits_at_words`` tells that no piece has a space after another character.
+    ends with that of a fallback. ``cuts`` tells for every two bytes that no piece or character has them in a row.
     """
 
     trie: DoubleArrayTrie
     scores: np.ndarray
     surfaces: pa.Array
     byte_ids: np.ndarray
-    splits_at_words: bool
+    cuts: np.ndarray
 
     @classmethod
     def of(cls, pieces: Sequence[tuple[str, float]]) -> "PieceModel":
@@ -60,12 +59,16 @@ class PieceModel:
         if len(byte_ids) != 256:
             raise ValueError("byte fallback needs a piece for each of the 256 bytes")
         scores = np.array([score for _, score in pieces], float)
+        cuts = np.ones((256, 256), bool)
+        cuts[:, 0x80:0xC0] = False
+        for neighbours in {neighbours for surface in ordinary for neighbours in pairwise(surface)}:
+            cuts[neighbours] = False
         return cls(
             DoubleArrayTrie.of(ordinary),
             np.append(scores, scores[list(ordinary.values())].min(initial=0) - _FALLBACK_PENALTY),
             pa.array(surfaces, pa.binary()),
             np.array([piece_id for _, piece_id in sorted(byte_ids.items())], np.int32),
-            not any(b" " in surface.lstrip(b" ") for surface in ordinary),
+            cuts,
         )
 
     @classmethod
@@ -115,10 +118,8 @@ class PieceModel:
     def _encode(self, texts: pa.Array) -> pa.Array:
         filled = pc.greater(pc.binary_length(texts), 0).fill_null(False)
         data, text_bounds = joined_bytes(texts.filter(filled))
-        opens = np.zeros(len(data) + 1, bool)
-        if self.splits_at_words:
-            spaces = np.frombuffer(data, np.uint8) == _SPACE
-            opens[1:-1] = spaces[1:] & ~spaces[:-1]
+        codes, opens = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+        opens[1:-1] = self.cuts.take(codes[:-1].astype(np.uint16) << 8 | codes[1:])
         opens[text_bounds] = True
         unit_bounds = np.flatnonzero(opens)
         units = binary_array(data, unit_bounds).dictionary_encode()

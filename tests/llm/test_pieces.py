@@ -41,7 +41,7 @@ def test_the_trie_finds_every_key_at_every_place(keys, text):
     entries, data = {key.encode(): value for value, key in enumerate(keys)}, text.encode()
     starts = np.arange(len(data))
     found = DoubleArrayTrie.of(entries).matches(np.frombuffer(data, np.uint8), starts, np.full_like(starts, len(data)))
-    expected = [(at, at + len(key), value) for at in starts for key, value in entries.items() if data.startswith(key, at)]
+    expected = [(at, at + len(key), entries[key]) for at in starts for key in entries if data.startswith(key, at)]
     assert sorted(match for matches in found for match in zip(*matches)) == sorted(expected)
 
 
@@ -76,8 +76,8 @@ def test_ids_are_those_of_a_plain_search_over_each_whole_text(spark, model, tiny
 def test_every_text_decodes_exactly(spark, model):
     generator = random.Random(13)
     texts = ["".join(generator.choices(" \n\t▁aeth語ꙮ😀\x00", k=size)) for size in range(200)]
-    ids = encoded(spark, model, [*ODD_TEXTS, *texts, " lead", "trail  ", " " * 100, "word " * 200_000])
-    assert ids[:2] == [None, []]
+    texts += [" lead", "trail  ", " " * 100, "word " * 200_000, "語彙7x" * 100_000]
+    assert encoded(spark, model, [*ODD_TEXTS, *texts])[:2] == [None, []]
 
 
 def test_the_best_sum_beats_the_longest_piece_and_bytes_fill_the_gaps(spark):
