@@ -30,7 +30,7 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class FtrlSettings:
-    """A weight's learning rate is ``rate / (1 + root of its squared gradients)``; ``l1`` and ``l2`` are the penalties."""
+    """A weight's learning rate is ``rate / (1 + root of its squared gradients)``; ``l1`` and ``l2`` are penalties."""
 
     rate: float = 4.0
     l1: float = 0.05
@@ -45,7 +45,9 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
-def fit_ftrl(rows: SparseRows, targets: np.ndarray, classes: int, settings: FtrlSettings) -> tuple[np.ndarray, np.ndarray]:
+def fit_ftrl(
+    rows: SparseRows, targets: np.ndarray, classes: int, settings: FtrlSettings
+) -> tuple[np.ndarray, np.ndarray]:
     """The columns that keep a weight other than 0, and their weights for each class."""
     slots, columns = pd.factorize(rows.columns)
     rows = SparseRows(rows.bounds, slots, rows.values)

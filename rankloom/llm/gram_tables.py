@@ -24,7 +24,7 @@ _MESSAGES = f"{CELLS}, block long"
 
 @dataclass(frozen=True)
 class GramTable:
-    """Stored ``cells``, one for each of ``parts`` at most, whose rows have ``words`` key columns and then ``values``."""
+    """Stored ``cells``, at most one for each of ``parts``, whose rows have ``words`` key columns and ``values``."""
 
     cells: DataFrame
     parts: int

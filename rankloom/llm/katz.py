@@ -6,10 +6,11 @@ the mass that the discounts freed. No n-gram is pruned, and neither the applicat
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,11 @@ from rankloom.llm.gram_tables import GramTable, Question, consult
 from rankloom.llm.lexicon import END, MAX_LISTED_WORDS, START, Lexicon, ngrams
 from rankloom.llm.staging import staged
 from rankloom.llm.texts import DOC_ID, TEXT, text_slices
+from rankloom.operators.shaping import stack
+from rankloom.sources.store import Workspace
 
 _SCORES = f"{DOC_ID} long, n_tokens long, n_known long, base_score double, score double"
+_STORED = "katz_model"
 
 
 @dataclass(frozen=True)
@@ -76,7 +80,8 @@ class Smoothing:
         words, counts = frequencies[0], np.arange(frequencies.shape[1])
         # Chao's estimate of the number of unseen species.
         unseen = max(1, int(words[1]) * int(words[1] - 1) // (2 * int(words[2] + 1)))
-        return cls(discounts, tokens, int(words.sum()), float(words @ (counts - _discounted(counts, discounts[0]))), unseen)
+        freed = float(words @ (counts - _discounted(counts, discounts[0])))
+        return cls(discounts, tokens, int(words.sum()), freed, unseen)
 
     def probabilities(self, answers: Sequence[np.ndarray]) -> np.ndarray:
         """Each token's probability, from the unigram counts and then each longer order's contexts and counts."""
@@ -105,6 +110,32 @@ class KatzModel:
     counts: tuple[GramTable, ...]
     contexts: tuple[GramTable, ...] = ()
 
+    def store(self, workspace: Workspace) -> None:
+        """Keep the model beyond this run, as one table that is partitioned by what its cells hold."""
+        spark, tables = workspace.spark, {"counts": self.counts, "contexts": self.contexts}
+        cells = {f"{kind}{table.words}": table.cells for kind, each in tables.items() for table in each}
+        cells["lexicon"] = spark.createDataFrame(pa.table({"cell": pack(self.lexicon.listed.to_numpy()[None])}))
+        smoothing = asdict(self.smoothing) | {"discounts": [shares.tolist() for shares in self.smoothing.discounts]}
+        notes = {"settings": asdict(self.settings), "smoothing": smoothing, "parts": self.counts[0].parts}
+        workspace.table(_STORED).write(stack(cells, "content"), partition_by=["content"], notes=notes)
+
+    @classmethod
+    def load(cls, workspace: Workspace) -> "KatzModel":
+        """The model that was last stored in a workspace."""
+        cells, notes = workspace.table(_STORED).read(), workspace.table(_STORED).notes()
+        settings, smoothing = KatzSettings(**notes["settings"]), Smoothing(**notes["smoothing"])
+
+        def holding(content: str) -> DataFrame:
+            return cells.where(F.col("content") == content).drop("content")
+
+        return cls(
+            settings,
+            Lexicon(pd.Index(unpack(holding("lexicon").toArrow()["cell"], 1)[0])),
+            replace(smoothing, discounts=tuple(map(np.array, smoothing.discounts))),
+            tuple(GramTable(holding(f"counts{n}"), notes["parts"], n, 1) for n in range(1, settings.order + 1)),
+            tuple(GramTable(holding(f"contexts{n}"), notes["parts"], n, 2) for n in range(1, settings.order)),
+        )
+
     def questions(self) -> list[Question]:
         """What ``Smoothing.probabilities`` has to know about an n-gram."""
         asked = [Question(self.counts[0], slice(-1, None))]
@@ -235,5 +266,6 @@ def fit_katz_model(docs: DataFrame, settings: KatzSettings = KatzSettings()) ->
     )
     model = KatzModel(settings, lexicon, Smoothing.of(totals[:, 1:], int(totals[0, 0])), (unigrams,))
     for counts in longer:
-        model = replace(model, counts=(*model.counts, counts), contexts=(*model.contexts, _context_table(model, counts)))
+        contexts = _context_table(model, counts)
+        model = replace(model, counts=(*model.counts, counts), contexts=(*model.contexts, contexts))
     return model

@@ -40,7 +40,8 @@ class Lexicon:
         counts = staged(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
         total = counts.agg(F.sum("count")).first()[0] or 0
         frequent = counts.where(F.col("count") > total // max_listed).toArrow()
-        return cls(pd.Index(frequent.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy())), total
+        ranked = frequent.sort_by([("count", "descending"), ("word", "ascending")])
+        return cls(pd.Index(ranked["word"].to_numpy())), total
 
     def encode(self, texts: pa.Array, starts: int) -> np.ndarray:
         """The codes of all texts in a row, each text behind ``starts`` start marks and before one end mark."""

@@ -77,7 +77,7 @@ def mark_repeated_lines(docs: DataFrame, output: str = "dedup", window_lines: in
         removed_list.alias("removed_lines"),
     )
     return (
-        docs.join(firsts.hint("shuffle_hash"), _identity() == F.col(document), "left")
+        docs.join(firsts, _identity() == F.col(document), "left")
         .withColumn(lines, F.split(TEXT, "\n"))
         .withColumn(removed, F.array_distinct(covered))
         .select(*own_columns(docs.drop(output)), result.alias(output))

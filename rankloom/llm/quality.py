@@ -58,9 +58,10 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     word_bytes = run_sums(lengths, words.bounds)
     per_byte, per_word, per_line = 1 / np.maximum([word_bytes, word_counts, np.bincount(line_text, minlength=count)], 1)
     repeated_words, top_word = _repetition(word_text, words.codes, count)
+    characters = (byte_mask(data, members.encode()) for members in _CHARACTER_CLASSES.values())
     sizes = [word_counts, word_bytes * per_word, word_counts * per_line]
     shares = [
-        *(run_sums(byte_mask(data, kind.encode()), bounds, np.int32) * per_byte for kind in _CHARACTER_CLASSES.values()),
+        *(run_sums(mask, bounds, np.int32) * per_byte for mask in characters),
         run_sums(lengths <= _SHORT_WORD_BYTES, words.bounds, np.int32) * per_word,
         repeated_words * per_word,
         top_word * per_word,

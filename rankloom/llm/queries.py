@@ -37,19 +37,21 @@ def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Co
 
 
 def _verdicts(rows: DataFrame, held_out: Column, score: Column) -> DataFrame:
-    return rows.select(DOC_ID, held_out, score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = rows.select(DOC_ID, held_out, score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, learned from the labels outside a held-out fifth."""
     docs, held_out = _documents(spark, data_dir), _fold(5, 0)
-    return _verdicts(docs, held_out, fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic", held_out)).score())
+    model = fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic", held_out))
+    return _verdicts(docs, held_out, model.score())
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good prose, learned from the labels outside a held-out third."""
-    held_out = _fold(3, 1)
-    measured = staged(_documents(spark, data_dir).select(DOC_ID, document_statistics().alias("statistics")), "statistics")
+    docs, held_out = _documents(spark, data_dir), _fold(3, 1)
+    measured = staged(docs.select(DOC_ID, document_statistics().alias("statistics")), "statistics")
     labels = binary_labels(_training_labels(spark, data_dir, "quality", held_out))
     return _verdicts(measured, held_out, fit_quality_model(measured.join(labels, DOC_ID)).score())
 

@@ -14,13 +14,13 @@ BENCHMARK_CONTAMINATION = f"""
         FROM (SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words FROM benchmark) WHERE len(words) > 0
     ),
     windows AS (
-        SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS first,
-               unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-        FROM docs, (SELECT DISTINCT width FROM phrases)
+        SELECT doc_id, unnest(firsts) AS first,
+               unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN firsts]) AS phrase
+        FROM (SELECT *, range(1, len(words) - width + 2) AS firsts FROM docs, (SELECT DISTINCT width FROM phrases))
     ),
     hits AS (
         SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id))) AS items
-        FROM (SELECT doc_id, item_id, unnest(range(first, first + width)) AS place FROM windows JOIN phrases USING (phrase))
+        FROM (SELECT *, unnest(range(first, first + width)) AS place FROM windows JOIN phrases USING (phrase))
         GROUP BY doc_id
     )
     SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
@@ -34,7 +34,7 @@ DEDUPLICATED_LINES = """
         FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
     ),
     windows AS (
-        SELECT doc_id, place, list(line) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS passage FROM lines
+        SELECT *, list(line) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS passage FROM lines
     ),
     later AS (
         SELECT doc_id, place FROM windows
@@ -43,7 +43,8 @@ DEDUPLICATED_LINES = """
     ),
     covered AS (SELECT DISTINCT doc_id, unnest(range(place - 2, place + 1)) AS place, true AS gone FROM later)
     SELECT doc_id,
-           IF(count(line) = 0, NULL, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (gone IS NULL), '')) AS text,
+           IF(count(line) = 0, NULL, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (gone IS NULL), ''))
+               AS text,
            count(line) AS n_lines, count(gone) AS n_removed
     FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN covered USING (doc_id, place) GROUP BY doc_id
 """

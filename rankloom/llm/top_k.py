@@ -19,6 +19,8 @@ from rankloom.llm.arrays import bounds_of, owners, ranges
 VEC_ID = "vec_id"
 VECTOR = "vector"
 
+_WINNERS = f"query_id long, {VEC_ID} long, score long"
+
 # Queries whose bounds are kept in one matrix. The fewer they are, the sooner they all give a candidate up.
 _QUERIES_TOGETHER = 32
 
@@ -164,7 +166,7 @@ def top_inner_products(
         _dealt(queries, "block", blocks, "shard", shards)
         .groupBy("shard", "block")
         .cogroup(_dealt(candidates, "shard", shards, "block", blocks).groupBy("shard", "block"))
-        .applyInArrow(lambda block, shard: _search_shard(block, shard, width, k), "query_id long, vec_id long, score long")
+        .applyInArrow(lambda block, shard: _search_shard(block, shard, width, k), _WINNERS)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), VEC_ID))
     return winners.select("query_id", rank.alias("rank"), VEC_ID, "score").where(F.col("rank") <= k)

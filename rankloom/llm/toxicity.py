@@ -142,7 +142,8 @@ class _Trainer:
             weights -= model.settings.learning_rate * SOLVERS["adam"].direction(gradient, memory, self._steps)
         by_word = np.stack([np.bincount(places, column.ravel()) for column in np.moveaxis(by_vector, 2, 0)], axis=1)
         rows, slots = inputs.links(distinct)
-        np.subtract.at(model.embeddings, rows, model.settings.embedding_rate * by_word.reshape(2 * len(distinct), -1)[slots])
+        by_input = by_word.reshape(2 * len(distinct), -1)
+        np.subtract.at(model.embeddings, rows, model.settings.embedding_rate * by_input[slots])
 
 
 def train_network(sample: pa.Table, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:

@@ -39,7 +39,7 @@ def all_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _occurrences(sample: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each slice of the texts: the keys of its features, and their (feature, text) in each text's distinct words."""
+    """For each slice of texts: the keys of its features, and their (feature, text) in each text's distinct words."""
     for rows in text_slices(sample.to_batches(), _SLICE_BYTES):
         words = Words.split(rows[TEXT], ASCII_NON_ALPHANUMERIC)
         holders, keys = all_features(words)

@@ -60,12 +60,12 @@ def scanned(text: str | None, items: list[tuple], width: int) -> tuple:
     return len(words), spans, sorted(map(str, item_ids - {None})), len(hit)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 700, "block_bytes": 200}], ids=["one pass", "many shards and blocks"])
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 700, "block_bytes": 200}], ids=["one pass", "many passes"])
 def test_spans_and_items_are_those_of_a_scan(spark, sizes):
     generator = random.Random(2)
 
     def text(words: int) -> str:
-        return "".join(generator.choice([" ", ", ", "\n_"]) + generator.choice("a A b é É 😀 7".split()) for _ in range(words))
+        return "".join(generator.choice([" ", ", ", "\n_"]) + generator.choice("aAbéÉ😀7") for _ in range(words))
 
     items = [(item_id, text(3 + item_id % 8)) for item_id in range(5, 25)]
     items += [items[0], (30, items[1][1]), (None, text(9)), (31, None), (32, "?!"), (33, "x"), (34, "end start")]

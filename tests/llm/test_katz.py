@@ -8,7 +8,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from rankloom.llm.katz import KatzSettings, fit_katz_model, good_turing_discounts
+from rankloom.llm.katz import KatzModel, KatzSettings, fit_katz_model, good_turing_discounts
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents_of, spaced_words, with_clashing_columns
 
@@ -64,9 +64,10 @@ TRAINING = [*zipf_texts(90, 5), *ODD_TEXTS, *["always The same"] * 30]
     [KatzSettings(order=1), KatzSettings(), KatzSettings(order=3, block_bytes=3_000, part_tokens=200, listed_words=50)],
     ids=["unigrams", "bigrams", "trigrams in small parts"],
 )
-def test_scores_are_those_of_the_plain_model(spark, settings):
+def test_scores_are_those_of_the_plain_model(spark, workspace, settings):
     texts = [*TRAINING, *zipf_texts(20, 6), "always new", " ".join(zipf_texts(200, 7))]
-    model = fit_katz_model(with_clashing_columns(documents_of(spark, list(enumerate(TRAINING)))), settings)
+    fit_katz_model(with_clashing_columns(documents_of(spark, list(enumerate(TRAINING)))), settings).store(workspace)
+    model = KatzModel.load(workspace)
     found = rows_of(model.score(with_clashing_columns(documents_of(spark, list(enumerate(texts))))))
 
     probability, words = plain_katz(TRAINING, settings.order)

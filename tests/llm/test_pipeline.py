@@ -29,7 +29,8 @@ PLANTED = {
 
 def write_tables(spark, folder, texts: list[tuple]) -> str:
     rows = [(doc_id, text, None if doc_id == 12 else "aa", len(text or "")) for doc_id, text in texts]
-    with_clashing_columns(documents_of(spark, rows, ", lang string, n_chars long")).write.parquet(f"{folder}/documents.parquet")
+    docs = with_clashing_columns(documents_of(spark, rows, ", lang string, n_chars long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     small_table(spark, [(1, QUESTION)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 

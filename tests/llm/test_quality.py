@@ -52,9 +52,10 @@ def test_held_out_junk_is_told_from_prose_and_odd_texts_get_a_score(spark):
     model = fit_quality_model(measured(spark, 300, 25))
     scored = measured(spark, 200, 26).select("label", model.score()).collect()
     assert np.mean([label == (score >= 0.5) for label, score in scored]) > 0.98
-    odd = with_clashing_columns(documents_of(spark, [(None, text) for text in [*ODD_TEXTS * 2, "long text\n" * 300_000]]))
+    texts = [*ODD_TEXTS * 2, "long text\n" * 300_000]
+    odd = with_clashing_columns(documents_of(spark, [(None, text) for text in texts]))
     scores = [score for (score,) in odd.select(model.score(document_statistics())).collect()]
-    assert len(scores) == 2 * len(ODD_TEXTS) + 1 and all(0 <= score < 0.5 for score in scores)
+    assert len(scores) == len(texts) and all(0 <= score < 0.5 for score in scores)
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([1, 1], 0.75), ([0, 1], 0.5)])

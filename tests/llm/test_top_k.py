@@ -1,5 +1,7 @@
 """No-random-access search against scoring every pair."""
 
+from operator import mul
+
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
@@ -17,7 +19,7 @@ def vectors_of(spark, rows: list[tuple]):
 def all_scored(queries: list[tuple], candidates: list[tuple], k: int) -> list[tuple]:
     results = []
     for query_id, query in sorted(queries):
-        scores = [(-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        scores = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
         results += [(query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(sorted(scores)[:k], start=1)]
     return results
 
@@ -42,10 +44,9 @@ def test_reading_stops_early_and_the_winners_are_then_completed():
 
 
 def test_few_or_no_candidates_give_short_rankings(spark):
-    rows = [(1, [1, 2]), (2, [3, -4])]
-    assert rows_of(top_inner_products(vectors_of(spark, rows), vectors_of(spark, rows))) == [(1, 1, 2, -5), (2, 1, 1, -5)]
-    assert top_inner_products(vectors_of(spark, rows), vectors_of(spark, [])).collect() == []
-    assert top_inner_products(vectors_of(spark, []), vectors_of(spark, rows)).collect() == []
+    two, none = vectors_of(spark, [(1, [1, 2]), (2, [3, -4])]), vectors_of(spark, [])
+    assert rows_of(top_inner_products(two, two)) == [(1, 1, 2, -5), (2, 1, 1, -5)]
+    assert top_inner_products(two, none).collect() == top_inner_products(none, two).collect() == []
 
 
 def test_scores_beyond_64_bits_are_refused(spark):

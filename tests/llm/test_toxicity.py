@@ -49,7 +49,8 @@ def test_gradients_match_finite_differences():
     for values, gradient in zip([*network, vectors], [*gradients, by_vector]):
         for index in np.ndindex(values.shape):
             values[index] += 1e-7
-            assert slopes @ (network.run(vectors, present)[0] - logits) / 1e-7 == pytest.approx(gradient[index], abs=1e-5)
+            change = network.run(vectors, present)[0] - logits
+            assert slopes @ change / 1e-7 == pytest.approx(gradient[index], abs=1e-5)
             values[index] -= 1e-7
     assert network.run(vectors[:3, 2:3], present[:3, 2:3])[0] == pytest.approx(logits[2])
 
