@@ -7,7 +7,6 @@ import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from rankloom.llm.arrays import bounds_of, list_array, owners, ranges, row_keys, run_sums, scramble, struct_array
 from rankloom.llm.cells import CELLS, deal, part_count, unpack
