@@ -34,8 +34,6 @@ from rankloom.operators.ordering import number_rows
 from rankloom.schema import SUBSET, TRAIN, ListColumns
 from rankloom.sources.scratch import cut_lineage, enable_checkpoints, scratch_folder
 
-# A list is cut into segments if it would fill more than this share of a block; the setting can lower that.
-_SEGMENT_SHARE = 1 / 8
 SEGMENT_ROWS_SETTING = "spark.rankloom.segmentRows"
 
 # A task is worth starting for this many rows, and holds no more than about this many feature values.
@@ -261,14 +259,16 @@ def pack_lists(
     block_rows: int,
     prepare: Callable[[Block], Block] = lambda block: block,
     parallelism: int | None = None,
+    segment_share: float = 1 / 8,
 ) -> Blocks:
     """Pack the labelled lists into blocks of about ``block_rows`` rows, with ideal DCGs taken at ``cutoff``.
 
     ``prepare`` may turn each block into a trainer's own form before it is stored. Data that would fit fewer tasks
-    is still spread over ``parallelism`` of them, by default one for each core.
+    is still spread over ``parallelism`` of them, by default one for each core. A list is cut into segments if it
+    would fill more than ``segment_share`` of a block; ``SEGMENT_ROWS_SETTING`` can lower that.
     """
     spark, columns, width = data.rows.sparkSession, data.columns, len(data.feature_names)
-    segment_rows = min(int(block_rows * _SEGMENT_SHARE), int(spark.conf.get(SEGMENT_ROWS_SETTING, str(block_rows))))
+    segment_rows = min(int(block_rows * segment_share), int(spark.conf.get(SEGMENT_ROWS_SETTING, str(block_rows))))
     held_out = F.col(SUBSET) != TRAIN if data.is_split() else F.lit(False)
     rows = data.labelled().select(columns.query, columns.order, columns.label, columns.features, held_out)
     rows = rows.toDF("query", "order", "label", "features", "held_out")

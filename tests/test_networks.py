@@ -111,16 +111,11 @@ def contrary_lists() -> list[Example]:
     return examples
 
 
-@pytest.mark.parametrize(
-    ("segment_rows", "block_rows"), [(1_024, 8_192), (100, 8_192), (30, 240)], ids=["whole", "segments", "turns"]
-)
-def test_a_pair_counts_the_same_in_a_long_list_as_in_a_short_one(
-    spark, as_if_large, monkeypatch, segment_rows, block_rows
-):
+@pytest.mark.parametrize("block_rows", [32_768, neural.PAIR_BLOCK_ROWS, 640], ids=["whole", "segments", "turns"])
+def test_a_pair_counts_the_same_in_a_long_list_as_in_a_short_one(spark, monkeypatch, block_rows):
     examples = contrary_lists()
     monkeypatch.setattr(neural, "PAIR_BLOCK_ROWS", block_rows)
-    with as_if_large(segment_rows):
-        network = fit_network(ranking_set(spark, examples, 2), NetworkSettings(epochs=5)).model
+    network = fit_network(ranking_set(spark, examples, 2), NetworkSettings(epochs=5)).model
     better, worse = np.array([(one.row_id, other.row_id) for one, other, _ in all_pairs(examples)]).T
     scores = forward(network.layers, network.inputs.apply(np.array([row.features for row in examples])))[-1]
     # The best that any model can do is to give the 2.8% of contrary pairs just that probability.
