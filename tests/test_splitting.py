@@ -83,7 +83,7 @@ def test_subsets_reload_with_their_names_and_a_lost_one_is_reported(spark, tiny_
     subsets = ModelSubsets.load(workspace)
     assert (len(subsets.feature_names), subsets.categorical_indices) == (53, [0, 1, 4, 47, 48, 49])
     assert subsets.subset("test").count() == test.count()
-    shutil.rmtree(next(Path(workspace.root).glob("model_subsets/*/subset=validation")))
+    shutil.rmtree(next(Path(workspace.root).glob("model_subsets/*/*/subset=validation")))
     with pytest.raises(MissingTableError, match="validation"):
         ModelSubsets.load(workspace)
 
