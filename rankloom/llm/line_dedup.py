@@ -80,7 +80,8 @@ def mark_repeated_lines(docs: DataFrame, output: str = "dedup", window_lines: in
         docs.join(firsts, _identity() == F.col(document), "left")
         .withColumn(lines, F.split(TEXT, "\n"))
         .withColumn(removed, F.array_distinct(covered))
-        .select(*own_columns(docs.drop(output)), result.alias(output))
+        # A filter cannot move below a generator. There it would split the text again for every line.
+        .select(*own_columns(docs.drop(output)), F.explode(F.array(result)).alias(output))
     )
 
 

@@ -42,3 +42,8 @@ def test_repeated_rows_agree_and_rows_without_an_id_come_last(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents_of(spark, [])).collect() == []
+
+
+def test_a_filter_on_the_result_does_not_split_the_text_again(spark, capsys):
+    remove_repeated_lines(documents_of(spark, [(1, "a")])).where("text <> ''").explain()
+    assert capsys.readouterr().out.count("split(") == 2
