@@ -15,10 +15,10 @@ from rankloom.llm.texts import ASCII_NON_ALPHANUMERIC, TEXT, Words, text_slices
 # The lengths, in UTF-8 bytes, of the character n-grams of a word between its boundary marks.
 GRAM_LENGTHS = (4, 5, 6, 7)
 
-_CONFIDENCE_Z = 3.0
+_CONFIDENCE_Z = 2.0
 
 # A text is put down to the features that have at least this share of the strongest evidence in it.
-_CREDITED_SHARE = 0.7
+_CREDITED_SHARE = 0.6
 _LEAST_CREDITS = 3
 
 _SLICE_BYTES = 1 << 19
