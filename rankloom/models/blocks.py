@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 
 from rankloom.models.ranking_set import RankingSet
 from rankloom.models.records import FAN_IN, Sums, as_matrix, grand_total
-from rankloom.operators.joins import Lookup, attach
+from rankloom.operators.joins import Lookup
 from rankloom.operators.ndcg import ideal_dcg
 from rankloom.operators.ordering import number_rows
 from rankloom.schema import SUBSET, TRAIN, ListColumns
+from rankloom.session import concurrently
 from rankloom.sources.scratch import cut_lineage, enable_checkpoints, scratch_folder
 
 SEGMENT_ROWS_SETTING = "spark.rankloom.segmentRows"
@@ -141,7 +142,7 @@ class Summary:
 
 @dataclass
 class Blocks:
-    """A packed ranking set. ``packed`` and ``states`` map the place of a block to some of its fields.
+    """A packed ranking set. ``packed``, ``states`` and ``around`` map the place of a block to some of its fields.
 
     The blocks of a task are dealt to a number of ``turns``. No list has more segments than ``most_segments``, and
     none is held out unless ``holds_out``.
@@ -153,10 +154,22 @@ class Blocks:
     most_segments: int
     holds_out: bool
     states: RDD | None = None
+    around: RDD | None = None
+
+    def surrounded(self, summary: Summary | None) -> "Blocks":
+        """The same blocks, each segment with the summaries before and after it. All their passes share one exchange."""
+        if summary is None or self.most_segments <= 1:
+            return self
+
+        def summarize(placed: Iterator[tuple]) -> Iterator[tuple]:
+            return ((*place[2:], place, summary.of(block)) for place, block in placed if place[2])
+
+        around = _surroundings(self._placed().mapPartitions(summarize), self.most_segments, summary)
+        return replace(self, around=around.partitionBy(self.packed.getNumPartitions(), _TASK_OF))
 
     def total(self, work: Callable[[Iterator[Block]], Iterable[Sums]], summary: Summary | None = None) -> Sums | None:
         """One pass: add up all that ``work`` yields for each task's blocks; None if it yields nothing."""
-        return grand_total(self._placed(summary).values().mapPartitions(work))
+        return grand_total(self.surrounded(summary)._placed().values().mapPartitions(work))
 
     def advance(self, step: Callable[[Block], tuple[dict, Sums]], summary: Summary, checkpoint: bool) -> Sums | None:
         """One pass over ``cached`` blocks in which ``step`` gives each a new ``state``, and sums to add up.
@@ -164,8 +177,8 @@ class Blocks:
         Only the states are stored anew. If an executor is lost, its states are recomputed from the last pass that
         asked for a ``checkpoint``.
         """
-        earlier = self.states
-        self.states = self._placed(summary).mapValues(lambda block: dict(zip(("state", "sums"), step(block))))
+        earlier, placed = self.states, self.surrounded(summary)._placed()
+        self.states = placed.mapValues(lambda block: dict(zip(("state", "sums"), step(block))))
         self.states.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if checkpoint:
             self.states.checkpoint()
@@ -174,9 +187,9 @@ class Blocks:
         finally:
             _release(earlier)
 
-    def by_turn(self, summary: Summary) -> list[RDD[list[Block]]]:
+    def by_turn(self) -> list[RDD[list[Block]]]:
         """For each turn, the blocks that each task has in it. Turns are stored apart, so each reads only its own."""
-        lanes = self._placed(summary).values().mapPartitions(
+        lanes = self._placed().values().mapPartitions(
             lambda blocks: ((turn, list(lane)) for turn, lane in groupby(blocks, attrgetter("turn")))
         )
         if self.turns == 1:
@@ -199,16 +212,9 @@ class Blocks:
             _release(self.packed)
             _release(self.states)
 
-    def _placed(self, summary: Summary | None = None) -> RDD[tuple[tuple, Block]]:
-        """The blocks by place, with their states; given a ``summary``, segments also with what surrounds them."""
-        parts = [part for part in (self.states, self.packed) if part is not None]
-        if summary is not None and self.most_segments > 1:
-
-            def summarize(placed: Iterator[tuple]) -> Iterator[tuple]:
-                return ((*place[2:], place, summary.of(block)) for place, block in placed if place[2])
-
-            around = _surroundings(self._placed().mapPartitions(summarize), self.most_segments, summary)
-            parts.insert(0, around.partitionBy(self.packed.getNumPartitions(), _TASK_OF))
+    def _placed(self) -> RDD[tuple[tuple, Block]]:
+        """The blocks by place, each with all its fields."""
+        parts = [part for part in (self.around, self.states, self.packed) if part is not None]
         # A union of RDDs with one partitioner appends their partitions pairwise, without a shuffle.
         return reduce(RDD.union, parts).mapPartitions(_assemble, preservesPartitioning=True)
 
@@ -304,10 +310,13 @@ def pack_lists(
 def _cut_into_segments(rows: DataFrame, segment_rows: int, cutoff: int) -> DataFrame:
     """Give the rows of long lists their ``index``, their ``segment`` and the list's ``idcg``."""
     rows = cut_lineage(rows)
-    indexed = number_rows(rows, ["query"], ["order"], "index", start=0)
-    ideals = ideal_dcg(rows, ListColumns("query", "order"), cutoff)
+    indexed, ideals = concurrently(
+        rows.sparkSession,
+        lambda: number_rows(rows, ["query"], ["order"], "index", start=0),
+        lambda: Lookup.of(ideal_dcg(rows, ListColumns("query", "order"), cutoff), ["query"]),
+    )
     return (
-        attach(indexed, ideals, ["query"], salt_by="order")
+        ideals.join(indexed, salt_by="order")
         .fillna(0.0, "idcg")
         .selectExpr("*", "string(query) AS list_id", f"index div {segment_rows} AS segment")
     )

@@ -16,6 +16,7 @@ from rankloom.models.trees import Tree, TreeEnsemble, split_counts
 from rankloom.operators.ndcg import DEFAULT_CUTOFF, mean_ndcg
 from rankloom.operators.shaping import present
 from rankloom.schema import SUBSET
+from rankloom.session import concurrently
 from rankloom.sources.store import Workspace, short_key
 
 logger = logging.getLogger(__name__)
@@ -38,8 +39,11 @@ def train_network(
 ) -> NetworkFit:
     """Train a network; store it and its loss per epoch."""
     fit = fit_network(data, settings, standardize)
-    store_model(fit.model, workspace)
-    workspace.store(training_curve=fit.curve_table(workspace.spark))
+    concurrently(
+        workspace.spark,
+        lambda: store_model(fit.model, workspace),
+        lambda: workspace.store(training_curve=fit.curve_table(workspace.spark)),
+    )
     return fit
 
 
