@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from itertools import product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -78,17 +79,16 @@ def test_bad_lines_are_kept_whole_with_their_first_fault(checked):
 
 
 def test_the_shortcut_for_plain_lines_agrees_with_the_full_check(spark, monkeypatch):
-    def nearly_plain(sql_type: str):
-        """Fields that the shortcut accepts, and the same with many more digits."""
-        plain = st.from_regex(re.sub(r"(?<=[*?}])\+", "", csv_lines._PLAIN_SHAPES[sql_type]), fullmatch=True)
-        return st.builds(str.__add__, plain, st.sampled_from([""] * 6 + ["9" * 10, "9" * 400]))
-
+    # Hypothesis cannot draw from possessive quantifiers; the greedy ones accept at least as much.
+    shapes = [re.sub(r"(?<=[*?}])\+", "", csv_lines._PLAIN_SHAPES[sql_type]) for sql_type in COLUMNS.values()]
     texts = set()
 
-    @given(st.tuples(*map(nearly_plain, COLUMNS.values())).map(",".join))
-    @settings(max_examples=300, deadline=None, suppress_health_check=[HealthCheck.too_slow])
-    def gather(text):
-        texts.add(text)
+    @given(st.tuples(*(st.from_regex(shape, fullmatch=True) for shape in shapes)))
+    @settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
+    def gather(fields):
+        """A line that the shortcut accepts, and the same with more digits in each field in turn."""
+        for place, digits in product(range(len(fields)), (0, 1, 10, 400)):
+            texts.add(",".join([*fields[:place], fields[place] + "9" * digits, *fields[place + 1 :]]))
 
     gather()
     rows = [(line_id, "log.csv", text) for line_id, text in enumerate(texts)]
@@ -96,7 +96,7 @@ def test_the_shortcut_for_plain_lines_agrees_with_the_full_check(spark, monkeypa
     with_shortcut = rows_of(check_lines(lines, COLUMNS))
     monkeypatch.setattr(csv_lines, "_PLAIN_SHAPES", dict.fromkeys(csv_lines._PLAIN_SHAPES, "never"))
     assert with_shortcut == rows_of(check_lines(lines, COLUMNS))
-    assert {row[-1] for row in with_shortcut} >= {None, "price"}
+    assert {row[-1] for row in with_shortcut} == {None, *COLUMNS}
 
 
 def test_files_are_read_by_their_own_headers_or_refused_whole(spark, tmp_path, configured):
