@@ -14,6 +14,7 @@ from rankloom.operators.joins import Lookup, attach
 from rankloom.operators.ordering import running_totals
 from rankloom.schema import HOTEL, ROW_ID, SEARCH
 from rankloom.sources.scratch import cut_lineage
+from rankloom.sources.tables import small_table
 
 # The spellings of a missing value.
 _MISSING = ("", "NULL", "NaN")
@@ -43,30 +44,53 @@ _PLAIN_SHAPES = {
 _FIELD = r'(?:"((?:[^"]++|"")*+)"|([^,]*+)),'
 
 _LINE_COLUMNS = ("line_id", "file_name", "raw_line")
+_SPLIT = ("file_path", "file_block_start")
 _WITHOUT_RETURN = r"IF(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)"
 
 BAD_HEADER = "bad_header"
 ABSENT_COLUMNS = "absent_columns"
 
 
+def _pinned_scan(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files with their file and split. Every evaluation deals the same splits to the same tasks.
+
+    Spark sizes splits by the settings of the session that opened the files, and by the cores it has at the time.
+    So they are opened in a copy of the session, which has that number fixed and which nobody can change.
+    """
+    reader = spark.newSession()
+    settings = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)} | spark.conf.getAll
+    for name, value in settings.items() - reader.conf.getAll.items():
+        if reader.conf.isModifiable(name) or not name.startswith("spark."):
+            reader.conf.set(name, value)
+    lines = reader.read.text(path, lineSep="\n").select(
+        F.col("value").alias("raw_line"), *(f"_metadata.{name}" for name in (*_SPLIT, "file_name"))
+    )
+    # A union belongs to the session of its first table.
+    return small_table(spark, [], lines.schema.toDDL()).union(lines)
+
+
 def read_lines(spark: SparkSession, path: str, skip: str | None = None) -> DataFrame:
-    """The lines of text files, except those equal to ``skip``, as line_id, file_path, file_name and raw_line.
+    """The lines of text files, except those equal to ``skip``: line_id, file_path, file_name, raw_line, opens_file.
 
     ``line_id`` counts from 1 through the files in name order, so it is the same on every read. No line is
-    shuffled: a task numbers its lines as it reads them, and each file split is then shifted into place.
+    shuffled or stored: one scan counts the lines of each file split, and in any later one a task numbers its lines
+    as it reads them and shifts them into place. The files must not change while the result is in use.
     """
-    split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("value").alias("raw_line"), *(f"_metadata.{name}" for name in (*split, "file_name"))
-    )
+    lines = _pinned_scan(spark, path)
     if skip is not None:
         lines = lines.where(F.col("raw_line") != skip)
-    # Another scan could split the files differently; the checkpoint fixes the numbers for both readers.
-    lines = cut_lineage(lines.withColumn("arrival", F.monotonically_increasing_id()))
-    splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("arrival").alias("first_arrival"))
-    shifts = running_totals(splits, [], split, {"lines": F.col("size")})
-    shifted = attach(lines, shifts.selectExpr(*split, "lines_before - first_arrival AS shift"), split, "arrival")
-    return shifted.selectExpr("arrival + shift + 1 AS line_id", "file_path", "file_name", "raw_line")
+    lines = lines.withColumn("arrival", F.monotonically_increasing_id())
+    splits = cut_lineage(lines.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.min("arrival").alias("first")))
+    shifts = running_totals(splits, [], _SPLIT, {"lines": F.col("size")}).selectExpr(
+        *_SPLIT, "lines_before - first AS shift", "min(lines_before) OVER (PARTITION BY file_path) AS before_file"
+    )
+    return attach(lines, shifts, _SPLIT, "arrival").selectExpr(
+        "arrival + shift + 1 AS line_id",
+        "file_path",
+        "file_name",
+        "raw_line",
+        "arrival + shift = before_file AS opens_file",
+    )
 
 
 def _fields(text: Column) -> Column:
@@ -109,8 +133,7 @@ def check_lines(
 
 def _file_layouts(lines: DataFrame, names: Sequence[str], optional: Collection[str]) -> DataFrame:
     """Per ``file_path``, its ``header`` line and what that says: the ``places`` of the names, or its ``faults``."""
-    headers = lines.groupBy("file_path").agg(F.min("line_id").alias("header_id"))
-    first = attach(lines, headers, ["file_path"], "line_id").where("line_id = header_id")
+    first = lines.where("opens_file")
     fields = _fields(F.regexp_replace(F.expr(_WITHOUT_RETURN), "^\ufeff", ""))
     given, known = F.col("given"), F.lit(list(names))
     repeated = F.filter(given, lambda name, place: F.array_position(given, name) <= place)
@@ -118,7 +141,6 @@ def _file_layouts(lines: DataFrame, names: Sequence[str], optional: Collection[s
     faults = F.array_distinct(F.concat(repeated, F.array_except(given, known), lacking))
     return first.withColumn("given", F.slice(fields, 1, F.size(fields) - 1)).select(
         "file_path",
-        "header_id",
         F.array_join(given, ",").alias("header"),
         F.size(given).alias("width"),
         F.transform(known, lambda name: F.array_position(given, name).cast("int") - 1).alias("places"),
@@ -139,7 +161,7 @@ def check_lines_by_header(
     """
     columns = {ROW_ID: "bigint", **columns}
     layouts = Lookup.of(_file_layouts(lines, list(columns), optional), ["file_path"], 4 * len(columns))
-    text, is_header = F.expr(_WITHOUT_RETURN), F.col("line_id") == F.col("header_id")
+    text, is_header = F.expr(_WITHOUT_RETURN), F.col("opens_file")
     is_data = ~is_header & (text != "") & (text != F.col("header"))
     in_order = ", ".join(f"coalesce(get(given, places[{index}]), '')" for index in range(len(columns)))
     split = (

@@ -2,6 +2,8 @@
 
 import re
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 from itertools import product
 
 import pytest
@@ -10,6 +12,7 @@ from hypothesis import strategies as st
 
 from rankloom.sources import csv_lines
 from rankloom.sources.csv_lines import accepted_rows, check_lines, check_lines_by_header, read_lines, rejected_lines
+from rankloom.sources.scratch import shared_root
 from rankloom.sources.submission import read_submission, write_submission
 from rankloom.sources.tables import small_table
 from tests.builders import rows_of
@@ -134,6 +137,27 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path, configured
         assert rows_of(read_lines(spark, str(tmp_path)), "line_id", "raw_line") == list(enumerate(texts, start=1))
 
 
+def test_lines_are_not_stored_and_keep_their_numbers_at_any_split_size(spark, tmp_path, configured, as_if_large):
+    texts = [f"{number} {'x' * 300}" for number in range(9_000)]
+    for part in range(3):
+        (tmp_path / f"{part}.csv").write_text("\n".join(texts[part * 3_000 : (part + 1) * 3_000]))
+    (tmp_path / "1-empty.csv").touch()
+    shared = Path(urlparse(shared_root(spark)).path)
+    earlier = set(shared.rglob("*"))
+    with configured({"spark.sql.files.maxPartitionBytes": 200_000, "spark.sql.files.openCostInBytes": 1}):
+        lines = read_lines(spark, str(tmp_path))
+        with as_if_large(10):
+            shuffled = read_lines(spark, str(tmp_path))
+    assert 0 < sum(path.stat().st_size for path in set(shared.rglob("*")) - earlier if path.is_file()) < 100_000
+    assert lines.sparkSession is spark
+
+    expected = [(number + 1, text, number % 3_000 == 0) for number, text in enumerate(texts)]
+    with configured({"spark.sql.files.maxPartitionBytes": 70_000, "spark.sql.files.minPartitionNum": 50}):
+        for read in (lines, shuffled):
+            assert rows_of(read, "line_id", "raw_line", "opens_file") == expected
+        assert rows_of(lines.where("file_name = '2.csv' AND raw_line LIKE '7000 %'"), "line_id") == [(7_001,)]
+
+
 def test_a_ranking_keeps_its_order_across_files_and_earlier_outputs_stay(spark, tmp_path, as_if_large):
     rows = [(row_id, row_id % 3 + 9, row_id % 50, float(row_id % 7)) for row_id in range(300)]
     scored = small_table(spark, rows, "row_id bigint, srch_id bigint, prop_id bigint, score double").repartition(3)
