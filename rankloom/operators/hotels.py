@@ -59,7 +59,12 @@ class HotelRates:
     @classmethod
     def from_counts(cls, counts: DataFrame) -> "HotelRates":
         """The rates for a table from ``outcome_counts``."""
-        table = cut_lineage(with_rates(counts))
+        return cls.from_table(with_rates(counts))
+
+    @classmethod
+    def from_table(cls, hotels: DataFrame) -> "HotelRates":
+        """The rates in a table with one row per hotel. It is computed once, and ``lookup`` has all its columns."""
+        table = cut_lineage(hotels)
         size, *priors = table.agg(F.count("*"), *map(F.avg, RATE_FEATURES)).first()
         return cls(Lookup(table, [HOTEL], size), dict(zip(RATE_FEATURES, priors)))
 
