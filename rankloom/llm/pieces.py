@@ -30,6 +30,19 @@ _FALLBACK = -1
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
+def as_log_scores(scores: np.ndarray) -> np.ndarray:
+    """The log probabilities that the scores of a vocabulary's ordinary pieces stand for.
+
+    A unigram vocabulary has them already. A BPE vocabulary has whole numbers, which only order its pieces by
+    frequency; summed, they would prefer several common fragments to any whole word. So these are replaced by the
+    probability of their rank under Zipf's law, ties ranking in the given order.
+    """
+    if np.any(scores % 1):
+        return scores
+    weights = 1 / (np.argsort(np.argsort(-scores, kind="stable")) + 1)
+    return np.log(weights / weights.sum())
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """A vocabulary of pieces with log scores.
@@ -75,7 +88,7 @@ class PieceModel:
     def load(cls, path: str | None = None) -> "PieceModel":
         """The pieces and scores of a SentencePiece file, by default the one in the folder ``TOKENIZER_DIR``.
 
-        The file's scores are the log scores, whichever algorithm made them. Its normalization rules are not applied.
+        The file may be of either algorithm; see ``as_log_scores``. Its normalization rules are not applied.
         """
         file = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE))
 
@@ -83,7 +96,12 @@ class PieceModel:
             reserved = file.is_control(piece_id) or file.is_unknown(piece_id) or file.is_unused(piece_id)
             return "" if reserved else file.id_to_piece(piece_id)
 
-        return cls.of([(piece(piece_id), file.get_score(piece_id)) for piece_id in range(file.vocab_size())])
+        ids = range(file.vocab_size())
+        pieces, scores = list(map(piece, ids)), np.array(list(map(file.get_score, ids)))
+        ordinary = [piece_id for piece_id in ids if pieces[piece_id] and not file.is_byte(piece_id)]
+        scores[ordinary] = as_log_scores(scores[ordinary])
+        # Sums of single-precision scores are exact in doubles, so equal sums tie whatever the order of their terms.
+        return cls.of(list(zip(pieces, scores.astype(np.float32), strict=True)))
 
     def encode(self, text: Column | str = TEXT) -> Column:
         """The ids of the pieces whose log scores have the highest sum, with a whitespace marker put before the text.

@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from rankloom.llm.double_array import DoubleArrayTrie
-from rankloom.llm.pieces import DEFAULT_MODEL_FILE, PieceModel
+from rankloom.llm.pieces import DEFAULT_MODEL_FILE, PieceModel, as_log_scores
 from rankloom.sources.tables import read_table, small_table
 from tests.llm.corpora import ODD_TEXTS, documents_of, with_clashing_columns
 
@@ -26,6 +27,11 @@ def model() -> PieceModel:
     return PieceModel.load()
 
 
+@pytest.fixture(scope="module")
+def model_file() -> bytes:
+    return Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE).read_bytes()
+
+
 def encoded(spark, model: PieceModel, texts: list[str | None]) -> list[list[int] | None]:
     """The ids of the texts, which must decode to them again."""
     docs = with_clashing_columns(documents_of(spark, list(enumerate(texts)))).withColumn("ids", model.encode())
@@ -45,14 +51,14 @@ def test_the_trie_finds_every_key_at_every_place(keys, text):
     assert sorted(match for matches in found for match in zip(*matches)) == sorted(expected)
 
 
-def plain_viterbi(text: str, library: SentencePieceProcessor) -> list[int]:
+def plain_viterbi(text: str, library: SentencePieceProcessor, scores: np.ndarray) -> list[int]:
     marked = f" {text}".replace(" ", "▁")
     best = {0: (0.0, [])}
     for start in range(len(marked)):
         for end in range(start + 1, min(start + 16, len(marked)) + 1):
             piece_id = library.piece_to_id(marked[start:end])
             if not (library.is_unknown(piece_id) or library.is_control(piece_id) or library.is_byte(piece_id)):
-                score, ids = library.get_score(piece_id), [piece_id]
+                score, ids = scores[piece_id], [piece_id]
             elif end == start + 1:
                 score, ids = -2e9, [library.piece_to_id(f"<0x{byte:02X}>") for byte in marked[start].encode()]
             else:
@@ -62,15 +68,31 @@ def plain_viterbi(text: str, library: SentencePieceProcessor) -> list[int]:
     return best[len(marked)][1]
 
 
-def test_ids_are_those_of_a_plain_search_over_each_whole_text(spark, model, tiny_dir):
-    file = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE).read_bytes()
-    library = SentencePieceProcessor(model_proto=file + AS_UNIGRAM)
+def test_ids_are_those_of_a_plain_search_over_each_whole_text(spark, model, model_file, tiny_dir):
+    library = SentencePieceProcessor(model_proto=model_file + AS_UNIGRAM)
     texts = [row.text for row in read_table(spark, tiny_dir, "documents").where("n_chars < 900").collect()]
     texts += ["Hello,   wörld!\n\n 語彙", "<s> and <0x41> are plain text", "😀 ꙮ"]
-    found = encoded(spark, model, texts)
-    assert found == [plain_viterbi(text, library) for text in texts]
+    assert encoded(spark, model, texts) == [plain_viterbi(text, library, model.scores) for text in texts]
+
+    stored = np.array([*map(library.get_score, range(library.vocab_size())), -2e9])
+    found = encoded(spark, replace(model, scores=stored), texts)
+    assert found == [plain_viterbi(text, library, stored) for text in texts]
     # The library's own search adds scores in single precision, so it may miss the best sum, but cannot beat it.
-    assert all(model.scores[ids].sum() >= model.scores[library.encode(text)].sum() for ids, text in zip(found, texts))
+    assert all(stored[ids].sum() >= stored[library.encode(text)].sum() for ids, text in zip(found, texts))
+
+
+def test_merge_ranks_become_log_probabilities_and_log_probabilities_stay():
+    assert np.exp(as_log_scores(np.array([-7.0, 0.0, -1e9, -7.0]))) == pytest.approx([0.24, 0.48, 0.12, 0.16])
+    assert as_log_scores(np.array([-2.5, -1.0])).tolist() == [-2.5, -1.0]
+
+
+def test_texts_take_about_as_few_ids_as_under_the_merges_of_the_file(spark, model, model_file, tiny_dir):
+    merges = SentencePieceProcessor(model_proto=model_file)
+    sentence = "The government published important information about the university yesterday."
+    texts = [row.text for row in read_table(spark, tiny_dir, "documents").dropna(subset="text").collect()]
+    whole_words, *found = encoded(spark, model, [sentence, *texts])
+    assert whole_words == merges.encode(sentence)
+    assert sum(map(len, found)) < 1.03 * sum(map(len, merges.encode(texts)))
 
 
 def test_every_text_decodes_exactly(spark, model):
