@@ -22,7 +22,7 @@ from rankloom.llm.texts import ASCII_NON_ALPHANUMERIC, TEXT, Words, joined_bytes
 
 ITEM_ID = "item_id"
 
-_SPANS = "array<struct<first_word:bigint,end_word:bigint,start:bigint,end:bigint>>"
+_SPANS = "array<struct<first_word:bigint,end_word:bigint,start:bigint,end:bigint,start_byte:bigint,end_byte:bigint>>"
 _FINDINGS = f"struct<n_words:bigint,spans:{_SPANS},item_ids:array<string>>"
 
 # In an index, 0 ends the shard, 1 ends a document, and words follow.
@@ -84,7 +84,7 @@ class _Phrases:
 
 
 def _removal_spans(texts: pa.Array, words: Words, document: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.Array:
-    """Merge the sorted word ranges that overlap or touch, and add their places in code points."""
+    """Merge the sorted word ranges that overlap or touch, and add their places in code points and bytes."""
     end = np.maximum.accumulate(end)
     opens = np.ones(len(first), bool)
     opens[1:] = (first[1:] > end[:-1]) | (document[1:] != document[:-1])
@@ -95,7 +95,14 @@ def _removal_spans(texts: pa.Array, words: Words, document: np.ndarray, first: n
     places = np.stack([text_bounds[document] + 1, words.starts[first], words.ends[end - 1]])
     origin, start, stop = places - np.searchsorted(continuations, places)
     base = words.bounds[document]
-    spans = struct_array(first_word=first - base, end_word=end - base, start=start - origin, end=stop - origin)
+    spans = struct_array(
+        first_word=first - base,
+        end_word=end - base,
+        start=start - origin,
+        end=stop - origin,
+        start_byte=places[1] - places[0],
+        end_byte=places[2] - places[0],
+    )
     return list_array(spans, np.searchsorted(document, np.arange(len(texts) + 1)))
 
 
@@ -128,7 +135,7 @@ def _united(earlier: Column, later: Column) -> Column:
     def extend(merged: Column, span: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
         widened = last
-        for field in ("end_word", "end"):
+        for field in ("end_word", "end", "end_byte"):
             widened = widened.withField(field, F.greatest(last[field], span[field]))
         absorbed = F.array_append(F.slice(merged, 1, F.size(merged) - 1), widened)
         return F.when(span["first_word"] <= last["end_word"], absorbed).otherwise(F.array_append(merged, span))
@@ -144,8 +151,9 @@ def mark_contamination(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. Every window of an
     item's words is a phrase; a shorter item is one phrase. The struct holds ``n_words``; ``spans``, the merged
-    occurrences as ranges of words (``first_word``, ``end_word``) and of code points (``start``, ``end``), from 0
-    and without their ends; ``item_ids``, distinct and sorted as strings; and ``n_hit``, the words inside spans.
+    occurrences as ranges of words (``first_word``, ``end_word``), of code points (``start``, ``end``) and of UTF-8
+    bytes (``start_byte``, ``end_byte``), from 0 and without their ends; ``item_ids``, distinct and sorted as strings;
+    and ``n_hit``, the words inside spans.
 
     Every row is judged on its own. Null and empty texts have no words, in either table, and an empty benchmark
     hits nothing. An item without an id hits but is not listed. A column named ``output`` is replaced.
@@ -166,17 +174,25 @@ def mark_contamination(
 
 
 def without_spans(text: Column, spans: Column) -> Column:
-    """``text`` less its ordered, disjoint ``spans`` of code points."""
-    starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
-    ends = F.array_append(spans["start"], F.length(text).cast("long"))
-    remains = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.when(F.size(spans) > 0, F.array_join(remains, "")).otherwise(text)
+    """``text`` less its ordered, disjoint ``spans``. It is cut by bytes, as a code point is found only by counting."""
+    starts = F.array_prepend(spans["end_byte"], F.lit(0).cast("long"))
+    ends = F.array_append(spans["start_byte"], F.octet_length(text).cast("long"))
+
+    def remains(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+
+    # As the argument of a function, the text is turned into bytes once, and not again for every span.
+    pieces = F.transform(F.array(text.cast("binary")), remains)[0]
+    return F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(text)
 
 
 def remove_contamination(
     docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
-    """The same rows and columns, with the spans that ``mark_contamination`` finds cut out of ``text``."""
+    """The same rows and columns, with the spans that ``mark_contamination`` finds cut out of ``text``.
+
+    Phrases are those of the given text: words that only a cut brings together are not searched again.
+    """
     output = unused_name(docs, "contamination")
     marked = mark_contamination(docs, benchmark, output, settings)
     return marked.select(own_columns(docs, text=without_spans(F.col(TEXT), F.col(output)["spans"])))

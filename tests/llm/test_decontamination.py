@@ -2,7 +2,8 @@
 
 import random
 import re
-from itertools import groupby
+import time
+from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
@@ -57,6 +58,8 @@ def scanned(text: str | None, items: list[tuple], width: int) -> tuple:
                 item_ids.add(item_id)
     runs = [list(run) for is_hit, run in groupby(range(len(words)), hit.__contains__) if is_hit]
     spans = [(run[0], run[-1] + 1, matches[run[0]].start(), matches[run[-1]].end()) for run in runs]
+    bytes_before = list(accumulate((len(character.encode()) for character in text or ""), initial=0))
+    spans = [(*span, bytes_before[span[2]], bytes_before[span[3]]) for span in spans]
     return len(words), spans, sorted(map(str, item_ids - {None})), len(hit)
 
 
@@ -85,6 +88,14 @@ def test_only_the_passages_are_cut_out(spark):
     assert_columns_untouched(result, docs)
 
 
+def test_a_very_long_text_with_many_passages_is_cut_in_linear_time(spark):
+    docs, started = documents_of(spark, [(1, "schön, leaked answer; 語 " * 200_000)]), time.monotonic()
+    result = remove_contamination(docs, benchmark_of(spark, [(1, "Leaked answer")]))
+    assert result.first().text == "schön, ; 語 " * 200_000
+    # Counting from the start of the text for every span would take 4 * 10 ** 11 steps.
+    assert time.monotonic() - started < 120
+
+
 def test_either_table_may_be_empty(spark):
     assert rows_of(remove_contamination(documents_of(spark, [(1, "a b")]), benchmark_of(spark, []))) == [(1, "a b")]
     assert remove_contamination(documents_of(spark, []), benchmark_of(spark, [(1, "a b")])).collect() == []
