@@ -47,16 +47,25 @@ def train_network(
     return fit
 
 
+def scored_rows(data: RankingSet, model: TreeEnsemble | Network) -> DataFrame:
+    """Every row with its ``score`` in place of its features."""
+    return data.rows.withColumn("score", model.score(data.columns.features)).drop(data.columns.features)
+
+
 def score_and_report(data: RankingSet, model: TreeEnsemble | Network, workspace: Workspace) -> DataFrame:
     """Store and return every row's ``score`` in place of its features; store and log NDCG@5 per labelled subset."""
-    features = data.columns.features
-    return store_scores(data, data.rows.withColumn("score", model.score(features)).drop(features), workspace)
+    return store_scores(data, scored_rows(data, model), workspace)
 
 
 def store_scores(data: RankingSet, scored: DataFrame, workspace: Workspace, by: Sequence[str] = ()) -> DataFrame:
     """Store the ``scores`` of a ranking set, and their ``ndcg`` for each labelled subset and value of ``by``."""
     scores = workspace.table("scores").write(scored)
+    report_ndcg(data, scores, workspace, by)
+    return scores
+
+
+def report_ndcg(data: RankingSet, scores: DataFrame, workspace: Workspace, by: Sequence[str] = ()) -> None:
+    """Store and log the ``ndcg`` of stored scores, for each labelled subset and value of ``by``."""
     report = mean_ndcg(replace(data, rows=scores).labelled(), data.columns, present(scores, [*by, SUBSET]))
     for row in workspace.table("ndcg").write(report).collect():
         logger.info("NDCG@%d: %s", DEFAULT_CUTOFF, row.asDict())
-    return scores
