@@ -15,9 +15,9 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import reduce
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, repeat
 from math import ceil
-from operator import attrgetter, itemgetter
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -164,12 +164,12 @@ class Blocks:
         def summarize(placed: Iterator[tuple]) -> Iterator[tuple]:
             return ((*place[2:], place, summary.of(block)) for place, block in placed if place[2])
 
-        around = _surroundings(self._placed().mapPartitions(summarize), self.most_segments, summary)
+        around = _surroundings(self.placed().mapPartitions(summarize), self.most_segments, summary)
         return replace(self, around=around.partitionBy(self.packed.getNumPartitions(), _TASK_OF))
 
     def total(self, work: Callable[[Iterator[Block]], Iterable[Sums]], summary: Summary | None = None) -> Sums | None:
         """One pass: add up all that ``work`` yields for each task's blocks; None if it yields nothing."""
-        return grand_total(self.surrounded(summary)._placed().values().mapPartitions(work))
+        return grand_total(self.surrounded(summary).placed().values().mapPartitions(work))
 
     def advance(self, step: Callable[[Block], tuple[dict, Sums]], summary: Summary, checkpoint: bool) -> Sums | None:
         """One pass over ``cached`` blocks in which ``step`` gives each a new ``state``, and sums to add up.
@@ -177,7 +177,7 @@ class Blocks:
         Only the states are stored anew. If an executor is lost, its states are recomputed from the last pass that
         asked for a ``checkpoint``.
         """
-        earlier, placed = self.states, self.surrounded(summary)._placed()
+        earlier, placed = self.states, self.surrounded(summary).placed()
         self.states = placed.mapValues(lambda block: dict(zip(("state", "sums"), step(block))))
         self.states.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if checkpoint:
@@ -187,20 +187,6 @@ class Blocks:
         finally:
             _release(earlier)
 
-    def by_turn(self) -> list[RDD[list[Block]]]:
-        """For each turn, the blocks that each task has in it. Turns are stored apart, so each reads only its own."""
-        lanes = self._placed().values().mapPartitions(
-            lambda blocks: ((turn, list(lane)) for turn, lane in groupby(blocks, attrgetter("turn")))
-        )
-        if self.turns == 1:
-            return [lanes.values()]
-        folder, schema = scratch_folder(self.spark, "turns"), "turn int, blocks binary"
-        pickled = lanes.mapValues(lambda blocks: pickle.dumps(list(map(vars, blocks))))
-        self.spark.createDataFrame(pickled, schema).write.partitionBy("turn").parquet(folder)
-        stored = self.spark.read.schema(schema).parquet(folder)
-        turns = (stored.where(F.col("turn") == turn).rdd for turn in range(self.turns))
-        return [rows.map(lambda row: [Block(**fields) for fields in pickle.loads(row.blocks)]) for rows in turns]
-
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
         """These blocks, checkpointed by the first pass, and cached for as long as the context lasts."""
@@ -212,13 +198,56 @@ class Blocks:
             _release(self.packed)
             _release(self.states)
 
-    def _placed(self) -> RDD[tuple[tuple, Block]]:
+    def placed(self) -> RDD[tuple[tuple, Block]]:
         """The blocks by place, each with all its fields."""
         parts = [part for part in (self.around, self.states, self.packed) if part is not None]
         # A union of RDDs with one partitioner appends their partitions pairwise, without a shuffle.
         return reduce(RDD.union, parts).mapPartitions(_assemble, preservesPartitioning=True)
 
 
+class Turns:
+    """Blocks stored apart by turn, so that a turn reads only its own.
+
+    The blocks are written once. Whenever the scores have changed, only the summaries of segments follow them.
+    """
+
+    def __init__(self, blocks: Blocks) -> None:
+        self._blocks = blocks
+        self._packed = self._stored_apart(blocks.packed)
+
+    def lanes(self, around: RDD | None) -> list[RDD[list[Block]]]:
+        """For each turn, the blocks that each task has in it, with the summaries ``around`` them."""
+        arounds = repeat(None) if around is None else self._stored_apart(around)
+        turns = (replace(self._blocks, packed=packed, around=own) for packed, own in zip(self._packed, arounds))
+        return [turn.placed().mapPartitions(_by_lane).map(lambda lane: [block for _, block in lane]) for turn in turns]
+
+    def _stored_apart(self, records: RDD) -> list[RDD]:
+        spark, turns = self._blocks.spark, self._blocks.turns
+        if turns == 1:
+            return [records]
+        folder, schema = scratch_folder(spark, "turns"), "task int, turn int, lane binary"
+        pickled = records.mapPartitions(_by_lane).map(lambda lane: (*_lane_of(lane[0]), pickle.dumps(lane)))
+        spark.createDataFrame(pickled, schema).write.partitionBy("turn").parquet(folder)
+        stored = spark.read.schema(schema).parquet(folder)
+        return [self._records(stored.where(F.col("turn") == turn)) for turn in range(turns)]
+
+    def _records(self, stored: DataFrame) -> RDD:
+        lanes = stored.rdd.map(lambda row: ((row.task, row.turn), row.lane))
+        if self._blocks.most_segments > 1:
+            # Segments have to meet their summaries. Spark keeps the output of this shuffle for all later passes.
+            lanes = lanes.partitionBy(self._blocks.packed.getNumPartitions(), _TASK_OF)
+        return lanes.flatMap(lambda lane: pickle.loads(lane[1]), preservesPartitioning=True)
+
+
+def _lane_of(record: tuple) -> tuple[int, int]:
+    (task, turn, *_), _ = record
+    return task, turn
+
+
+def _by_lane(records: Iterator[tuple]) -> Iterator[list[tuple]]:
+    return (list(lane) for _, lane in groupby(records, _lane_of))
+
+
 def _release(cached: RDD | None) -> None:
     if cached is not None:
         cached.unpersist()

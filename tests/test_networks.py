@@ -1,12 +1,13 @@
 """Scoring with networks, and training them, with and without hidden layers."""
 
 from dataclasses import replace
+from uuid import uuid4
 
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from rankloom.models import neural, records
+from rankloom.models import blocks, neural, records
 from rankloom.models.descent import NetworkSettings
 from rankloom.models.linear import fit_linear_ranknet
 from rankloom.models.network import ACTIVATIONS, INPUTS_SCHEMA, UNITS_SCHEMA, Network, forward
@@ -122,6 +123,19 @@ def test_a_pair_counts_the_same_in_a_long_list_as_in_a_short_one(spark, monkeypa
     assert np.logaddexp(0, scores[worse] - scores[better]).mean() == pytest.approx(0.13, abs=0.015)
 
 
+@pytest.mark.parametrize("long_lists", [[], [60]], ids=["whole lists", "segments"])
+def test_features_are_stored_once_for_all_epochs_and_variants(spark, monkeypatch, tmp_path, long_lists):
+    random, sizes = np.random.default_rng(0), [*long_lists, *[10] * 90]
+    examples = [row._replace(features=random.random(200).tolist()) for row in random_examples(sizes)]
+    settings = NetworkSettings(layers=(4,), epochs=2)
+    monkeypatch.setattr(neural, "PAIR_BLOCK_ROWS", 640)
+    monkeypatch.setattr(blocks, "scratch_folder", lambda spark, purpose: str(tmp_path / uuid4().hex))
+    first, second = neural.fit_networks(ranking_set(spark, examples, 200), [settings, settings])
+    assert first.losses == second.losses
+    copies = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) / (len(examples) * 200 * 4)
+    assert 0.9 < copies < 1.5
+
+
 def test_the_network_does_not_depend_on_the_width_of_the_cluster(spark, configured, monkeypatch):
     data, weights = ranking_set(spark, random_examples([1_500, *[20] * 600])), []
     for cores in (4, 64):
