@@ -21,6 +21,7 @@ from rankloom.queries.scoring import stored_network
 from rankloom.schema import ListColumns
 from rankloom.sources.tables import read_table, small_table
 from tests.builders import Example, all_pairs, column_of, examples_of, mean_ndcg_by, random_examples, rows_of
+from tests.faults import results_under_loss
 
 
 def ranking_set(spark, examples: list[Example], width: int = 3) -> RankingSet:
@@ -136,6 +137,18 @@ def test_features_are_stored_once_for_all_epochs_and_variants(spark, monkeypatch
     assert 0.9 < copies < 1.5
 
 
+def test_lost_shuffle_output_does_not_change_the_network(spark, monkeypatch):
+    data = ranking_set(spark, random_examples([60, *[10] * 90]))
+    monkeypatch.setattr(neural, "PAIR_BLOCK_ROWS", 640)
+
+    def weights() -> np.ndarray:
+        return fit_network(data, NetworkSettings(layers=(4,), epochs=2)).model.layers[0].weights
+
+    expected = weights()
+    for found in results_under_loss(spark, weights):
+        np.testing.assert_allclose(found, expected, atol=1e-5)
+
+
 def test_the_network_does_not_depend_on_the_width_of_the_cluster(spark, configured, monkeypatch):
     data, weights = ranking_set(spark, random_examples([1_500, *[20] * 600])), []
     for cores in (4, 64):
