@@ -1,13 +1,11 @@
 """Corpus queries that shuffle give the same rows when all shuffle output is lost again and again."""
 
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from threading import Event
-
 import pytest
 
+import corpus_pipeline
 from rankloom.llm import queries
 from tests.compare import assert_same_rows
+from tests.faults import results_under_loss
 
 SHUFFLING = (
     queries.deduplicated_lines,
@@ -15,44 +13,12 @@ SHUFFLING = (
     queries.language_model_scores,
     queries.secret_spans,
     queries.jaccard_components,
+    corpus_pipeline.run,
 )
 
 
-@contextmanager
-def losing_shuffle_output(spark):
-    """Tell the scheduler that the only worker is gone, whenever no running job was hit yet. Yields the jobs hit."""
-    context, struck, finished = spark.sparkContext, set(), Event()
-    scheduler, host = context._jsc.sc().dagScheduler(), context._jsc.sc().env().blockManager().blockManagerId().host()
-
-    def strike() -> None:
-        while not finished.wait(0.005):
-            running = context.statusTracker().getActiveJobsIds()
-            if running and struck.isdisjoint(running):
-                struck.update(running)
-                scheduler.workerRemoved("worker", host, "lost on purpose")
-
-    with ThreadPoolExecutor(1) as pool:
-        striking = pool.submit(strike)
-        try:
-            yield struck
-        finally:
-            finished.set()
-        striking.result()
-
-
-def repeated_stages(spark, jobs: set[int]) -> int:
-    tracker = spark.sparkContext.statusTracker()
-    stages = (tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds)
-    return sum(stage.currentAttemptId > 0 for stage in stages if stage)
-
-
 @pytest.mark.parametrize("query", SHUFFLING, ids=lambda query: query.__name__)
 def test_lost_shuffle_output_changes_no_result(spark, tiny_dir, query):
     expected = query(spark, tiny_dir).toArrow()
-    # A loss that comes after the tasks have fetched their input shows nothing, so such a run is repeated.
-    for _ in range(10):
-        with losing_shuffle_output(spark) as struck:
-            assert_same_rows(query(spark, tiny_dir).toArrow(), expected)
-        if repeated_stages(spark, struck):
-            return
-    pytest.fail("no loss forced a stage to run again")
+    for rows in results_under_loss(spark, lambda: query(spark, tiny_dir).toArrow()):
+        assert_same_rows(rows, expected)
