@@ -3,10 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rankloom.models import pair_batches
+from rankloom.models.descent import NetworkSettings
 from rankloom.models.permutation import permutation_losses
+from rankloom.models.ranking_set import RankingSet
 from rankloom.models.trees import NUMBER, Node, Tree, TreeEnsemble
 from rankloom.schema import ListColumns
-from tests.builders import examples_of, mean_ndcg_by, random_examples
+from rankloom.sources import scratch
+from tests.builders import all_pairs, examples_of, mean_ndcg_by, random_examples, rows_of
 
 NODES = {0: Node(NUMBER, "f0", 0.5, left_no=1, right_no=2), 1: Node(), 2: Node(leaf_value=1.0)}
 STUMP = TreeEnsemble(["f0"], [Tree(1, 1.0, NODES)])
@@ -21,3 +25,15 @@ def test_permuting_features_neither_checkpoints_nor_broadcasts_them(spark, monke
     (found,) = permutation_losses(rows, ListColumns(), STUMP, k).collect()
     scores = {row.row_id: float(row.features[0] > 0.5) for row in examples}
     assert found.base_ndcg == pytest.approx(mean_ndcg_by(examples, scores, k)) and found.ndcg_drop > 0
+
+
+def test_no_draw_of_the_pairs_outlives_its_epoch(spark, monkeypatch, tmp_path):
+    scratch.enable_checkpoints(spark)
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    monkeypatch.setattr(pair_batches, "LANE_BATCHES", 4)
+    examples = random_examples([30, 20, 5])
+    data = RankingSet.from_vectors(examples_of(spark, examples))
+    trace = pair_batches.fit_on_pair_batches(data, NetworkSettings(epochs=2, lanes=2)).trace
+    assert sorted(folder.name for folder in tmp_path.glob("*/*")) == ["pairs", "trace"]
+    drawn = rows_of(trace.selectExpr("epoch", "xxhash64(42, epoch, qid, left_row_id, right_row_id) AS lot", "batch_no"))
+    assert [batch for *_, batch in drawn] == [place // 32 for place in range(len(all_pairs(examples)))] * 2
