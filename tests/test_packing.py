@@ -3,6 +3,7 @@
 import numpy as np
 
 from rankloom.models import blocks
+from rankloom.models.descent import Descent, NetworkSettings
 from rankloom.models.ranking_set import RankingSet
 from tests.builders import examples_of, random_examples
 
@@ -16,3 +17,10 @@ def test_tasks_are_sized_by_the_bytes_of_their_features(spark, monkeypatch):
     packed = blocks.pack_lists(lists_of_sizes(spark, [4] * 250, width=10), 5, 1_000).placed().values()
     held = packed.mapPartitions(lambda task: [sum(block.features.nbytes for block in task)]).collect()
     assert np.sum(held) == 80_000 and np.max(held) < 24_000
+
+
+def test_a_long_descent_leaves_no_subnormal_memories():
+    descent, inputs = Descent(NetworkSettings(), 3), np.ones((1, 3), np.float32)
+    for slope in [1.0, *[0.0] * 1_200]:
+        descent.step(descent.signals(inputs), np.array([slope]))
+    assert np.abs(descent.state[descent.state != 0]).min() >= np.finfo(np.float32).tiny
