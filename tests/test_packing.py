@@ -1,8 +1,9 @@
 """What a task holds, and what reaches the application, stays bounded as ranking sets grow."""
 
 import numpy as np
+from pyspark import RDD
 
-from rankloom.models import blocks
+from rankloom.models import blocks, records
 from rankloom.models.descent import Descent, NetworkSettings
 from rankloom.models.ranking_set import RankingSet
 from tests.builders import examples_of, random_examples
@@ -24,3 +25,10 @@ def test_a_long_descent_leaves_no_subnormal_memories():
     for slope in [1.0, *[0.0] * 1_200]:
         descent.step(descent.signals(inputs), np.array([slope]))
     assert np.abs(descent.state[descent.state != 0]).min() >= np.finfo(np.float32).tiny
+
+
+def test_many_tasks_send_back_a_single_total(spark, monkeypatch):
+    collect, fetched = RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", lambda self: fetched.append(self.getNumPartitions()) or collect(self))
+    sums = spark.sparkContext.range(18, numSlices=20).map(lambda number: (number, 1))
+    assert records.grand_total(sums) == (153, 18) and fetched == [1]
