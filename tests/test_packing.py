@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark import RDD
 
-from rankloom.models import blocks, records
+from rankloom.models import blocks, neural, records
 from rankloom.models.descent import Descent, NetworkSettings
 from rankloom.models.ranking_set import RankingSet
 from tests.builders import examples_of, random_examples
@@ -32,3 +32,17 @@ def test_many_tasks_send_back_a_single_total(spark, monkeypatch):
     monkeypatch.setattr(RDD, "collect", lambda self: fetched.append(self.getNumPartitions()) or collect(self))
     sums = spark.sparkContext.range(18, numSlices=20).map(lambda number: (number, 1))
     assert records.grand_total(sums) == (153, 18) and fetched == [1]
+
+
+def test_a_larger_set_gets_more_lanes_instead_of_more_turns(spark):
+    packed = blocks.pack_lists(lists_of_sizes(spark, [2] * 1_000), 5, 16, parallelism=1)
+    assert packed.turns <= 32
+    assert packed.total(lambda task: ((len(block.labels),) for block in task)) == (2_000,)
+
+
+def test_an_epoch_writes_no_files(spark, monkeypatch):
+    name_folder, purposes = blocks.scratch_folder, []
+    monkeypatch.setattr(blocks, "scratch_folder", lambda own, name: purposes.append(name) or name_folder(own, name))
+    monkeypatch.setattr(neural, "PAIR_BLOCK_ROWS", 640)
+    neural.fit_network(lists_of_sizes(spark, [60, *[10] * 90]), NetworkSettings(layers=(4,), epochs=2))
+    assert purposes == ["turns"]
