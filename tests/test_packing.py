@@ -4,6 +4,7 @@ import numpy as np
 from pyspark import RDD
 
 from rankloom.models import blocks, neural, records
+from rankloom.models.boosting import BoostingSettings, fit_boosted_ranker
 from rankloom.models.descent import Descent, NetworkSettings
 from rankloom.models.ranking_set import RankingSet
 from tests.builders import examples_of, random_examples
@@ -46,3 +47,10 @@ def test_an_epoch_writes_no_files(spark, monkeypatch):
     monkeypatch.setattr(neural, "PAIR_BLOCK_ROWS", 640)
     neural.fit_network(lists_of_sizes(spark, [60, *[10] * 90]), NetworkSettings(layers=(4,), epochs=2))
     assert purposes == ["turns"]
+
+
+def test_boosting_shuffles_one_byte_per_feature_and_a_score(spark, monkeypatch):
+    encoded, shuffled = blocks._encoded, []
+    monkeypatch.setattr(blocks, "_encoded", lambda *arguments: shuffled.append(encoded(*arguments)) or shuffled[-1])
+    fit_boosted_ranker(lists_of_sizes(spark, [9] * 10, width=50), BoostingSettings(trees=1))
+    assert {len(row.features) for row in shuffled[0].collect()} == {50 + 8}
