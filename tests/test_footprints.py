@@ -10,7 +10,8 @@ from rankloom.models.ranking_set import RankingSet
 from rankloom.models.trees import NUMBER, Node, Tree, TreeEnsemble
 from rankloom.schema import ListColumns
 from rankloom.sources import scratch
-from tests.builders import all_pairs, examples_of, mean_ndcg_by, random_examples, rows_of
+from rankloom.sources.tables import read_table
+from tests.builders import all_pairs, examples_of, log_of, mean_ndcg_by, random_examples, rows_of
 
 NODES = {0: Node(NUMBER, "f0", 0.5, left_no=1, right_no=2), 1: Node(), 2: Node(leaf_value=1.0)}
 STUMP = TreeEnsemble(["f0"], [Tree(1, 1.0, NODES)])
@@ -37,3 +38,12 @@ def test_no_draw_of_the_pairs_outlives_its_epoch(spark, monkeypatch, tmp_path):
     assert sorted(folder.name for folder in tmp_path.glob("*/*")) == ["pairs", "trace"]
     drawn = rows_of(trace.selectExpr("epoch", "xxhash64(42, epoch, qid, left_row_id, right_row_id) AS lot", "batch_no"))
     assert [batch for *_, batch in drawn] == [place // 32 for place in range(len(all_pairs(examples)))] * 2
+
+
+def test_reading_a_log_limits_generated_methods_unless_the_session_has_its_own_limit(spark, tmp_path):
+    log_of(spark, srch_id=[1]).write.parquet(str(tmp_path / "log.parquet"))
+    other, setting = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    other.conf.unset(setting)
+    assert read_table(other, str(tmp_path), "log").sparkSession.conf.get(setting) == "3000"
+    other.conf.set(setting, "9000")
+    assert read_table(other, str(tmp_path), "log").sparkSession.conf.get(setting) == "9000"
