@@ -19,6 +19,9 @@ from rankloom.operators.pairs import RANKNET
 # A rise in the loss below this is rounding noise, and no reason to shorten a step.
 _LOSS_NOISE = 1e-12
 
+# The pairs inside a block are listed all at once, and grow with the square of the longest list that stays whole.
+_SEGMENT_SHARE = 1 / 32
+
 
 def fit_linear_ranknet(
     data: RankingSet, penalty: float = 1e-4, tolerance: float = 1e-9, max_passes: int = 100
@@ -27,7 +30,7 @@ def fit_linear_ranknet(
 
     Iterates until every partial derivative is below ``tolerance``. Held-out lists are left out.
     """
-    with pack_lists(data, WHOLE_LIST, PAIR_BLOCK_ROWS).cached() as blocks:
+    with pack_lists(data, WHOLE_LIST, PAIR_BLOCK_ROWS, segment_share=_SEGMENT_SHARE).cached() as blocks:
         weights = step = np.zeros(len(data.feature_names))
         lowest = np.inf
         for _ in range(max_passes):

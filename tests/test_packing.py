@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark import RDD
 
-from rankloom.models import blocks, neural, records
+from rankloom.models import blocks, linear, neural, records
 from rankloom.models.boosting import BoostingSettings, fit_boosted_ranker
 from rankloom.models.descent import Descent, NetworkSettings
 from rankloom.models.ranking_set import RankingSet
@@ -54,3 +54,15 @@ def test_boosting_shuffles_one_byte_per_feature_and_a_score(spark, monkeypatch):
     monkeypatch.setattr(blocks, "_encoded", lambda *arguments: shuffled.append(encoded(*arguments)) or shuffled[-1])
     fit_boosted_ranker(lists_of_sizes(spark, [9] * 10, width=50), BoostingSettings(trees=1))
     assert {len(row.features) for row in shuffled[0].collect()} == {50 + 8}
+
+
+def test_the_linear_ranker_never_lists_all_pairs_of_a_long_list(spark, monkeypatch):
+    objective, longest = linear._objective, []
+
+    def watched(packed, *arguments):
+        longest.append(packed.placed().values().map(lambda block: block.sizes.max()).max())
+        return objective(packed, *arguments)
+
+    monkeypatch.setattr(linear, "_objective", watched)
+    linear.fit_linear_ranknet(lists_of_sizes(spark, [1_000]))
+    assert max(longest) == 256
