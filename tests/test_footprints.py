@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rankloom import session
 from rankloom.models import pair_batches
 from rankloom.models.descent import NetworkSettings
 from rankloom.models.permutation import permutation_losses
 from rankloom.models.ranking_set import RankingSet
 from rankloom.models.trees import NUMBER, Node, Tree, TreeEnsemble
+from rankloom.operators.joins import attach
+from rankloom.operators.ordering import dense_rank_of
 from rankloom.schema import ListColumns
 from rankloom.sources import scratch
 from rankloom.sources.tables import read_table
@@ -47,3 +50,18 @@ def test_reading_a_log_limits_generated_methods_unless_the_session_has_its_own_l
     assert read_table(other, str(tmp_path), "log").sparkSession.conf.get(setting) == "3000"
     other.conf.set(setting, "9000")
     assert read_table(other, str(tmp_path), "log").sparkSession.conf.get(setting) == "9000"
+
+
+@pytest.mark.parametrize("hot_rows", [10, 1_000])
+def test_rows_are_not_sorted_to_meet_a_large_table(spark, as_if_large, capsys, hot_rows):
+    rows = spark.range(100).selectExpr("id AS row_id", "id % 3 AS key")
+    with as_if_large(hot_rows):
+        attach(rows, spark.range(3).selectExpr("id AS key", "id * 2 AS twice"), ["key"]).explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
+def test_more_rows_are_ranked_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_VALUES", 100)
+    rows = spark.range(1_000).selectExpr("id AS row_id", "id div 5 AS key", "id % 5 AS value")
+    ranked = dense_rank_of(rows, ["key"], "value", "rank")
+    assert ranked.rdd.getNumPartitions() >= 30 and ranked.where("rank = value + 1").count() == 1_000
