@@ -1,16 +1,20 @@
 """Large tables are not broadcast, sorted or kept on disk without need."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from rankloom import session
 from rankloom.models import pair_batches
+from rankloom.models.boosting import BoostingSettings
 from rankloom.models.descent import NetworkSettings
 from rankloom.models.permutation import permutation_losses
 from rankloom.models.ranking_set import RankingSet
 from rankloom.models.trees import NUMBER, Node, Tree, TreeEnsemble
 from rankloom.operators.joins import attach
 from rankloom.operators.ordering import dense_rank_of
+from rankloom.plans import backtest
 from rankloom.schema import ListColumns
 from rankloom.sources import scratch
 from rankloom.sources.tables import read_table
@@ -65,3 +69,15 @@ def test_more_rows_are_ranked_in_more_tasks(spark, monkeypatch):
     rows = spark.range(1_000).selectExpr("id AS row_id", "id div 5 AS key", "id % 5 AS value")
     ranked = dense_rank_of(rows, ["key"], "value", "rank")
     assert ranked.rdd.getNumPartitions() >= 30 and ranked.where("rank = value + 1").count() == 1_000
+
+
+def test_the_quarters_share_one_join_of_the_log_to_its_searches(spark, workspace, monkeypatch, capsys):
+    def show_plan(rows, *_):
+        rows.explain()
+        raise InterruptedError
+
+    monkeypatch.setattr(backtest, "_test_quarter", show_plan)
+    log = log_of(spark, srch_id=[1, 2], date_time=[datetime(2024, 1, 1), datetime(2024, 4, 1)])
+    with pytest.raises(InterruptedError):
+        backtest.backtest_quarters(log, BoostingSettings(trees=1), workspace)
+    assert "Join" not in capsys.readouterr().out
