@@ -81,3 +81,15 @@ def test_the_quarters_share_one_join_of_the_log_to_its_searches(spark, workspace
     with pytest.raises(InterruptedError):
         backtest.backtest_quarters(log, BoostingSettings(trees=1), workspace)
     assert "Join" not in capsys.readouterr().out
+
+
+def test_subsets_are_written_without_holding_their_rows(spark, workspace):
+    other, context = spark.newSession(), spark.sparkContext
+    other.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    rows = other.range(3_000, numPartitions=1).selectExpr("id", "string(id % 3) AS subset")
+    stored = workspace.table("subsets").write(rows, partition_by=["subset"])
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    (stage,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+    assert (metrics.outputRecords(), metrics.peakExecutionMemory(), stored.count()) == (3_000, 0, 3_000)
