@@ -14,6 +14,7 @@ from rankloom.models.ranking_set import RankingSet
 from rankloom.models.trees import NUMBER, Node, Tree, TreeEnsemble
 from rankloom.operators.joins import attach
 from rankloom.operators.ordering import dense_rank_of
+from rankloom.operators.shaping import distinct_rows
 from rankloom.plans import backtest
 from rankloom.schema import ListColumns
 from rankloom.sources import scratch
@@ -93,3 +94,10 @@ def test_subsets_are_written_without_holding_their_rows(spark, workspace):
     (stage,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
     metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
     assert (metrics.outputRecords(), metrics.peakExecutionMemory(), stored.count()) == (3_000, 0, 3_000)
+
+
+def test_more_rows_are_deduplicated_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_VALUES", 10)
+    found = distinct_rows(log_of(spark, price_usd=[0.0, -0.0, None, None, 7.0, 8.0]))
+    assert found.rdd.getNumPartitions() >= 33
+    assert rows_of(found, "row_id", "copies") == [(1, 2), (3, 2), (5, 1), (6, 1)]
